@@ -86,3 +86,18 @@ def alternate_key_match(values: DataFrame, value_col: str, master: DataFrame,
             .withColumn(matched_by, F.when(F.col("_code_hit").isNotNull(), F.lit(primary_label))
                         .when(F.col("_old_hit").isNotNull(), F.lit(alternate_label)))
             .drop("_code_hit", "_old_hit", "_old_key"))
+
+
+def full_join_coalesce(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Align two facts on their keys with a null-safe full outer join.
+
+    Output keys are coalesced from both sides, so a key present on either side
+    appears once, including a null key.  Aggregate each side to the key first:
+    the join then never multiplies rows.
+    """
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
+                     *[c for c in right.columns if c not in keys])
+    cond = [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys]
+    out = left.join(r, cond, "full")
+    others = [c for c in out.columns if c not in keys and not c.startswith("_r_")]
+    return out.select(*[F.coalesce(left[k], r[f"_r_{k}"]).alias(k) for k in keys], *others)
