@@ -129,17 +129,19 @@ def run_stock_balances_by_day(spark: SparkSession, source_dir: str) -> DataFrame
 
 def warehouse_utilization(ledger_entries: DataFrame, item_master: DataFrame, warehouse_configs: DataFrame,
                           run_date: dt.date = dt.date(2024, 6, 30), company: int = 2) -> DataFrame:
-    """The daily balance measures for one company's own warehouses, with name and region.
+    """The daily balance measures of one company's stock, with warehouse name,
+    region, type and owning company.
 
-    Warehouses are matched on company and code, so one company's stock is
-    never labelled with another company's warehouse.  No ratio is computed.
+    Only the company's own stock lines are read.  Warehouse codes are unique
+    across companies, so attributes are matched on the code alone and the
+    owning company is shown beside the stock's company.  No ratio is computed.
     """
     balances = stock_balances_by_day(ledger_entries, item_master, run_date, companies=[company])
-    wh = warehouses(warehouse_configs).where(F.col("company") == company).select(
-        "company", "warehouse", "warehouse_name", "region", "warehouse_type")
-    return balances.join(wh, ["company", "warehouse"], "left").select(
-        "snapshot_date", "view", "company", "warehouse", "warehouse_name", "region", "warehouse_type",
-        "class_key", "quantity", "volume_m3")
+    wh = warehouses(warehouse_configs).select(
+        "warehouse", F.col("company").alias("warehouse_company"), "warehouse_name", "region", "warehouse_type")
+    return balances.join(wh, "warehouse", "left").select(
+        "snapshot_date", "view", "company", "warehouse", "warehouse_company", "warehouse_name", "region",
+        "warehouse_type", "class_key", "quantity", "volume_m3")
 
 
 def run_warehouse_utilization(spark: SparkSession, source_dir: str) -> DataFrame:
