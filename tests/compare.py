@@ -57,16 +57,18 @@ def _close(a, b, rel, abs_tol):
     return a == b
 
 
-def assert_same_rows(spark_df, expected: pd.DataFrame, keys, rel=1e-9, abs_tol=1e-6):
+def assert_same_rows(spark_df, expected: pd.DataFrame, keys, rel=1e-9, abs_tol=1e-6, unique=True):
     got = spark_df.toPandas()
     assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
     assert len(got) == len(expected), f"row count {len(got)} != {len(expected)}"
     cols = list(got.columns)
     key_idx = [cols.index(k) for k in keys]
-    g = sorted(_rows(got, cols), key=lambda r: _key([r[i] for i in key_idx]))
-    e = sorted(_rows(expected, cols), key=lambda r: _key([r[i] for i in key_idx]))
-    gk = [tuple(r[i] for i in key_idx) for r in g]
-    assert len(set(gk)) == len(gk), "result is not unique at its key"
+    order = key_idx + [i for i in range(len(cols)) if i not in key_idx]
+    g = sorted(_rows(got, cols), key=lambda r: _key([r[i] for i in order]))
+    e = sorted(_rows(expected, cols), key=lambda r: _key([r[i] for i in order]))
+    if unique:
+        gk = [tuple(r[i] for i in key_idx) for r in g]
+        assert len(set(gk)) == len(gk), "result is not unique at its key"
     bad = []
     for rg, re_ in zip(g, e):
         for c, a, b in zip(cols, rg, re_):
