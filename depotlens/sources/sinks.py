@@ -15,6 +15,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 LOAD_TIME = "loaded_at"
@@ -60,13 +61,18 @@ def write_full_table(df: DataFrame, path: str, partition_col: str = RUN_DATE) ->
 
 
 def read_target(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """The target table, or None when it has never been written."""
+    """The target table, or None when it has never been written or holds no files."""
     if not path_exists(spark, path):
         return None
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(path)
+    try:
+        return reader.parquet(path)
+    except AnalysisException as err:
+        if "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
 
 
 def delete_insert(spark: SparkSession, target_path: str, batch: DataFrame, keys: Sequence[str],
