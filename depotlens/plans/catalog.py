@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import ingest, inventory, logistics, maintenance, projects, quality, replenishment, sales
+from . import forecasting, ingest, inventory, logistics, maintenance, projects, quality, replenishment, sales
 
 Report = Callable[[SparkSession, str], DataFrame]
 
@@ -50,6 +50,7 @@ REPORTS: dict[str, Report] = {
     "monthly_demand_pivot": replenishment.run_monthly_demand_pivot,
     "demand_trend_flags": replenishment.run_demand_trend_flags,
     "stock_replenishment": replenishment.run_stock_replenishment,
+    "monthly_demand_forecast": forecasting.run_monthly_demand_forecast,
     # quality and workflows
     "qc_cost_ledger": quality.run_qc_cost_ledger,
     "qc_inspection_grid": quality.run_qc_inspection_grid,
