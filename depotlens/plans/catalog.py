@@ -20,6 +20,7 @@ REPORTS: dict[str, Report] = {
     "approx_distinct_customers_by_item": sales.run_approx_distinct_customers_by_item,
     "dispatch_invoice_lag_quantiles": sales.run_dispatch_invoice_lag_quantiles,
     "sales_year_over_year": sales.run_sales_year_over_year,
+    "chain_price_planning": sales.run_chain_price_planning,
     # inventory and warehousing
     "item_stock_position": inventory.run_item_stock_position,
     "stock_balances_by_day": inventory.run_stock_balances_by_day,
@@ -33,6 +34,7 @@ REPORTS: dict[str, Report] = {
     "stock_snapshot_by_region": inventory.run_stock_snapshot_by_region,
     "item_catalog": inventory.run_item_catalog,
     "item_class_roles": inventory.run_item_class_roles,
+    "stock_aging": inventory.run_stock_aging,
     # logistics and fulfilment
     "shipment_volume_share": logistics.run_shipment_volume_share,
     "shipment_note_list": logistics.run_shipment_note_list,
@@ -42,6 +44,7 @@ REPORTS: dict[str, Report] = {
     "delivery_cost_summary": logistics.run_delivery_cost_summary,
     "fulfilment_sla_v1": logistics.run_fulfilment_sla_v1,
     "fulfilment_sla_v2": logistics.run_fulfilment_sla_v2,
+    "inbound_transfer_report": logistics.run_inbound_transfer_report,
     # replenishment
     "demand_history_error": replenishment.run_demand_history_error,
     "reorder_levels": replenishment.run_reorder_levels,
@@ -58,6 +61,7 @@ REPORTS: dict[str, Report] = {
     "latest_actions_with_ties": quality.run_latest_actions_with_ties,
     "rd_request_list": quality.run_rd_request_list,
     "qa_request_list": quality.run_qa_request_list,
+    "warranty_summary": quality.run_warranty_summary,
     # task trees, projects and people
     "task_tree_roots": projects.run_task_tree_roots,
     "task_tree_leaves": projects.run_task_tree_leaves,

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import code, month_start, round_whole, safe_ratio
@@ -375,3 +375,71 @@ def item_class_roles(item_master: DataFrame) -> DataFrame:
 
 def run_item_class_roles(spark: SparkSession, source_dir: str) -> DataFrame:
     return item_class_roles(ErpTables(spark, source_dir).item_master)
+
+
+# ---------------------------------------------------------------------------
+# Stock ageing
+
+
+AGE_BANDS = [("age_0_30", 0, 30), ("age_31_60", 31, 60), ("age_61_90", 61, 90),
+             ("age_91_180", 91, 180), ("age_181_365", 181, 365), ("age_over_365", 366, None)]
+
+
+def stock_aging(ledger_entries: DataFrame, item_master: DataFrame, warehouse_configs: DataFrame,
+                as_of: dt.date = dt.date(2024, 11, 15), max_item_group: int = 400) -> DataFrame:
+    """Stock on hand aged into six bands, valued at standard cost, with the
+    item's supplier and class owner, per item × warehouse type × region.
+
+    Ages come from the ledger itself, first-in first-out: the units still on
+    hand are the most recent receipts, so each receipt day keeps
+    min(received, on_hand - received later) units; stock older than the
+    ledger's history falls in the oldest band.  Receipts are summed per item,
+    warehouse and day before the window, so the window sorts at most one row
+    per day even for the busiest item and warehouse.
+    """
+    d = F.lit(as_of).cast("date")
+    moves = common.stock_lines(ledger_entries).where(F.col("entry_date") <= d)
+    on_hand = moves.groupBy("item_code", "warehouse").agg(F.sum("quantity").alias("on_hand"))
+    receipts = (moves.where(F.col("quantity") > 0)
+                .groupBy("item_code", "warehouse", "entry_date").agg(F.sum("quantity").alias("received")))
+    newer = Window.partitionBy("item_code", "warehouse").orderBy(F.col("entry_date").desc()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    layers = (receipts.join(on_hand.where(F.col("on_hand") > 0), ["item_code", "warehouse"])
+              .withColumn("_later", F.coalesce(F.sum("received").over(newer), F.lit(0)))
+              .withColumn("kept", F.least(F.col("received"),
+                                          F.greatest(F.col("on_hand") - F.col("_later"), F.lit(0))))
+              .where(F.col("kept") > 0)
+              .select("item_code", "warehouse", F.datediff(d, "entry_date").alias("age"), "kept"))
+    explained = layers.groupBy("item_code", "warehouse").agg(F.sum("kept").alias("_explained"))
+    older = (on_hand.where(F.col("on_hand") > 0).join(explained, ["item_code", "warehouse"], "left")
+             .select("item_code", "warehouse", F.lit(10_000).alias("age"),
+                     (F.col("on_hand") - F.coalesce("_explained", F.lit(0))).alias("kept"))
+             .where(F.col("kept") > 0))
+    aged = layers.unionByName(older)
+    resolved = alternate_key_match(aged, "warehouse", warehouse_codes(warehouse_configs), "warehouse",
+                                   "old_code", "_wh", "_how")
+    attrs = warehouses(warehouse_configs).select(F.col("warehouse").alias("_wh"), "warehouse_type", "region")
+    items = common.items(item_master).where(F.col("item_group") < max_item_group).select(
+        "item_code", "item_name", "industry_code", "standard_cost", "main_supplier",
+        F.coalesce("class_manager", "industry_code").alias("class_owner"))
+    rows = resolved.join(attrs, "_wh", "left").join(items, "item_code")
+    zero = F.lit(0).cast("decimal(38,4)")
+
+    def band(lo: int, hi: int | None) -> F.Column:
+        cond = F.col("age") >= lo if hi is None else F.col("age").between(lo, hi)
+        return F.coalesce(F.sum(F.when(cond, F.col("kept"))), zero).cast("decimal(38,4)")
+
+    out = rows.groupBy("item_code", "item_name", "industry_code", "warehouse_type", "region", "main_supplier",
+                       "class_owner", "standard_cost").agg(
+        *[band(lo, hi).alias(name) for name, lo, hi in AGE_BANDS],
+        F.sum("kept").cast("decimal(38,4)").alias("quantity"))
+    return out.select(
+        d.alias("snapshot_date"), "item_code", "item_name", "industry_code", "warehouse_type", "region",
+        *[name for name, _, _ in AGE_BANDS], "quantity",
+        (F.col("quantity") * F.coalesce("standard_cost", F.lit(0))).cast("decimal(38,4)").alias("value"),
+        F.col("main_supplier").alias("supplier"), "class_owner")
+
+
+def run_stock_aging(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = ErpTables(spark, source_dir)
+    return stock_aging(t.ledger_entries, t.item_master, t.warehouse_configs)

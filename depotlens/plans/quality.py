@@ -12,6 +12,7 @@ from ..functions import code, iso_week_label, split_debit_credit
 from ..operators.aggregates import aggregate_time_grains, workflow_counts, workflow_status
 from ..operators.windows import latest_with_ties, top1_per_key
 from ..sources import ErpTables, distinct_rows
+from . import common
 
 
 def actions(workflow_actions: DataFrame) -> DataFrame:
@@ -158,3 +159,67 @@ def qa_request_list(work_requests: DataFrame, workflow_actions: DataFrame, item_
 def run_qa_request_list(spark: SparkSession, source_dir: str) -> DataFrame:
     t = ErpTables(spark, source_dir)
     return qa_request_list(t.work_requests, t.workflow_actions, t.item_master, t.partners)
+
+
+# ---------------------------------------------------------------------------
+# Warranty summary
+
+
+def warranty_summary(delivery_notes: DataFrame, ledger_entries: DataFrame, item_master: DataFrame,
+                     partners: DataFrame, as_of: dt.date = dt.date(2024, 11, 15),
+                     excluded_industries: tuple[str, ...] = ()) -> DataFrame:
+    """Per item: sales and returned-goods intake this year and earlier, split by
+    channel (general or modern trade) and by fault source, with the item's
+    supplier.  No rate is computed.
+
+    Intake is the normal return postings (subtype H) on stock; the fault
+    source is the cost unit family the return was booked to: QC (quality),
+    PR (production) or none (customer).  "Earlier" means any date before 1
+    January of the run year.  Discontinued items are left out.
+    """
+    year_start = F.lit(dt.date(as_of.year, 1, 1))
+    a = F.lit(as_of)
+    channel = top1_per_key(
+        partners.where(F.col("customer_no").isNotNull()).select(
+            code("customer_no").alias("customer_no"), code("channel").alias("channel"), "partner_id"),
+        ["customer_no"], [F.col("partner_id")]).drop("partner_id")
+    sales = common.notes(delivery_notes).join(channel, "customer_no", "left")
+    day = F.to_date("dispatched_at")
+    ty = (day >= year_start) & (day <= a)
+    before = day < year_start
+    q = F.col("delivered")
+    zero = F.lit(0).cast("decimal(38,4)")
+
+    def s(cond: F.Column, value: F.Column = q) -> F.Column:
+        return F.coalesce(F.sum(F.when(cond, value)), zero).cast("decimal(38,4)")
+
+    sold = sales.groupBy("item_code").agg(
+        s(ty).alias("sold_ty"), s(before).alias("sold_before"),
+        s(ty & (F.col("channel") == "GT")).alias("sold_gt_ty"), s(ty & (F.col("channel") == "MT")).alias("sold_mt_ty"))
+    returns = distinct_rows(
+        ledger_entries.where((F.col("entry_type") == "N") & (F.col("subtype") == "H") & (F.col("quantity") > 0)),
+        "ledger_entries").select(code("item_code").alias("item_code"), "entry_date", "quantity",
+                                 F.substring(code("cost_unit"), 1, 2).alias("_unit"))
+    e_ty = (F.col("entry_date") >= year_start) & (F.col("entry_date") <= a)
+    e_before = F.col("entry_date") < year_start
+    rq = F.col("quantity")
+    intake = returns.groupBy("item_code").agg(
+        s(e_ty, rq).alias("returned_ty"), s(e_before, rq).alias("returned_before"),
+        s(e_ty & (F.col("_unit") == "QC"), rq).alias("quality_faults_ty"),
+        s(e_ty & (F.col("_unit") == "PR"), rq).alias("production_faults_ty"),
+        s(e_ty & F.col("_unit").isNull(), rq).alias("customer_returns_ty"))
+    items = common.items(item_master).where(~F.col("discontinued"))
+    if excluded_industries:
+        items = items.where(~F.col("industry_code").isin(list(excluded_industries)))
+    items = items.select("item_code", "item_name", "industry_code", "class_1", F.col("main_supplier").alias("supplier"))
+    out = items.join(sold, "item_code", "left").join(intake, "item_code", "left")
+    measures = ["sold_ty", "sold_before", "sold_gt_ty", "sold_mt_ty", "returned_ty", "returned_before",
+                "quality_faults_ty", "production_faults_ty", "customer_returns_ty"]
+    out = out.select("item_code", "item_name", "industry_code", "class_1", "supplier",
+                     *[F.coalesce(F.col(m), zero).alias(m) for m in measures])
+    return out.where(sum((F.col(m) for m in measures), F.lit(0)) != 0)
+
+
+def run_warranty_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = ErpTables(spark, source_dir)
+    return warranty_summary(t.delivery_notes, t.ledger_entries, t.item_master, t.partners)

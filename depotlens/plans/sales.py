@@ -234,3 +234,43 @@ def _month_len(first: dt.date) -> int:
 
 def run_sales_year_over_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales_year_over_year(ErpTables(spark, source_dir).delivery_notes)
+
+
+# ---------------------------------------------------------------------------
+# Chain price planning
+
+
+def chain_price_planning(item_master: DataFrame, delivery_notes: DataFrame, partners: DataFrame,
+                         as_of: dt.date = dt.date(2024, 11, 15)) -> DataFrame:
+    """Per item, industry, retail chain and cost centre: units this year (to
+    ``as_of``) and last year, the latest and the highest delivered price, and
+    the first delivery date.
+
+    Chains come from the customer's partner record; the latest price is the
+    maximum of (dispatch time, line id, price) inside the same aggregation, so
+    a large chain is summed map-side in one pass.
+    """
+    chains = top1_per_key(
+        partners.where(F.col("chain").isNotNull() & F.col("customer_no").isNotNull()).select(
+            code("customer_no").alias("customer_no"), code("chain").alias("chain"), "partner_id"),
+        ["customer_no"], [F.col("partner_id")]).drop("partner_id")
+    items = common.items(item_master).select("item_code", "industry_code")
+    lines = common.notes(delivery_notes).join(chains, "customer_no").join(items, "item_code", "left")
+    day = F.to_date("dispatched_at")
+    this_year = (F.year(day) == as_of.year) & (day <= F.lit(as_of))
+    last_year = F.year(day) == as_of.year - 1
+    zero = F.lit(0).cast("decimal(38,4)")
+    agg = lines.where(day <= F.lit(as_of)).groupBy("item_code", "industry_code", "chain", "cost_center").agg(
+        F.coalesce(F.sum(F.when(this_year, F.col("delivered"))), zero).cast("decimal(38,4)").alias("units_ty"),
+        F.coalesce(F.sum(F.when(last_year, F.col("delivered"))), zero).cast("decimal(38,4)").alias("units_ly"),
+        F.max(F.struct("dispatched_at", "note_line_id", "price")).alias("_latest"),
+        F.max("price").alias("max_price"), F.min(day).alias("first_delivery"))
+    return agg.select("item_code", "industry_code", "chain", "cost_center", "units_ty", "units_ly",
+                      F.coalesce(F.col("_latest.price"), F.lit(0)).cast("decimal(18,4)").alias("latest_price"),
+                      F.coalesce("max_price", F.lit(0)).cast("decimal(18,4)").alias("max_price"),
+                      "first_delivery")
+
+
+def run_chain_price_planning(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = ErpTables(spark, source_dir)
+    return chain_price_planning(t.item_master, t.delivery_notes, t.partners)
