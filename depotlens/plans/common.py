@@ -27,11 +27,10 @@ def items(item_master: DataFrame) -> DataFrame:
 
 def notes(delivery_notes: DataFrame) -> DataFrame:
     """Delivery note lines, each once, with normalised codes."""
-    return distinct_rows(delivery_notes, "delivery_notes").select(
-        "note_line_id", code("note_no").alias("note_no"), code("order_no").alias("order_no"),
-        code("customer_no").alias("customer_no"), code("warehouse").alias("warehouse"),
+    return distinct_rows(delivery_notes.select(
+        "note_line_id", code("note_no").alias("note_no"), code("customer_no").alias("customer_no"),
         code("cost_center").alias("cost_center"), "dispatched_at", code("item_code").alias("item_code"),
-        "delivered", "price", "invoice_no", "invoice_date", "created_at")
+        "delivered", "price", "invoice_date"), "delivery_notes")
 
 
 def stock_lines(ledger_entries: DataFrame) -> DataFrame:
@@ -39,10 +38,10 @@ def stock_lines(ledger_entries: DataFrame) -> DataFrame:
     lines = ledger_entries.where(
         (F.col("entry_type") == "N") & F.col("subtype").isin(STOCK_SUBTYPES)
         & F.col("item_code").isNotNull() & F.col("quantity").isNotNull())
-    return distinct_rows(lines, "ledger_entries").select(
+    return distinct_rows(lines.select(
         "entry_id", "company", "entry_date", F.trim("account").alias("account"), "subtype",
         code("item_code").alias("item_code"), code("warehouse").alias("warehouse"),
-        "quantity", "amount", "sub_document", "created_at")
+        "quantity", "amount"), "ledger_entries")
 
 
 def receivable_lines(ledger_entries: DataFrame) -> DataFrame:
@@ -50,10 +49,10 @@ def receivable_lines(ledger_entries: DataFrame) -> DataFrame:
     lines = ledger_entries.where(
         F.trim("account").startswith("131") & F.col("customer_no").isNotNull()
         & F.col("budget_version").isNull())
-    return distinct_rows(lines, "ledger_entries").select(
+    return distinct_rows(lines.select(
         "entry_id", "company", "entry_date", code("customer_no").alias("customer_no"),
         code("cost_center").alias("cost_center"), "subtype", "reminder_count", "document",
-        "amount")
+        "amount"), "ledger_entries")
 
 
 def day(d: dt.date | str) -> dt.date:

@@ -52,7 +52,7 @@ def monthly_units(delivery_notes: DataFrame) -> DataFrame:
 
 def monthly_plans(demand_forecasts: DataFrame) -> DataFrame:
     """Planned units per item and month index, summed over regions."""
-    rows = distinct_rows(demand_forecasts, "demand_forecasts")
+    rows = distinct_rows(demand_forecasts.select("item_code", "month", "region", "quantity"), "demand_forecasts")
     return (rows.groupBy(code("item_code").alias("item_code"), _month_index("month").alias("m"))
             .agg(F.sum(F.coalesce("quantity", F.lit(0))).cast("double").alias("plan")))
 

@@ -133,7 +133,8 @@ def run_ledger_exact_duplicates(spark: SparkSession, source_dir: str) -> DataFra
 
 def late_rows(ledger_entries: DataFrame) -> DataFrame:
     """Distinct ledger rows created after the daily load of their business date had run."""
-    rows = distinct_rows(ledger_entries, "ledger_entries")
+    rows = distinct_rows(ledger_entries.select("entry_id", "entry_date", "quantity", "amount", "created_at"),
+                         "ledger_entries")
     return rows.where(F.col("created_at") >= F.date_add("entry_date", 1).cast("timestamp_ntz"))
 
 

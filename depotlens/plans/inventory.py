@@ -212,9 +212,11 @@ def inbound_outbound_comparison(ledger_entries: DataFrame, item_master: DataFram
     lines = ledger_entries.where(
         (F.col("entry_type") == "N") & F.trim("account").startswith("156")
         & F.col("item_code").isNotNull() & F.col("quantity").isNotNull() & (F.col("quantity") != 0))
-    lines = distinct_rows(lines, "ledger_entries").select(
-        code("item_code").alias("item_code"), code("warehouse").alias("warehouse"), "entry_date", "quantity",
-        F.when(F.col("sub_document").isNull(), F.lit("TRANSFER")).otherwise(F.lit("NORMAL")).alias("movement"))
+    lines = distinct_rows(lines.select(
+        "entry_id", code("item_code").alias("item_code"), code("warehouse").alias("warehouse"), "entry_date",
+        "quantity",
+        F.when(F.col("sub_document").isNull(), F.lit("TRANSFER")).otherwise(F.lit("NORMAL")).alias("movement")),
+        "ledger_entries")
     items = common.items(item_master).select("item_code", "industry_code", "unit_volume")
     lines = lines.join(items, "item_code", "left")
     q = F.col("quantity")
@@ -276,7 +278,8 @@ def ledger_warehouse_config_as_of(ledger_entries: DataFrame, warehouse_configs:
     """
     lines = ledger_entries.where((F.col("entry_type") == "N") & F.col("subtype").isin(common.STOCK_SUBTYPES)
                                  & F.col("warehouse").isNotNull())
-    lines = distinct_rows(lines, "ledger_entries").select("entry_id", "entry_date", code("warehouse").alias("warehouse"))
+    lines = distinct_rows(lines.select("entry_id", "entry_date", code("warehouse").alias("warehouse")),
+                          "ledger_entries")
     versions = (warehouse_configs.where(F.col("active"))
                 .select(code("warehouse").alias("_wh"), "from_date", "config_id", "max_volume"))
     joined = as_of_join(lines, versions, ["warehouse"], ["_wh"], F.col("entry_date"), "from_date",
@@ -291,8 +294,9 @@ def run_ledger_warehouse_config_as_of(spark: SparkSession, source_dir: str) -> D
 
 def warehouse_code_alternate_match(ledger_entries: DataFrame, warehouse_configs: DataFrame) -> DataFrame:
     """Resolve each warehouse value on ledger lines by current code, else legacy code."""
-    values = (distinct_rows(ledger_entries.where(F.col("warehouse").isNotNull()), "ledger_entries")
-              .groupBy(code("warehouse").alias("warehouse")).agg(F.count(F.lit(1)).alias("lines")))
+    values = (distinct_rows(ledger_entries.where(F.col("warehouse").isNotNull())
+                            .select("entry_id", code("warehouse").alias("warehouse")), "ledger_entries")
+              .groupBy("warehouse").agg(F.count(F.lit(1)).alias("lines")))
     resolved = alternate_key_match(values, "warehouse", warehouse_codes(warehouse_configs), "warehouse", "old_code",
                                    "warehouse_code", "matched_by")
     return resolved.select("warehouse", "warehouse_code", "matched_by", "lines")

@@ -224,8 +224,8 @@ def rd_tracking(work_requests: DataFrame, tasks: DataFrame, workflow_actions: Da
         F.sum("overrun").alias("overrun_days"), F.round(F.avg("efficiency"), 2).alias("efficiency"),
         F.count_if(F.col("overrun") > 0).alias("overrun_tasks"))
     replans = (workflow_actions.where(F.col("action").isin("REJECT", "WAIT"))
-               .dropDuplicates(["action_id"])
-               .groupBy(code("process_id").alias("_request")).agg(F.count(F.lit(1)).alias("_replans")))
+               .select("action_id", code("process_id").alias("_request")).distinct()
+               .groupBy("_request").agg(F.count(F.lit(1)).alias("_replans")))
     out = per_dept.join(requests, "_request").join(replans, "_request", "left")
     return out.select("request_id", "request_no", "department", "tasks", "planned_days", "overrun_days",
                       "efficiency",

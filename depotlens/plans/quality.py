@@ -17,7 +17,8 @@ from . import common
 
 def actions(workflow_actions: DataFrame) -> DataFrame:
     """Workflow actions, each once, keyed by the normalised process id."""
-    return distinct_rows(workflow_actions, "workflow_actions").withColumn("process_id", code("process_id"))
+    return distinct_rows(workflow_actions.select(
+        "action_id", code("process_id").alias("process_id"), "level", "action", "acted_at"), "workflow_actions")
 
 
 # ---------------------------------------------------------------------------
@@ -36,11 +37,11 @@ def qc_cost_ledger(ledger_entries: DataFrame, account_prefix: str = "6277",
                                 & code("cost_unit").isin(units))
     if run_date is not None:
         rows = rows.where(F.col("entry_date") == F.lit(run_date))
-    rows = distinct_rows(rows, "ledger_entries")
     debit, credit = split_debit_credit("amount")
-    return rows.select("entry_id", "entry_date", F.trim("account").alias("account"),
-                       code("cost_unit").alias("cost_unit"), code("cost_center").alias("cost_center"), "document",
-                       debit.alias("debit"), credit.alias("credit"))
+    return distinct_rows(rows.select(
+        "entry_id", "entry_date", F.trim("account").alias("account"), code("cost_unit").alias("cost_unit"),
+        code("cost_center").alias("cost_center"), "document", debit.alias("debit"), credit.alias("credit")),
+        "ledger_entries")
 
 
 def run_qc_cost_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -197,9 +198,9 @@ def warranty_summary(delivery_notes: DataFrame, ledger_entries: DataFrame, item_
         s(ty).alias("sold_ty"), s(before).alias("sold_before"),
         s(ty & (F.col("channel") == "GT")).alias("sold_gt_ty"), s(ty & (F.col("channel") == "MT")).alias("sold_mt_ty"))
     returns = distinct_rows(
-        ledger_entries.where((F.col("entry_type") == "N") & (F.col("subtype") == "H") & (F.col("quantity") > 0)),
-        "ledger_entries").select(code("item_code").alias("item_code"), "entry_date", "quantity",
-                                 F.substring(code("cost_unit"), 1, 2).alias("_unit"))
+        ledger_entries.where((F.col("entry_type") == "N") & (F.col("subtype") == "H") & (F.col("quantity") > 0))
+        .select("entry_id", code("item_code").alias("item_code"), "entry_date", "quantity",
+                F.substring(code("cost_unit"), 1, 2).alias("_unit")), "ledger_entries")
     e_ty = (F.col("entry_date") >= year_start) & (F.col("entry_date") <= a)
     e_before = F.col("entry_date") < year_start
     rq = F.col("quantity")

@@ -36,9 +36,9 @@ def monthly_actuals(delivery_notes: DataFrame, anchor: dt.date, first: int, last
 def monthly_forecasts(demand_forecasts: DataFrame, anchor: dt.date, first: int, last: int) -> DataFrame:
     """Forecast units per item and month offset, summed over regions (null as 0)."""
     m = F.lit(anchor.replace(day=1)).cast("date")
-    rows = distinct_rows(demand_forecasts, "demand_forecasts").select(
-        code("item_code").alias("item_code"), month_offset(F.col("month"), m).alias("offset"),
-        F.coalesce("quantity", F.lit(0)).alias("quantity"))
+    rows = distinct_rows(demand_forecasts.select("item_code", "month", "region", "quantity"), "demand_forecasts")
+    rows = rows.select(code("item_code").alias("item_code"), month_offset(F.col("month"), m).alias("offset"),
+                       F.coalesce("quantity", F.lit(0)).alias("quantity"))
     return (rows.where(F.col("offset").between(first, last))
             .groupBy("item_code", "offset").agg(F.sum("quantity").alias("forecast")))
 

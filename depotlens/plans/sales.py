@@ -65,9 +65,9 @@ def new_item_sales(item_master: DataFrame, delivery_notes: DataFrame, ledger_ent
                 F.sum("delivered").cast("decimal(38,4)").alias("units"),
                 F.sum(F.col("delivered") * F.coalesce("price", F.lit(0))).cast("decimal(38,8)").alias("amount")))
     receipts_src = distinct_rows(
-        ledger_entries.where((F.col("subtype") == "A") & (F.col("entry_type") == "N")
-                             & (F.col("quantity") > 0)), "ledger_entries")
-    receipts = (receipts_src.select(code("item_code").alias("item_code"), "entry_date", "quantity")
+        ledger_entries.where((F.col("subtype") == "A") & (F.col("entry_type") == "N") & (F.col("quantity") > 0))
+        .select("entry_id", code("item_code").alias("item_code"), "entry_date", "quantity"), "ledger_entries")
+    receipts = (receipts_src
                 .join(new_items.select("item_code", "first_stock_date"), "item_code")
                 .where((F.col("entry_date") >= F.col("first_stock_date")) & (F.col("entry_date") <= d))
                 .groupBy("item_code").agg(F.sum("quantity").alias("_received")))

@@ -50,10 +50,16 @@ def read_table(spark: SparkSession, root: str, name: str, path: str | None = Non
 def distinct_rows(df: DataFrame, name: str) -> DataFrame:
     """Collapse exact copies of source rows.
 
-    Copies repeat every value, so de-duplicating on the row id is the same as
-    comparing whole rows but shuffles on one narrow key instead of all columns.
+    Project the columns a report needs first, keeping the row id: copies
+    repeat every value, so ``distinct`` over (id, needed columns) removes
+    exactly the copies.  It runs as a code-generated hash aggregation with
+    partial de-duplication before the shuffle, and shuffles only the needed
+    columns, hashed on values that include the (uniform) row id.
     """
-    return df.dropDuplicates(ROW_IDS[name])
+    missing = [c for c in ROW_IDS[name] if c not in df.columns]
+    if missing:
+        raise ValueError(f"{name}: keep the row id {missing} when removing copies")
+    return df.distinct()
 
 
 class ErpTables:
