@@ -102,13 +102,15 @@ def cycle_members(nodes: DataFrame) -> DataFrame:
     """
     reached = roots(nodes).where(F.col("_root").isNotNull()).select("_id")
     rest = nodes.join(reached, "_id", "left_anti").select("_id", "_parent").checkpoint()
-    while True:
+    n = rest.count()
+    while n > 0:
         parents = rest.where(F.col("_parent").isNotNull()).select(F.col("_parent").alias("_id")).distinct()
         kept = rest.join(parents, "_id", "left_semi").checkpoint()
-        if kept.count() == rest.count():
-            break
+        n_kept = kept.count()
         rest = kept
-    n = rest.count()
+        if n_kept == n:
+            break
+        n = n_kept
     state = rest.select("_id", F.col("_parent").alias("_jump"), F.least("_id", "_parent").alias("_min"))
     span = 2
     state = state.checkpoint()

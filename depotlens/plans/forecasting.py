@@ -10,10 +10,12 @@ feature rows, so no dense item × month grid and no join with the anchor list
 is materialised.
 
 An MLlib gradient-boosted tree regressor with absolute-error loss is trained
-on past anchors.  Its predictions are blended with the six-month mean; the
-blend weight is chosen on a held-out anchor, so the model is only trusted as
-far as it beat the simple mean on data it never saw.  Forecasts are clipped
-at zero.
+on past anchors whose labels end before a held-out anchor.  Its predictions
+are blended with the six-month mean; the blend weight is chosen on the
+held-out anchor, so the model is only trusted as far as it beat the simple
+mean on data it never saw.  The model is then refitted on all anchors,
+the held-out one included, to predict the forecast months.  Forecasts are
+clipped at zero.
 """
 
 from __future__ import annotations
