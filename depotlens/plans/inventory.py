@@ -447,3 +447,37 @@ def stock_aging(ledger_entries: DataFrame, item_master: DataFrame, warehouse_con
 def run_stock_aging(spark: SparkSession, source_dir: str) -> DataFrame:
     t = ErpTables(spark, source_dir)
     return stock_aging(t.ledger_entries, t.item_master, t.warehouse_configs)
+
+
+# ---------------------------------------------------------------------------
+# Storage costs
+
+
+LOCATION_LABELS = {"MB": "North", "MT": "Central", "MN": "South"}  # location code -> label
+
+
+def storage_costs(spark: SparkSession, storage_cost_rows: DataFrame, cost_centers: DataFrame,
+                  item_master: DataFrame, location_labels: dict[str, str] | None = None,
+                  general_trade_channel: str = "GT") -> DataFrame:
+    """Monthly storage cost per item, cost centre and location: cost × rate
+    (a missing rate counts as 1), non-zero results only, with the location
+    label, item attributes and whether the cost centre sells general trade.
+
+    The location labels are a small inline table built from a parameter.
+    """
+    labels = spark.createDataFrame(list((location_labels or LOCATION_LABELS).items()),
+                                   "_location string, location_label string")
+    centres = top1_per_key(cost_centers.select(code("cost_center").alias("cost_center"),
+                                               F.col("name").alias("cost_center_name"), "channel"),
+                           ["cost_center"], [F.col("cost_center_name")])
+    items = common.items(item_master).select("item_code", "item_name", "item_group", "industry_code", "class_1")
+    rows = storage_cost_rows.select(
+        F.make_date("year", "month", F.lit(1)).alias("month"), code("item_code").alias("item_code"),
+        code("cost_center").alias("cost_center"), code("location").alias("location"),
+        (F.col("cost") * F.coalesce("rate", F.lit(1))).cast("decimal(38,4)").alias("cost"))
+    rows = rows.where(F.col("cost") != 0)
+    out = (rows.join(labels, rows["location"] == labels["_location"], "left")
+           .join(centres, "cost_center", "left").join(items, "item_code", "left"))
+    return out.select("month", "item_code", "item_name", "item_group", "industry_code", "class_1", "cost_center",
+                      "cost_center_name", "location", "location_label",
+                      (code("channel") == general_trade_channel).alias("general_trade"), "cost")

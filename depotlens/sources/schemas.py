@@ -86,6 +86,38 @@ SCHEMAS: dict[str, T.StructType] = {
         ("completed_date", D), ("active", B), ("created_at", TS), ("modified_at", TS)),
 }
 
+# Inputs of reports whose source tables are not among the extracts above.
+# They are declared so those reports can be run wherever the tables exist.
+SCHEMAS.update({
+    "cost_centers": _schema(("cost_center", S), ("name", S), ("company", I), ("region", S), ("channel", S),
+                            ("active", B)),
+    "storage_costs": _schema(("year", I), ("month", I), ("item_code", S), ("cost_center", S), ("location", S),
+                             ("cost", N), ("rate", N)),
+    "users": _schema(("user_name", S), ("full_name", S), ("company", I), ("cost_center", S), ("region", S),
+                     ("active", B)),
+    "gate_configs": _schema(("id", L), ("company", I), ("user_name", S), ("area_code", S), ("dock_id", L)),
+    "loading_docks": _schema(("dock_id", L), ("dock_name", S), ("warehouse", S)),
+    "item_classes": _schema(("class_code", S), ("description", S)),
+    "price_lists": _schema(("id", L), ("price_list", S), ("item_code", S), ("partner_id", S), ("group_code", S),
+                           ("valid_from", TS), ("valid_to", TS), ("price", N)),
+    "item_targets": _schema(("year", I), ("month", I), ("cost_center", S), ("partner_id", S), ("user_name", S),
+                            ("item_code", S), ("quantity", N)),
+    "industry_targets": _schema(("year", I), ("month", I), ("cost_center", S), ("partner_id", S),
+                                ("user_name", S), ("industry_code", S), ("amount", N)),
+    "agencies": _schema(("cost_center", S), ("agency_name", S)),
+    "store_listings": _schema(("cost_center", S), ("partner_id", S), ("item_code", S), ("active", B)),
+    "sell_out": _schema(("cost_center", S), ("partner_id", S), ("item_code", S), ("display_stock", N)),
+    "promoters": _schema(("user_name", S), ("partner_id", S)),
+    "coverage_targets": _schema(("cost_center", S), ("chain", S), ("item_code", S), ("target_stores", L)),
+    "web_order_lines": _schema(("order_no", S), ("item_code", S), ("site", S), ("created_at", TS),
+                               ("quantity", N), ("tracking_no", S), ("warehouse_code", S)),
+    "order_stages": _schema(("order_no", S), ("item_code", S), ("stage", S), ("user_name", S),
+                            ("event_at", TS), ("quantity", N), ("tracking_no", S), ("active", B)),
+    "bundles": _schema(("bundle_code", S), ("valid_from", TS), ("component", S), ("valid_to", TS),
+                       ("quantity_rate", N), ("active", B)),
+    "marketplace_status": _schema(("order_no", S), ("site", S), ("status", S), ("event_at", TS)),
+})
+
 # Columns that identify one source row; copies of a row repeat all its values,
 # so de-duplicating on these keys equals de-duplicating whole rows.
 ROW_IDS: dict[str, list[str]] = {
