@@ -48,15 +48,18 @@ def as_of_join(facts: DataFrame, versions: DataFrame, fact_keys: Sequence[str],
 
 
 def band_join(left: DataFrame, bands: DataFrame, value: Column, low: str, high: str,
-              keys: Sequence[tuple[str, str]] = (), how: str = "inner") -> DataFrame:
+              keys: Sequence[tuple[str, str]] = (), how: str = "inner", extra: Column | None = None) -> DataFrame:
     """Rows whose ``value`` lies in the inclusive band [low, high] of ``bands``.
 
-    With equi-keys the band test is a residual of a hash or sort-merge join;
-    without them Spark uses a nested-loop join against the band table, which
-    should be applied to a dimension rather than to a fact.
+    With equi-keys the band test (and any ``extra`` condition) is a residual
+    of a hash or sort-merge join; without them Spark uses a nested-loop join
+    against the band table, which should be applied to a dimension rather
+    than to a fact.
     """
     cond = [left[lk] == bands[rk] for lk, rk in keys]
     cond += [bands[low] <= value, value <= bands[high]]
+    if extra is not None:
+        cond.append(extra)
     return left.join(bands, cond, how)
 
 

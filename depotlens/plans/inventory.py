@@ -154,14 +154,16 @@ def run_warehouse_utilization(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def inventory_vs_capacity(ledger_entries: DataFrame, item_master: DataFrame, warehouse_configs: DataFrame,
-                          month: dt.date = dt.date(2024, 6, 1)) -> DataFrame:
+                          month: dt.date = dt.date(2024, 6, 1), quotas: DataFrame | None = None) -> DataFrame:
     """Average day-end stock and m³ per warehouse and industry in a month,
     stacked with each warehouse's current capacity.
 
     The mean of the day-end balances equals a weighted sum over movements: a
     movement before the month counts fully, one on day k of an n-day month
     counts (n - k + 1) / n.  One aggregation therefore replaces a calendar
-    expansion and a running total.
+    expansion and a running total.  When yearly storage ``quotas`` are
+    given, a third set QUOTA adds the month's year's target volume per region
+    and industry in a ``quota_m3`` column.
     """
     start = month.replace(day=1)
     end = common.add_months(start, 1)
@@ -188,8 +190,15 @@ def inventory_vs_capacity(ledger_entries: DataFrame, item_master: DataFrame, war
         F.coalesce("max_volume", F.lit(0)).cast("decimal(38,4)").alias("capacity_m3"))
     stock = stock.select(F.lit("STOCK").alias("set_name"), "region", "warehouse", "industry_code",
                          "avg_quantity", "avg_volume_m3")
-    return stock.unionByName(capacity, allowMissingColumns=True).select(
-        "set_name", "region", "warehouse", "industry_code", "avg_quantity", "avg_volume_m3", "capacity_m3")
+    stacked = stock.unionByName(capacity, allowMissingColumns=True)
+    columns = ["set_name", "region", "warehouse", "industry_code", "avg_quantity", "avg_volume_m3", "capacity_m3"]
+    if quotas is not None:
+        quota = quotas.where(F.col("year") == start.year).groupBy(
+            F.col("region"), code("industry_code").alias("industry_code")).agg(
+            F.sum("target_volume").cast("decimal(38,4)").alias("quota_m3"))
+        stacked = stacked.unionByName(quota.select(F.lit("QUOTA").alias("set_name"), "*"), allowMissingColumns=True)
+        columns.append("quota_m3")
+    return stacked.select(*columns)
 
 
 def run_inventory_vs_capacity(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from ..functions import code, iso_week_label, split_debit_credit
 from ..operators.aggregates import aggregate_time_grains, workflow_counts, workflow_status
+from ..operators.unions import union_then_sum
 from ..operators.windows import latest_with_ties, top1_per_key
 from ..sources import ErpTables, distinct_rows
+from ..sources.incremental import by_day
 from . import common
 
 
@@ -36,7 +38,7 @@ def qc_cost_ledger(ledger_entries: DataFrame, account_prefix: str = "6277",
     rows = ledger_entries.where((F.col("entry_type") == "N") & F.trim("account").startswith(account_prefix)
                                 & code("cost_unit").isin(units))
     if run_date is not None:
-        rows = rows.where(F.col("entry_date") == F.lit(run_date))
+        rows = by_day(rows, "entry_date", run_date)
     debit, credit = split_debit_credit("amount")
     return distinct_rows(rows.select(
         "entry_id", "entry_date", F.trim("account").alias("account"), code("cost_unit").alias("cost_unit"),
@@ -213,11 +215,12 @@ def warranty_summary(delivery_notes: DataFrame, ledger_entries: DataFrame, item_
     if excluded_industries:
         items = items.where(~F.col("industry_code").isin(list(excluded_industries)))
     items = items.select("item_code", "item_name", "industry_code", "class_1", F.col("main_supplier").alias("supplier"))
-    out = items.join(sold, "item_code", "left").join(intake, "item_code", "left")
     measures = ["sold_ty", "sold_before", "sold_gt_ty", "sold_mt_ty", "returned_ty", "returned_before",
                 "quality_faults_ty", "production_faults_ty", "customer_returns_ty"]
-    out = out.select("item_code", "item_name", "industry_code", "class_1", "supplier",
-                     *[F.coalesce(F.col(m), zero).alias(m) for m in measures])
+    facts = union_then_sum([sold, intake], ["item_code"])
+    out = items.join(facts, "item_code").select(
+        "item_code", "item_name", "industry_code", "class_1", "supplier",
+        *[F.col(m).cast("decimal(38,4)").alias(m) for m in measures])
     return out.where(sum((F.col(m) for m in measures), F.lit(0)) != 0)
 
 

@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import code, month_start, safe_ratio
+from ..operators.unions import union_with_fallback
 from ..operators.windows import top1_per_key
 from ..sources import ErpTables, distinct_rows
+from ..sources.incremental import by_day
 from . import common
 
 # ---------------------------------------------------------------------------
@@ -71,16 +73,14 @@ def new_item_sales(item_master: DataFrame, delivery_notes: DataFrame, ledger_ent
                 .join(new_items.select("item_code", "first_stock_date"), "item_code")
                 .where((F.col("entry_date") >= F.col("first_stock_date")) & (F.col("entry_date") <= d))
                 .groupBy("item_code").agg(F.sum("quantity").alias("_received")))
-    out = (new_items.join(sold, "item_code", "left").join(receipts, "item_code", "left"))
     received = F.coalesce("_received", F.lit(0)).cast("decimal(19,4)")
-    is_sale = F.col("units").isNotNull()
-    return out.select(
-        "item_code", "industry_code", "class_1", "first_stock_date",
-        F.when(is_sale, F.lit("SALES")).otherwise(F.lit("RECEIPT")).alias("source"),
-        F.when(is_sale, F.col("units")).otherwise(received).cast("decimal(38,4)").alias("units"),
-        F.when(is_sale, F.col("amount"))
-        .otherwise(received * F.coalesce("standard_cost", F.lit(0)).cast("decimal(18,4)"))
-        .cast("decimal(38,8)").alias("amount"))
+    fallback = new_items.join(receipts, "item_code", "left").select(
+        "item_code", F.lit("RECEIPT").alias("source"), received.cast("decimal(38,4)").alias("units"),
+        (received * F.coalesce("standard_cost", F.lit(0)).cast("decimal(18,4)")).cast("decimal(38,8)").alias("amount"))
+    primary = sold.select("item_code", F.lit("SALES").alias("source"), "units", "amount")
+    rows = union_with_fallback(primary, fallback, ["item_code"])
+    return new_items.join(rows, "item_code").select(
+        "item_code", "industry_code", "class_1", "first_stock_date", "source", "units", "amount")
 
 
 def run_new_item_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -109,7 +109,7 @@ def debt_summary(ledger_entries: DataFrame, partners: DataFrame, run_date: dt.da
         & F.col("cost_center").isNotNull() & (F.col("cost_center") != "")
         & ~((F.col("company") == excluded_customer_company) & (F.col("customer_no") == excluded_customer)))
     if run_date is not None:
-        lines = lines.where(F.col("entry_date") == F.lit(run_date).cast("date"))
+        lines = by_day(lines, "entry_date", run_date)
     agg = lines.groupBy("company", "customer_no", "cost_center").agg(
         F.sum("amount").cast("decimal(38,4)").alias("balance"),
         F.max("entry_date").alias("last_posting"))

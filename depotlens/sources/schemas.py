@@ -116,6 +116,7 @@ SCHEMAS.update({
     "bundles": _schema(("bundle_code", S), ("valid_from", TS), ("component", S), ("valid_to", TS),
                        ("quantity_rate", N), ("active", B)),
     "marketplace_status": _schema(("order_no", S), ("site", S), ("status", S), ("event_at", TS)),
+    "storage_quotas": _schema(("year", I), ("region", S), ("industry_code", S), ("target_volume", N)),
 })
 
 # Columns that identify one source row; copies of a row repeat all its values,
