@@ -4,7 +4,7 @@ Walks are level-by-level frontier joins: each level is one equi-join of the
 frontier with the child links, minus the nodes already visited for the same
 seed, and is written with a reliable ``checkpoint`` (to the folder named by
 ``spark.checkpoint.dir``) so lineage stays one level deep and a lost executor
-recomputes one level only.  The driver loops once per tree level, never per
+recomputes one level only.  The Spark driver loops once per tree level, never per
 row; visited-set subtraction makes cycles end the walk.
 """
 

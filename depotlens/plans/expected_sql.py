@@ -1,8 +1,8 @@
 """Independent DuckDB statements of what some reports return.
 
 Each ``sql/<report>.sql`` file states one report's result over views named
-after the source extracts.  They are used as test references only; the
-reports themselves run on Spark.
+after the source extracts.  The tests compare each report with its
+statement; the reports themselves run on Spark.
 """
 
 from __future__ import annotations
