@@ -54,6 +54,17 @@ def write_partitions(df: DataFrame, path: str, partition_col: str = RUN_DATE) ->
      .partitionBy(partition_col).parquet(path))
 
 
+def write_month(df: DataFrame, path: str, month_col: str, month: dt.date, loaded_at: dt.datetime) -> None:
+    """Replace one month's partition of a monthly report with the rows of that month.
+
+    The partition is keyed by the month's first day in ``data_date``; other
+    months are neither read nor written.
+    """
+    first = month.replace(day=1)
+    rows = df.where(F.col(month_col) == F.lit(first))
+    write_partitions(stamp_load(rows, first, loaded_at), path)
+
+
 def write_full_table(df: DataFrame, path: str, partition_col: str = RUN_DATE) -> None:
     """Replace the whole table with ``df``."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "static")

@@ -108,3 +108,41 @@ def test_ingest_quarantines_invalid_stock_lines_with_a_reason(spark, data_root,
     assert wrong.where(~(((F.col("subtype") == "B") & (F.col("quantity") > 0))
                          | (F.col("subtype").isin("A", "H") & (F.col("quantity") < 0)))).count() == 0
     assert ok.where(F.col("item_code") != F.upper(F.trim("item_code"))).count() == 0
+
+
+def test_stock_position_rerun_leaves_the_partition_unchanged(spark, data_root, scratch):
+    from depotlens.plans import inventory
+    from depotlens.sources import ErpTables
+
+    t = ErpTables(spark, f"{data_root}/odd")
+    report = inventory.item_stock_position(t.ledger_entries, t.order_lines, t.item_master, D)
+    target = f"{scratch}/isp"
+    inventory.write_item_stock_position(spark, report, target, NOW)
+    first = _rows(spark.read.parquet(target), "item_code", "warehouse", "closing", "data_date")
+    inventory.write_item_stock_position(spark, report, target, NOW + dt.timedelta(hours=1))
+    again = spark.read.parquet(target)
+    assert _rows(again, "item_code", "warehouse", "closing", "data_date") == first
+    assert again.select("loaded_at").distinct().count() == 1
+
+
+def test_monthly_write_replaces_only_its_month(spark, scratch):
+    from depotlens.sources.sinks import write_month
+
+    path = f"{scratch}/monthly"
+    rows = spark.createDataFrame([(dt.date(2024, 5, 1), 1), (dt.date(2024, 6, 1), 2)], "month date, v int")
+    write_month(rows, path, "month", dt.date(2024, 5, 20), NOW)
+    write_month(rows, path, "month", dt.date(2024, 6, 3), NOW)
+    write_month(rows.withColumn("v", F.col("v") * 10), path, "month", dt.date(2024, 6, 3), NOW)
+    assert _rows(spark.read.parquet(path), "data_date", "v") == [(dt.date(2024, 5, 1), 1), (dt.date(2024, 6, 1), 20)]
+
+
+def test_nightly_batch_writes_what_each_daily_report_returns(spark, data_root, scratch):
+    from depotlens.plans import batch
+    from depotlens.sources import ErpTables
+
+    folder = f"{data_root}/odd"
+    summary = {r["report"]: r["rows"] for r in batch.nightly_report_batch(spark, folder, scratch).collect()}
+    assert set(summary) == set(batch.DAILY_REPORTS)
+    tables = ErpTables(spark, folder)
+    for name in ("qc_cost_ledger", "stock_balances_by_day", "debt_summary"):
+        assert summary[name] == batch.DAILY_REPORTS[name](tables, batch.DEFAULT_RUN_DATE).count()
