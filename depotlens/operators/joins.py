@@ -91,6 +91,23 @@ def alternate_key_match(values: DataFrame, value_col: str, master: DataFrame,
             .drop("_code_hit", "_old_hit", "_old_key"))
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where a null key matches a null key.
+
+    The output has one copy of each key column (the left one, or the right one
+    for rows only the right side has).
+    """
+    if how == "full":
+        return full_join_coalesce(left, right, keys)
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
+                     *[c for c in right.columns if c not in keys])
+    cond = [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys]
+    out = left.join(r, cond, how)
+    if how in ("left_semi", "left_anti", "semi", "anti", "leftsemi", "leftanti"):
+        return out
+    return out.drop(*[f"_r_{k}" for k in keys])
+
+
 def full_join_coalesce(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Align two facts on their keys with a null-safe full outer join.
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import code, month_start, round_whole, safe_ratio
-from ..operators.joins import alternate_key_match, as_of_join, full_join_coalesce
+from ..operators.joins import alternate_key_match, as_of_join, full_join_coalesce, join_null_safe
 from ..operators.windows import running_total, top1_per_key
 from ..sources import ErpTables, distinct_rows
 from ..sources.sinks import delete_insert, stamp_load
@@ -417,14 +417,15 @@ def stock_aging(ledger_entries: DataFrame, item_master: DataFrame, warehouse_con
                 .groupBy("item_code", "warehouse", "entry_date").agg(F.sum("quantity").alias("received")))
     newer = Window.partitionBy("item_code", "warehouse").orderBy(F.col("entry_date").desc()).rowsBetween(
         Window.unboundedPreceding, -1)
-    layers = (receipts.join(on_hand.where(F.col("on_hand") > 0), ["item_code", "warehouse"])
+    keys = ["item_code", "warehouse"]
+    layers = (join_null_safe(receipts, on_hand.where(F.col("on_hand") > 0), keys)
               .withColumn("_later", F.coalesce(F.sum("received").over(newer), F.lit(0)))
               .withColumn("kept", F.least(F.col("received"),
                                           F.greatest(F.col("on_hand") - F.col("_later"), F.lit(0))))
               .where(F.col("kept") > 0)
               .select("item_code", "warehouse", F.datediff(d, "entry_date").alias("age"), "kept"))
     explained = layers.groupBy("item_code", "warehouse").agg(F.sum("kept").alias("_explained"))
-    older = (on_hand.where(F.col("on_hand") > 0).join(explained, ["item_code", "warehouse"], "left")
+    older = (join_null_safe(on_hand.where(F.col("on_hand") > 0), explained, keys, "left")
              .select("item_code", "warehouse", F.lit(10_000).alias("age"),
                      (F.col("on_hand") - F.coalesce("_explained", F.lit(0))).alias("kept"))
              .where(F.col("kept") > 0))

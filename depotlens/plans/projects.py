@@ -262,7 +262,8 @@ def task_performance(tasks: DataFrame, excluded_division: str | None = "CC001")
     kpis = kpis.join(division, "performer", "left")
     if excluded_division is not None:
         kpis = kpis.where(F.col("division").isNull() | (F.col("division") != excluded_division))
-    score = F.round((F.col("completed_tasks") - F.col("late_tasks")) * 100.0 / F.col("total_tasks"), 2)
+    on_time = ((F.col("completed_tasks") - F.col("late_tasks")) * 100).cast("decimal(20,0)")
+    score = F.round(on_time / F.col("total_tasks"), 2).cast("decimal(9,2)")
     return (kpis.select("performer", "division", "month", "total_tasks", "completed_tasks", "late_tasks",
                         score.alias("kpi_percent"))
             .orderBy(F.col("kpi_percent").desc(), F.col("month"), F.col("performer")))
