@@ -9,8 +9,9 @@ it describes by exploding a short sequence, and one aggregation builds all
 feature rows, so no dense item × month grid and no join with the anchor list
 is materialised.
 
-An MLlib gradient-boosted tree regressor with absolute-error loss is trained
-on past anchors whose labels end before a held-out anchor.  Its predictions
+An MLlib linear regression with Huber loss (squared error near the fit,
+absolute error beyond it, so a few huge months do not steer the fit) is
+trained on past anchors whose labels end before a held-out anchor.  Its predictions
 are blended with the six-month mean; the blend weight is chosen on the
 held-out anchor, so the model is only trusted as far as it beat the simple
 mean on data it never saw.  The model is then refitted on all anchors,
@@ -24,7 +25,7 @@ import datetime as dt
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,11 +98,10 @@ def feature_rows(units: DataFrame, plans: DataFrame, anchors: list[int]) -> Data
     return rows.withColumn("planned", F.coalesce("plan", F.lit(0.0))).drop("plan")
 
 
-def _model(max_iter: int, seed: int) -> Pipeline:
+def _model(max_iter: int) -> Pipeline:
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    gbt = GBTRegressor(featuresCol="features", labelCol="label", lossType="absolute", maxIter=max_iter,
-                       maxDepth=4, stepSize=0.1, seed=seed)
-    return Pipeline(stages=[assembler, gbt])
+    regression = LinearRegression(featuresCol="features", labelCol="label", loss="huber", maxIter=max_iter)
+    return Pipeline(stages=[assembler, regression])
 
 
 def _blend(w: float) -> F.Column:
@@ -110,7 +110,7 @@ def _blend(w: float) -> F.Column:
 
 def monthly_demand_forecast(delivery_notes: DataFrame, demand_forecasts: DataFrame,
                             first_forecast_month: dt.date = dt.date(2024, 10, 1), history_anchors: int = 15,
-                            max_iter: int = 40, seed: int = 7) -> DataFrame:
+                            max_iter: int = 50) -> DataFrame:
     """Three-month-ahead forecast of delivered units per item.
 
     Predicts the three months from ``first_forecast_month`` for every item
@@ -125,13 +125,13 @@ def monthly_demand_forecast(delivery_notes: DataFrame, demand_forecasts: DataFra
     train_anchors = list(range(last_train - history_anchors, last_train + 1))
     fit_rows = feature_rows(units, plans, [a for a in train_anchors if a <= validation - 3])
     val_rows = feature_rows(units, plans, [validation])
-    model = _model(max_iter, seed).fit(fit_rows)
+    model = _model(max_iter).fit(fit_rows)
     scored = model.transform(val_rows)
     errors = scored.agg(*[F.sum(F.abs(_blend(w) - F.col("label"))).alias(f"w{i}")
                           for i, w in enumerate(BLENDS)]).first()
     # the lowest weight wins ties, so the plain mean is kept unless the model beats it
     weight = BLENDS[min(range(len(BLENDS)), key=lambda i: errors[f"w{i}"])]
-    final = _model(max_iter, seed).fit(feature_rows(units, plans, train_anchors))
+    final = _model(max_iter).fit(feature_rows(units, plans, train_anchors))
     to_predict = feature_rows(units, plans, [s_pred])
     out = final.transform(to_predict).select("item_code", "target_m", _blend(weight).alias("forecast"))
     month = F.make_date((F.col("target_m") / 12).cast("int"), (F.col("target_m") % 12 + 1).cast("int"), F.lit(1))
