@@ -178,3 +178,23 @@ def test_as_of_join_breaks_start_ties_by_id_and_leaves_the_last_version_open(spa
     joined = as_of_join(facts, versions, ["warehouse"], ["wh"], F.col("day"), "from_date", [F.col("config_id").desc()])
     got = {r["id"]: r["config_id"] for r in joined.collect()}
     assert got == {1: None, 2: 2, 3: 3, 4: 3, 5: None}
+
+
+def test_trend_flags_reach_up_and_down(spark):
+    as_of = D(2024, 11, 15)
+    items = table(spark, "item_master", [
+        dict(item_code=c, item_name=c, item_group=100, item_type="S", discontinued=False, stock_account="1561",
+             class_1=cls, modified_at=T(2024, 1, 1)) for c, cls in (("UP-1", "CU"), ("DOWN-1", "CD"), ("FLAT-1", "CF"))])
+    monthly = {"UP-1": {7: 10, 8: 12, 9: 14, 10: 17},
+               "DOWN-1": {**{m: 100 for m in range(1, 7)}, 7: 20, 8: 15, 9: 11, 10: 8},
+               "FLAT-1": {6: 5, 7: 5, 8: 0, 9: 5, 10: 5}}
+    rows, i = [], 0
+    for code_, months in monthly.items():
+        for m, units in months.items():
+            i += 1
+            rows.append(dict(note_line_id=i, note_no=f"N{i}", order_no="O", customer_no="C1", warehouse="W1",
+                             cost_center="CC1", dispatched_at=T(2024, m, 10), item_code=code_,
+                             delivered=Dec(units), created_at=T(2024, m, 10)))
+    notes = table(spark, "delivery_notes", rows)
+    got = {r["item_code"]: r["trend"] for r in replenishment.demand_trend_flags(notes, items, as_of).collect()}
+    assert got == {"UP-1": "UP", "DOWN-1": "DOWN", "FLAT-1": None}
