@@ -55,14 +55,6 @@ def receivable_lines(ledger_entries: DataFrame) -> DataFrame:
         "amount"), "ledger_entries")
 
 
-def day(d: dt.date | str) -> dt.date:
-    return d if isinstance(d, dt.date) else dt.date.fromisoformat(d)
-
-
-def first_of_month(d: dt.date) -> dt.date:
-    return d.replace(day=1)
-
-
 def add_months(d: dt.date, n: int) -> dt.date:
     m = d.year * 12 + d.month - 1 + n
     return dt.date(m // 12, m % 12 + 1, 1)
