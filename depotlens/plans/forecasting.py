@@ -117,8 +117,10 @@ def monthly_demand_forecast(delivery_notes: DataFrame, demand_forecasts: DataFra
     with deliveries in the twelve months before it, using only history before
     that month.
     """
-    units = monthly_units(delivery_notes)
-    plans = monthly_plans(demand_forecasts)
+    # Both series are small (item x month) and feed four feature builds and
+    # two fits; a reliable checkpoint computes each once.
+    units = monthly_units(delivery_notes).checkpoint()
+    plans = monthly_plans(demand_forecasts).checkpoint()
     s_pred = _index(first_forecast_month)
     last_train = s_pred - 3
     validation = last_train
