@@ -95,13 +95,13 @@ def leaves(nodes: DataFrame, id_col: str = "task_id", parent_col: str = "parent_
 def cycle_members(nodes: DataFrame) -> DataFrame:
     """Nodes that are their own ancestor, with ``cycle_size`` and ``cycle_id``.
 
-    With one parent per node, nodes no root reaches either lie on a cycle or
-    hang below one.  Peeling, level by level, the nodes that are nobody's
-    parent leaves exactly the cycles; pointer doubling along parent links then
-    finds each cycle's smallest member in log2(cycle length) steps.
+    With one parent per node, repeatedly removing the nodes that are nobody's
+    parent peels every tree away, including trees hanging below a cycle, and
+    leaves exactly the cycles (each cycle node is the parent of the next).
+    Pointer doubling along parent links then finds each cycle's smallest
+    member in log2(cycle length) steps.
     """
-    reached = roots(nodes).where(F.col("_root").isNotNull()).select("_id")
-    rest = nodes.join(reached, "_id", "left_anti").select("_id", "_parent").checkpoint()
+    rest = nodes.select("_id", "_parent").checkpoint()
     n = rest.count()
     while n > 0:
         parents = rest.where(F.col("_parent").isNotNull()).select(F.col("_parent").alias("_id")).distinct()
