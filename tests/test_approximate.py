@@ -41,7 +41,7 @@ def test_forecast_beats_the_six_month_mean_on_held_out_months(spark, data_root,
     assert model_err <= 1.05 * base_err
 
 
-@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd", "sf0.01"])
 def test_approximate_distinct_customers_stay_within_tolerance(spark, data_root, dataset):
     folder = f"{data_root}/{dataset}"
     approx = sales.run_approx_distinct_customers_by_item(spark, folder).toPandas()
@@ -58,7 +58,7 @@ def test_approximate_distinct_customers_stay_within_tolerance(spark, data_root,
     assert (err <= allowed).all()
 
 
-@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd", "sf0.01"])
 def test_lag_quantiles_fall_between_neighbouring_exact_ranks(spark, data_root, dataset):
     folder = f"{data_root}/{dataset}"
     got = sales.run_dispatch_invoice_lag_quantiles(spark, folder).toPandas().set_index("cost_center")
