@@ -31,7 +31,7 @@ def resolve_parents(nodes: DataFrame, id_col: str = "task_id", parent_col: str =
 
 
 def descendants(edges: DataFrame, seeds: DataFrame, seed_key: str,
-                carry: Sequence[str] = (), max_depth: int | None = None) -> DataFrame:
+                carry: Sequence[str] = (), max_depth: int | None = None, acyclic: bool = False) -> DataFrame:
     """All nodes below each seed, with the depth at which they are first met.
 
     ``edges`` has ``_id`` and ``_parent``; ``seeds`` has ``seed_key``, ``_id``
@@ -40,6 +40,11 @@ def descendants(edges: DataFrame, seeds: DataFrame, seed_key: str,
     0).  A node reachable on several paths keeps its smallest depth; when two
     paths of one seed key meet at the same depth, the smallest carried values
     win, so the result is deterministic.
+
+    With ``acyclic`` the caller guarantees that no seed reaches a cycle and
+    that each seed key has one seed (walks from roots, or from nodes not on a
+    cycle): with one parent per node every node is then met once, so the
+    visited set, its anti-join and its checkpoint are skipped.
     """
     links = (edges.where(F.col("_parent").isNotNull())
              .select(F.col("_parent").alias("_from"), F.col("_id").alias("_to")))
@@ -62,11 +67,15 @@ def descendants(edges: DataFrame, seeds: DataFrame, seed_key: str,
     while max_depth is None or depth < max_depth:
         step = (level.join(links, level["_id"] == links["_from"])
                 .select(seed_key, F.col("_to").alias("_id"), F.lit(depth + 1).alias("depth"), *carry))
-        step = one_per_node(step).join(visited, [seed_key, "_id"], "left_anti").checkpoint()
+        if acyclic:
+            step = step.checkpoint()
+        else:
+            step = one_per_node(step).join(visited, [seed_key, "_id"], "left_anti").checkpoint()
         if step.isEmpty():
             break
         levels.append(step)
-        visited = visited.unionByName(step.select(seed_key, "_id")).checkpoint()
+        if not acyclic:
+            visited = visited.unionByName(step.select(seed_key, "_id")).checkpoint()
         level = step
         depth += 1
     out = levels[0]
@@ -82,7 +91,7 @@ def roots(nodes: DataFrame) -> DataFrame:
     root and depth.
     """
     seeds = nodes.where(F.col("_parent").isNull()).select(F.col("_id").alias("_root"), "_id")
-    walk = descendants(nodes, seeds, "_root")
+    walk = descendants(nodes, seeds, "_root", acyclic=True)
     return (nodes.select("_id").join(walk.select("_id", "_root", "depth"), "_id", "left"))
 
 

@@ -74,7 +74,7 @@ def task_subtree_hours(tasks: DataFrame) -> DataFrame:
     on_cycle = cycle_members(nodes).select("_id")
     plain = nodes.join(on_cycle, "_id", "left_anti")
     edges = plain.select("_id", "_parent")
-    closure = descendants(edges, plain.select(F.col("_id").alias("_seed"), "_id"), "_seed")
+    closure = descendants(edges, plain.select(F.col("_id").alias("_seed"), "_id"), "_seed", acyclic=True)
     hours = plain.select("_id", F.coalesce("hours", F.lit(0)).alias("_hours"))
     totals = closure.join(hours, "_id").groupBy("_seed").agg(
         F.count(F.lit(1)).alias("subtree_size"), F.sum("_hours").cast("decimal(38,4)").alias("subtree_hours"))
