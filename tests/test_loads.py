@@ -2,6 +2,7 @@
 high-water marks and validated ingest."""
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -146,3 +147,26 @@ def test_nightly_batch_writes_what_each_daily_report_returns(spark, data_root, s
     tables = ErpTables(spark, folder)
     for name in ("qc_cost_ledger", "stock_balances_by_day", "debt_summary"):
         assert summary[name] == batch.DAILY_REPORTS[name](tables, batch.DEFAULT_RUN_DATE).count()
+
+
+def test_late_rows_are_restated_through_the_daily_load(spark, scratch):
+    from .tables import table
+
+    base = dict(company=1, account="1561", entry_type="N", subtype="A", item_code="I1", warehouse="W1",
+                amount=Decimal("1"))
+    on_time = [dict(base, entry_id=1, entry_date=dt.date(2024, 6, 1), quantity=Decimal("1"),
+                    created_at=dt.datetime(2024, 6, 1, 9)),
+               dict(base, entry_id=2, entry_date=dt.date(2024, 6, 2), quantity=Decimal("1"),
+                    created_at=dt.datetime(2024, 6, 2, 9))]
+    late = [dict(base, entry_id=3, entry_date=dt.date(2024, 6, 1), quantity=Decimal("5"),
+                 created_at=dt.datetime(2024, 6, 20, 9))]
+    target = f"{scratch}/ledger"
+    ingest.load_ledger_days(spark, table(spark, "ledger_entries", on_time), target, NOW)
+    full = table(spark, "ledger_entries", on_time + late)
+    dates = ingest.restate_late_dates(spark, full, target, NOW + dt.timedelta(days=20))
+    assert [r["entry_date"] for r in dates.collect()] == [dt.date(2024, 6, 1)]
+    loaded = spark.read.parquet(target)
+    assert _rows(loaded, "entry_id", "data_date") == [(1, dt.date(2024, 6, 1)), (2, dt.date(2024, 6, 2)),
+                                                      (3, dt.date(2024, 6, 1))]
+    stamps = {r["data_date"]: r["loaded_at"] for r in loaded.select("data_date", "loaded_at").distinct().collect()}
+    assert stamps[dt.date(2024, 6, 2)] == NOW
