@@ -256,6 +256,38 @@ def run_demand_trend_flags(spark: SparkSession, source_dir: str) -> DataFrame:
 # The full replenishment sheet
 
 
+def forward_plan(demand_forecasts: DataFrame, as_of: dt.date, months: int = 6,
+                 regions: tuple[str, ...] = ("MB", "MN")) -> DataFrame:
+    """Planned units for M..M+months-1 per item: total and per listed region,
+    one column per month (fc_m0, fc_mb_m0, ...), from one aggregation."""
+    m = F.lit(as_of.replace(day=1)).cast("date")
+    rows = distinct_rows(demand_forecasts.select("item_code", "month", "region", "quantity"), "demand_forecasts")
+    rows = rows.select(code("item_code").alias("item_code"), month_offset(F.col("month"), m).alias("offset"),
+                       code("region").alias("region"), F.coalesce("quantity", F.lit(0)).alias("q"))
+    rows = rows.where(F.col("offset").between(0, months - 1))
+    off, q = F.col("offset"), F.col("q")
+    cols = [sum_if(off == k, q, "decimal(38,4)").alias(f"fc_m{k}") for k in range(months)]
+    for region in regions:
+        cols += [sum_if((off == k) & (F.col("region") == region), q, "decimal(38,4)").alias(f"fc_{region.lower()}_m{k}")
+                 for k in range(months)]
+    return rows.groupBy("item_code").agg(*cols)
+
+
+def open_order_supply(order_lines: DataFrame, as_of: dt.date, booked_months: int = 4) -> DataFrame:
+    """Per item: booked blanket-order units due M..M+booked_months-1 and the
+    approved, undelivered sales backlog."""
+    start = as_of.replace(day=1)
+    end = common.add_months(start, booked_months)
+    delivered = F.coalesce("delivered", F.lit(0))
+    open_qty = F.col("ordered") - delivered
+    lines = order_lines.where(~F.col("closed") & (F.col("ordered") > delivered))
+    booked = ((F.col("order_kind") == "K") & (F.col("due_date") >= F.lit(start)) & (F.col("due_date") < F.lit(end)))
+    backlog = (F.col("order_kind") == "V") & F.col("approved")
+    return lines.groupBy(code("item_code").alias("item_code")).agg(
+        sum_if(booked, open_qty, "decimal(38,4)").alias("booked_blanket"),
+        sum_if(backlog, open_qty, "decimal(38,4)").alias("sales_backlog"))
+
+
 def stock_replenishment(item_master: DataFrame, demand_forecasts: DataFrame, delivery_notes: DataFrame,
                         order_lines: DataFrame, ledger_entries: DataFrame, warehouse_configs: DataFrame,
                         as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -278,9 +310,18 @@ def stock_replenishment(item_master: DataFrame, demand_forecasts: DataFrame, del
     purchase = latest_purchase_per_item(order_lines).select(
         "item_code", "supplier_no", "buyer", "currency", F.col("price").alias("last_price"))
     trend = demand_trend_flags(delivery_notes, item_master, as_of).select("item_code", "trend")
+    history = monthly_demand_pivot(delivery_notes, as_of)
+    history = history.select("item_code", *[F.col(c).alias(f"actual_{c}") for c in history.columns if c != "item_code"])
+    this_month = (monthly_actuals(delivery_notes, as_of, 0, 0)
+                  .select("item_code", F.col("actual").cast("decimal(38,4)").alias("delivered_this_month")))
+    plan = forward_plan(demand_forecasts, as_of)
+    orders = open_order_supply(order_lines, as_of)
     sheet = (demand.join(attrs, "item_code").join(stock, "item_code", "left")
              .join(supply, "item_code", "left").join(purchase, "item_code", "left")
-             .join(trend, "item_code", "left"))
+             .join(trend, "item_code", "left").join(history, "item_code", "left")
+             .join(this_month, "item_code", "left").join(plan, "item_code", "left")
+             .join(orders, "item_code", "left"))
+    extra = [c for c in history.columns + this_month.columns + plan.columns + orders.columns if c != "item_code"]
     zero = F.lit(0)
     d = F.col("daily")
     sheet = sheet.select(
@@ -314,7 +355,8 @@ def stock_replenishment(item_master: DataFrame, demand_forecasts: DataFrame, del
         F.greatest(F.col("sum_min") - F.col("total"), zero).alias("short_of_sum_min"),
         F.greatest(F.col("total") - F.col("sum_max"), zero).alias("over_sum_max"),
         _in_days("on_hand_units").alias("on_hand_days"), _in_days("total").alias("total_days"),
-        "supplier_no", "buyer", "currency", "last_price", "trend")
+        "supplier_no", "buyer", "currency", "last_price", "trend",
+        *[F.coalesce(F.col(c), F.lit(0).cast("decimal(38,4)")).alias(c) for c in extra])
 
 
 def run_stock_replenishment(spark: SparkSession, source_dir: str) -> DataFrame:
