@@ -121,3 +121,27 @@ def full_join_coalesce(left: DataFrame, right: DataFrame, keys: Sequence[str]) -
     out = left.join(r, cond, "full")
     others = [c for c in out.columns if c not in keys and not c.startswith("_r_")]
     return out.select(*[F.coalesce(left[k], r[f"_r_{k}"]).alias(k) for k in keys], *others)
+
+
+def wildcard_lookup(left: DataFrame, rules: DataFrame, row_key: str, exact: Sequence[tuple[str, str]],
+                    optional: Sequence[tuple[str, str]], order: Sequence[Column],
+                    extra: Column | None = None) -> DataFrame:
+    """For each left row, the best matching rule, or nulls when none matches.
+
+    ``exact`` rule keys must equal the row's; each ``optional`` rule key
+    matches an equal value or, when null or blank, any value.  Rules matching
+    more optional keys exactly win, then ``order`` decides.  ``_specificity``
+    holds the number of optional keys matched exactly.  ``row_key`` must
+    identify left rows; the ranking is a top-1 per row, limited before the
+    shuffle.
+    """
+    cond = [left[lk] == rules[rk] for lk, rk in exact]
+    specificity = F.lit(0)
+    for lk, rk in optional:
+        blank = rules[rk].isNull() | (F.trim(rules[rk]) == "")
+        cond.append(blank | (rules[rk] == left[lk]))
+        specificity = specificity + F.when(~blank & (rules[rk] == left[lk]), 1).otherwise(0)
+    if extra is not None:
+        cond.append(extra)
+    candidates = left.join(rules, cond, "left").withColumn("_specificity", specificity)
+    return top1_per_key(candidates, [row_key], [F.col("_specificity").desc_nulls_last(), *order])

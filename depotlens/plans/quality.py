@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ..functions import code, iso_week_label, split_debit_credit
 from ..operators.aggregates import aggregate_time_grains, workflow_counts, workflow_status
+from ..operators.joins import wildcard_lookup
 from ..operators.unions import union_then_sum
 from ..operators.windows import latest_with_ties, top1_per_key
 from ..sources import ErpTables, distinct_rows
@@ -170,7 +171,7 @@ def run_qa_request_list(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def warranty_summary(delivery_notes: DataFrame, ledger_entries: DataFrame, item_master: DataFrame,
                      partners: DataFrame, as_of: dt.date = dt.date(2024, 11, 15),
-                     excluded_industries: tuple[str, ...] = ()) -> DataFrame:
+                     excluded_industries: tuple[str, ...] = (), quotas: DataFrame | None = None) -> DataFrame:
     """Per item: sales and returned-goods intake this year and earlier, split by
     channel (general or modern trade) and by fault source, with the item's
     supplier.  No rate is computed.
@@ -178,7 +179,10 @@ def warranty_summary(delivery_notes: DataFrame, ledger_entries: DataFrame, item_
     Intake is the normal return postings (subtype H) on stock; the fault
     source is the cost unit family the return was booked to: QC (quality),
     PR (production) or none (customer).  "Earlier" means any date before 1
-    January of the run year.  Discontinued items are left out.
+    January of the run year.  Discontinued items are left out.  With
+    ``quotas`` (per class and sub-class, a blank sub-class matching every
+    sub-class) each item gets the newest most specific quota's target,
+    improvement and maximum.
     """
     year_start = F.lit(dt.date(as_of.year, 1, 1))
     a = F.lit(as_of)
@@ -221,7 +225,17 @@ def warranty_summary(delivery_notes: DataFrame, ledger_entries: DataFrame, item_
     out = items.join(facts, "item_code").select(
         "item_code", "item_name", "industry_code", "class_1", "supplier",
         *[F.col(m).cast("decimal(38,4)").alias(m) for m in measures])
-    return out.where(sum((F.col(m) for m in measures), F.lit(0)) != 0)
+    out = out.where(sum((F.col(m) for m in measures), F.lit(0)) != 0)
+    if quotas is None:
+        return out
+    keyed = out.join(common.items(item_master).select("item_code", code("class_1").alias("_class"),
+                                                      code("class_2").alias("_sub")), "item_code")
+    rules = quotas.select(code("class_code").alias("_q_class"), code("sub_class").alias("_q_sub"), "id",
+                          "target", "improvement", "maximum", F.col("created_at").alias("_q_created"))
+    best = wildcard_lookup(keyed, rules, "item_code", [("_class", "_q_class")], [("_sub", "_q_sub")],
+                           [F.col("_q_created").desc_nulls_last(), F.col("id").desc_nulls_last()])
+    return best.select(*out.columns, F.col("target").alias("quota_target"),
+                       F.col("improvement").alias("quota_improvement"), F.col("maximum").alias("quota_maximum"))
 
 
 def run_warranty_summary(spark: SparkSession, source_dir: str) -> DataFrame:

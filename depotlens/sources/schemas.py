@@ -117,6 +117,8 @@ SCHEMAS.update({
                        ("quantity_rate", N), ("active", B)),
     "marketplace_status": _schema(("order_no", S), ("site", S), ("status", S), ("event_at", TS)),
     "storage_quotas": _schema(("year", I), ("region", S), ("industry_code", S), ("target_volume", N)),
+    "warranty_quotas": _schema(("id", L), ("class_code", S), ("sub_class", S), ("target", N), ("improvement", N),
+                               ("maximum", N), ("created_at", TS)),
 })
 
 # Columns that identify one source row; copies of a row repeat all its values,

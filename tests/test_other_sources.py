@@ -137,3 +137,23 @@ def test_order_stage_resolves_bundles_and_keeps_the_furthest_stage(spark):
     assert (rows["W2"]["stage"], rows["W2"]["tracking_no"]) == ("PICKING", "T2")
     recent = ecommerce.ecommerce_order_status(lines, stages, bundles, market, D(2024, 5, 12), T(2024, 5, 13))
     assert [r["order_no"] for r in recent.collect()] == ["W1"]
+
+
+def test_warranty_quota_prefers_the_specific_sub_class_then_the_newest(spark):
+    from depotlens.plans import quality
+
+    items = table(spark, "item_master", [_item("A", class_1="c1", class_2="s1"), _item("B", class_1="c1", class_2="s2")])
+    partners = table(spark, "partners", [dict(partner_id="P1", company=1, customer_no="C1", partner_name="x",
+                                              channel="GT", key_account=False, created_at=T(2020, 1, 1))])
+    notes = table(spark, "delivery_notes", [dict(
+        note_line_id=i, note_no="N", order_no="O", customer_no="C1", warehouse="W", cost_center="CC",
+        dispatched_at=T(2024, 3, 1), item_code=c, delivered=Dec("1"), created_at=T(2024, 3, 1))
+        for i, c in enumerate("AB")])
+    ledger = table(spark, "ledger_entries", [])
+    quotas = table(spark, "warranty_quotas", [
+        dict(id=1, class_code="C1", sub_class="", target=Dec("1"), created_at=T(2024, 1, 1)),
+        dict(id=2, class_code="C1", sub_class=None, target=Dec("2"), created_at=T(2024, 2, 1)),
+        dict(id=3, class_code="C1", sub_class="S1", target=Dec("3"), created_at=T(2023, 1, 1))])
+    got = {r["item_code"]: r["quota_target"] for r in
+           quality.warranty_summary(notes, ledger, items, partners, D(2024, 11, 15), quotas=quotas).collect()}
+    assert got == {"A": Dec("3"), "B": Dec("2")}
