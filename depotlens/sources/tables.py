@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from .schemas import ROW_IDS, SCHEMAS
 
 
+CATALOG_PREFIX = "catalog:"
+
+
 class SchemaMismatch(ValueError):
     """A source lacks a declared column or stores it with another type."""
 
@@ -41,8 +44,15 @@ def check_schema(df: DataFrame, name: str) -> None:
 
 
 def read_table(spark: SparkSession, root: str, name: str, path: str | None = None) -> DataFrame:
-    """Read one extract with its declared columns, in declared order."""
-    df = spark.read.parquet(path or table_path(root, name))
+    """Read one extract with its declared columns, in declared order.
+
+    ``root`` is a folder of ``<table>.parquet`` extracts, or ``catalog:<db>``
+    to read the metastore table ``<db>.<table>`` instead.
+    """
+    if path is None and root.startswith(CATALOG_PREFIX):
+        df = spark.table(f"{root[len(CATALOG_PREFIX):]}.{name}")
+    else:
+        df = spark.read.parquet(path or table_path(root, name))
     check_schema(df, name)
     return df.select([F.col(f.name) for f in SCHEMAS[name].fields])
 
@@ -63,7 +73,8 @@ def distinct_rows(df: DataFrame, name: str) -> DataFrame:
 
 
 class ErpTables:
-    """Lazy, schema-checked access to the extracts stored below ``root``."""
+    """Lazy, schema-checked access to the extracts stored below ``root``
+    (a folder, or ``catalog:<database>`` for metastore tables)."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark

@@ -170,3 +170,13 @@ def test_late_rows_are_restated_through_the_daily_load(spark, scratch):
                                                       (3, dt.date(2024, 6, 1))]
     stamps = {r["data_date"]: r["loaded_at"] for r in loaded.select("data_date", "loaded_at").distinct().collect()}
     assert stamps[dt.date(2024, 6, 2)] == NOW
+
+
+def test_sources_read_from_the_catalog_with_the_same_checks(spark, data_root):
+    from depotlens.sources import ErpTables
+
+    db = "depotlens_catalog_test"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+    read_table(spark, f"{data_root}/sf0.001", "item_master").write.mode("overwrite").saveAsTable(f"{db}.item_master")
+    items = ErpTables(spark, f"catalog:{db}").item_master
+    assert items.count() == read_table(spark, f"{data_root}/sf0.001", "item_master").count()
