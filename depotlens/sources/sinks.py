@@ -48,9 +48,20 @@ def _remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
+def _clustered(df: DataFrame, partition_col: str) -> DataFrame:
+    """Rows of each output partition gathered into few tasks before writing.
+
+    The ``rebalance`` hint lets adaptive execution split a partition that
+    holds a large share of the rows and merge small ones, so a write yields a
+    few right-sized files per partition instead of one small file per task
+    and partition.
+    """
+    return df.hint("rebalance", partition_col)
+
+
 def write_partitions(df: DataFrame, path: str, partition_col: str = RUN_DATE) -> None:
     """Replace exactly the partitions present in ``df`` (dynamic overwrite)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (_clustered(df, partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
 
 
@@ -67,7 +78,7 @@ def write_month(df: DataFrame, path: str, month_col: str, month: dt.date, loaded
 
 def write_full_table(df: DataFrame, path: str, partition_col: str = RUN_DATE) -> None:
     """Replace the whole table with ``df``."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    (_clustered(df, partition_col).write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy(partition_col).parquet(path))
 
 
