@@ -145,3 +145,11 @@ def wildcard_lookup(left: DataFrame, rules: DataFrame, row_key: str, exact: Sequ
         cond.append(extra)
     candidates = left.join(rules, cond, "left").withColumn("_specificity", specificity)
     return top1_per_key(candidates, [row_key], [F.col("_specificity").desc_nulls_last(), *order])
+
+
+def version_at(versions: DataFrame, keys: Sequence[str], start: str, at: Column,
+               tie_breakers: Sequence[Column] = ()) -> DataFrame:
+    """Per key, the version in force at a fixed moment: the latest ``start``
+    not after ``at`` (ties ranked by ``tie_breakers``)."""
+    current = versions.where(F.col(start) <= at)
+    return top1_per_key(current, list(keys), [F.col(start).desc(), *tie_breakers])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions import code, month_start, round_whole
 from ..operators.aggregates import month_offset, pivot_relative_months, sum_if
-from ..operators.joins import full_join_coalesce
+from ..operators.joins import full_join_coalesce, version_at
 from ..operators.windows import top1_per_key
 from ..sources import ErpTables, distinct_rows
 from . import common
@@ -290,7 +290,8 @@ def open_order_supply(order_lines: DataFrame, as_of: dt.date, booked_months: int
 
 def stock_replenishment(item_master: DataFrame, demand_forecasts: DataFrame, delivery_notes: DataFrame,
                         order_lines: DataFrame, ledger_entries: DataFrame, warehouse_configs: DataFrame,
-                        as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+                        as_of: dt.date = DEFAULT_AS_OF, cost_history: DataFrame | None = None,
+                        service_levels: DataFrame | None = None) -> DataFrame:
     """Per item: demand history, forecast error, levels, stock position by
     region, open supply, latest purchase terms, need, order date, alerts and
     trend, in one sheet.
@@ -298,13 +299,27 @@ def stock_replenishment(item_master: DataFrame, demand_forecasts: DataFrame, del
     Position follows the replenishment convention: on hand is main stock of
     the three regions; the total adds e-commerce, rework and purchases on the
     road.  Every input is reduced to one row per item before the joins, so the
-    sheet is a chain of item-keyed lookups.
+    sheet is a chain of item-keyed lookups.  When a ``cost_history`` or
+    ``service_levels`` history is given, the cost and the safety factor in
+    force on the run date replace the item master's values.
     """
     demand = demand_history_error(delivery_notes, demand_forecasts, item_master, as_of)
     attrs = common.items(item_master).select(
         "item_code", "item_name", "industry_code", "class_1", "discontinued", "standard_cost",
         F.coalesce("make_days", F.lit(0)).alias("make"), F.coalesce("transit_days", F.lit(0)).alias("transit_days"),
         F.coalesce("safety_factor", F.lit(0)).cast("decimal(18,4)").alias("factor"))
+    run_end = F.lit(dt.datetime.combine(as_of + dt.timedelta(days=1), dt.time())).cast("timestamp_ntz")
+    if cost_history is not None:
+        costs = version_at(cost_history.withColumn("item_code", code("item_code")), ["item_code"], "changed_at",
+                           run_end, [F.col("cost").desc()]).select("item_code", F.col("cost").alias("_cost"))
+        attrs = (attrs.join(costs, "item_code", "left")
+                 .withColumn("standard_cost", F.coalesce("_cost", "standard_cost")).drop("_cost"))
+    if service_levels is not None:
+        levels = version_at(service_levels.withColumn("item_code", code("item_code")), ["item_code"], "from_date",
+                            F.lit(as_of), [F.col("safety_factor").desc()]).select(
+            "item_code", F.col("safety_factor").cast("decimal(18,4)").alias("_factor"))
+        attrs = (attrs.join(levels, "item_code", "left")
+                 .withColumn("factor", F.coalesce("_factor", "factor")).drop("_factor"))
     stock = stock_snapshot_by_region(ledger_entries, warehouse_configs, as_of)
     supply = on_road_purchases(order_lines, as_of)
     purchase = latest_purchase_per_item(order_lines).select(

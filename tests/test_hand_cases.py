@@ -198,3 +198,33 @@ def test_trend_flags_reach_up_and_down(spark):
     notes = table(spark, "delivery_notes", rows)
     got = {r["item_code"]: r["trend"] for r in replenishment.demand_trend_flags(notes, items, as_of).collect()}
     assert got == {"UP-1": "UP", "DOWN-1": "DOWN", "FLAT-1": None}
+
+
+def test_sheet_takes_cost_and_safety_factor_in_force_on_the_run_date(spark):
+    as_of = D(2024, 11, 15)
+    items = table(spark, "item_master", [dict(
+        item_code="IT-1", item_name="Kettle", item_group=100, item_type="S", discontinued=False, make_days=20,
+        transit_days=10, safety_factor=Dec("1.0"), standard_cost=Dec("5"), stock_account="1561",
+        modified_at=T(2024, 1, 1))])
+    forecasts = table(spark, "demand_forecasts", [
+        dict(item_code="IT-1", region="MB", month=D(2024, 11, 1), quantity=Dec("900"), created_at=T(2023, 1, 1)),
+        dict(item_code="IT-1", region="MB", month=D(2024, 10, 1), quantity=Dec("120"), created_at=T(2023, 1, 1))])
+    ledger = table(spark, "ledger_entries", [dict(
+        entry_id=1, company=1, entry_date=D(2024, 11, 1), account="1561", entry_type="N", subtype="A",
+        item_code="IT-1", warehouse="W1", quantity=Dec("10"), amount=Dec("0"), created_at=T(2024, 11, 1))])
+    configs = table(spark, "warehouse_configs", [dict(
+        config_id=1, company=1, warehouse="W1", warehouse_name="Main", region="MB", warehouse_type="MAIN",
+        from_date=D(2020, 1, 1), active=True, modified_at=T(2020, 1, 1))])
+    empty_notes = table(spark, "delivery_notes", [])
+    empty_orders = table(spark, "order_lines", [])
+    costs = table(spark, "cost_history", [dict(item_code="it-1", changed_at=T(2024, 1, 1), cost=Dec("7")),
+                                          dict(item_code="IT-1", changed_at=T(2024, 11, 15, 18), cost=Dec("8")),
+                                          dict(item_code="IT-1", changed_at=T(2024, 12, 1), cost=Dec("9"))])
+    levels = table(spark, "service_levels", [dict(item_code="IT-1", from_date=D(2024, 6, 1), safety_factor=Dec("2")),
+                                             dict(item_code="IT-1", from_date=D(2025, 1, 1), safety_factor=Dec("3"))])
+    row = _one(replenishment.stock_replenishment(items, forecasts, empty_notes, empty_orders, ledger, configs, as_of,
+                                                 cost_history=costs, service_levels=levels))
+    assert row["stock_value"] == Dec("80.0000")
+    plain = _one(replenishment.stock_replenishment(items, forecasts, empty_notes, empty_orders, ledger, configs, as_of))
+    assert plain["stock_value"] == Dec("50.0000")
+    assert (row["mad"], row["safety"], plain["safety"]) == (10, 20, 10)
