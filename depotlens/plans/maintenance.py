@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import code, month_start, whole_hours_between
-from ..operators.aggregates import workflow_counts
 from ..operators.hierarchy import descendants, resolve_parents
 from ..operators.windows import group_total, top1_per_key
 from ..sources import ErpTables

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import code, month_start, round_whole
+from ..functions import code, round_whole
 from ..operators.aggregates import month_offset, pivot_relative_months, sum_if
 from ..operators.joins import full_join_coalesce, version_at
 from ..operators.windows import top1_per_key
