@@ -228,3 +228,20 @@ def test_sheet_takes_cost_and_safety_factor_in_force_on_the_run_date(spark):
     plain = _one(replenishment.stock_replenishment(items, forecasts, empty_notes, empty_orders, ledger, configs, as_of))
     assert plain["stock_value"] == Dec("50.0000")
     assert (row["mad"], row["safety"], plain["safety"]) == (10, 20, 10)
+
+
+def test_listed_customers_move_to_another_cost_centre_until_a_cut_off(spark):
+    tariffs = table(spark, "freight_tariffs", [dict(
+        tariff_id=1, carrier="CAR1", province="P30", volume_from=Dec("0"), volume_to=Dec("10"),
+        price=Dec("10"), created_at=T(2024, 1, 1))])
+    base = dict(direction="OUT", carrier="CAR1", province="P30", urban=True, cost_center="CC1", pricing_type="PART",
+                trip_no="TR", vehicle_id="V", address="x", distance_km=Dec("1"), volume=Dec("1"),
+                created_at=T(2024, 5, 1))
+    ships = table(spark, "shipments", [
+        dict(base, shipment_id=1, delivery_no="D1", partner_id="web-shop", ship_date=D(2024, 5, 1)),
+        dict(base, shipment_id=2, delivery_no="D2", partner_id="WEB-SHOP", ship_date=D(2024, 7, 1)),
+        dict(base, shipment_id=3, delivery_no="D3", partner_id="OTHER", ship_date=D(2024, 5, 1))])
+    moves = {"web-shop": ("ecom", D(2024, 6, 30))}
+    got = sorted((r["ship_date"], r["cost_center"], r["shipments"])
+                 for r in logistics.delivery_cost_summary(ships, tariffs, cost_center_moves=moves).collect())
+    assert got == [(D(2024, 5, 1), "CC1", 1), (D(2024, 5, 1), "ECOM", 1), (D(2024, 7, 1), "CC1", 1)]
