@@ -117,6 +117,8 @@ SCHEMAS.update({
                        ("quantity_rate", N), ("active", B)),
     "marketplace_status": _schema(("order_no", S), ("site", S), ("status", S), ("event_at", TS)),
     "storage_quotas": _schema(("year", I), ("region", S), ("industry_code", S), ("target_volume", N)),
+    "vehicles": _schema(("vehicle_id", S), ("number", S), ("type", S), ("tonnage", N), ("capacity", N)),
+    "vehicle_configs": _schema(("tonnage", N), ("from_date", D), ("capacity", N)),
     "cost_history": _schema(("item_code", S), ("changed_at", TS), ("cost", N)),
     "service_levels": _schema(("item_code", S), ("from_date", D), ("service_level", N), ("safety_factor", N)),
     "warranty_quotas": _schema(("id", L), ("class_code", S), ("sub_class", S), ("target", N), ("improvement", N),

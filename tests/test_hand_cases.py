@@ -245,3 +245,22 @@ def test_listed_customers_move_to_another_cost_centre_until_a_cut_off(spark):
     got = sorted((r["ship_date"], r["cost_center"], r["shipments"])
                  for r in logistics.delivery_cost_summary(ships, tariffs, cost_center_moves=moves).collect())
     assert got == [(D(2024, 5, 1), "CC1", 1), (D(2024, 5, 1), "ECOM", 1), (D(2024, 7, 1), "CC1", 1)]
+
+
+def test_truck_capacity_comes_from_the_configuration_in_force_for_its_tonnage(spark):
+    base = dict(direction="OUT", carrier="C", province="P01", urban=True, cost_center="CC1", vehicle_type="truck",
+                vehicle_capacity=Dec("99"), partner_id="p", address="a", distance_km=Dec("1"),
+                volume=Dec("5"), created_at=T(2024, 1, 1))
+    ships = table(spark, "shipments", [
+        dict(base, shipment_id=1, trip_no="T1", delivery_no="D1", vehicle_id="v1", ship_date=D(2024, 2, 1)),
+        dict(base, shipment_id=2, trip_no="T2", delivery_no="D2", vehicle_id="v1", ship_date=D(2024, 8, 1))])
+    vehicles = table(spark, "vehicles", [dict(vehicle_id="V1", tonnage=Dec("2.5"))])
+    configs = table(spark, "vehicle_configs", [
+        dict(tonnage=Dec("2.5"), from_date=D(2024, 1, 1), capacity=Dec("10")),
+        dict(tonnage=Dec("2.5"), from_date=D(2024, 6, 1), capacity=Dec("20")),
+        dict(tonnage=Dec("5"), from_date=D(2024, 1, 1), capacity=Dec("40"))])
+    got = {r["trip_no"]: (r["capacity"], r["load_pct"])
+           for r in logistics.truck_load_factor(ships, vehicles=vehicles, vehicle_configs=configs).collect()}
+    assert got == {"T1": (Dec("10.0000"), Dec("50.00")), "T2": (Dec("20.0000"), Dec("25.00"))}
+    plain = {r["trip_no"]: r["capacity"] for r in logistics.truck_load_factor(ships).collect()}
+    assert plain == {"T1": Dec("99.0000"), "T2": Dec("99.0000")}
