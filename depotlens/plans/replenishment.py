@@ -48,14 +48,19 @@ def monthly_forecasts(demand_forecasts: DataFrame, anchor: dt.date, first: int,
 
 
 def demand_history_error(delivery_notes: DataFrame, demand_forecasts: DataFrame, item_master: DataFrame,
-                         as_of: dt.date = DEFAULT_AS_OF, max_item_group: int = 400) -> DataFrame:
+                         as_of: dt.date = DEFAULT_AS_OF, max_item_group: int = 400,
+                         actuals: DataFrame | None = None) -> DataFrame:
     """Six-month actual demand, forward forecast, daily rates and mean absolute
     forecast error over twelve months, per item.
 
     Each monthly figure is rounded to a whole unit before use; missing months
     count as 0.  Items need a non-zero actual or forecast in M-12..M+2.
+    ``actuals`` may pass a precomputed ``monthly_actuals`` series covering
+    M-12..M+2.
     """
-    series = full_join_coalesce(monthly_actuals(delivery_notes, as_of, -12, 2),
+    if actuals is None:
+        actuals = monthly_actuals(delivery_notes, as_of, -12, 2)
+    series = full_join_coalesce(actuals.where(F.col("offset").between(-12, 2)),
                                 monthly_forecasts(demand_forecasts, as_of, -12, 2), ["item_code", "offset"])
     series = series.select("item_code", "offset",
                            round_whole(F.coalesce("actual", F.lit(0))).alias("a"),
@@ -175,9 +180,13 @@ def run_latest_purchase_per_item(spark: SparkSession, source_dir: str) -> DataFr
     return latest_purchase_per_item(ErpTables(spark, source_dir).order_lines)
 
 
-def monthly_demand_pivot(delivery_notes: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def monthly_demand_pivot(delivery_notes: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
+                         actuals: DataFrame | None = None) -> DataFrame:
     """Delivered units per item as twelve columns m01 (last month) to m12."""
-    series = monthly_actuals(delivery_notes, as_of, -12, -1)
+    if actuals is None:
+        series = monthly_actuals(delivery_notes, as_of, -12, -1)
+    else:
+        series = actuals.where(F.col("offset").between(-12, -1))
     names = [f"m{k:02d}" for k in range(1, 13)]
     return pivot_relative_months(series, ["item_code"], "offset", F.col("actual"),
                                  [-k for k in range(1, 13)], names, "decimal(38,4)")
@@ -202,7 +211,8 @@ def _in_days(units: str):
 
 def demand_trend_flags(delivery_notes: DataFrame, item_master: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
                        up_ratio: float = 1.15, down_ratio: float = 0.85,
-                       class_up: float = 1.10, class_down: float = 0.80) -> DataFrame:
+                       class_up: float = 1.10, class_down: float = 0.80,
+                       actuals: DataFrame | None = None) -> DataFrame:
     """Up or down demand trend per item.
 
     Uses the last four monthly actuals (a1 = M-4 .. a4 = M-1): UP when all
@@ -215,7 +225,10 @@ def demand_trend_flags(delivery_notes: DataFrame, item_master: DataFrame, as_of:
     """
     year_start = dt.date(as_of.year, 1, 1)
     first = -((as_of.year - year_start.year) * 12 + as_of.month - 1)
-    series = monthly_actuals(delivery_notes, as_of, min(first, -4), -1)
+    if actuals is None:
+        series = monthly_actuals(delivery_notes, as_of, min(first, -4), -1)
+    else:
+        series = actuals.where(F.col("offset").between(min(first, -4), -1))
     items = common.items(item_master).select("item_code", "class_1")
     series = series.join(items, "item_code", "left")
     off = F.col("offset")
@@ -303,7 +316,11 @@ def stock_replenishment(item_master: DataFrame, demand_forecasts: DataFrame, del
     ``service_levels`` history is given, the cost and the safety factor in
     force on the run date replace the item master's values.
     """
-    demand = demand_history_error(delivery_notes, demand_forecasts, item_master, as_of)
+    # One aggregation of the delivery notes (small: item x 15 months), written
+    # once, feeds the demand error, the history columns, this month and the
+    # trend, instead of four shuffles of the notes.
+    actuals = monthly_actuals(delivery_notes, as_of, -12, 2).checkpoint()
+    demand = demand_history_error(delivery_notes, demand_forecasts, item_master, as_of, actuals=actuals)
     attrs = common.items(item_master).select(
         "item_code", "item_name", "industry_code", "class_1", "discontinued", "standard_cost",
         F.coalesce("make_days", F.lit(0)).alias("make"), F.coalesce("transit_days", F.lit(0)).alias("transit_days"),
@@ -324,10 +341,10 @@ def stock_replenishment(item_master: DataFrame, demand_forecasts: DataFrame, del
     supply = on_road_purchases(order_lines, as_of)
     purchase = latest_purchase_per_item(order_lines).select(
         "item_code", "supplier_no", "buyer", "currency", F.col("price").alias("last_price"))
-    trend = demand_trend_flags(delivery_notes, item_master, as_of).select("item_code", "trend")
-    history = monthly_demand_pivot(delivery_notes, as_of)
+    trend = demand_trend_flags(delivery_notes, item_master, as_of, actuals=actuals).select("item_code", "trend")
+    history = monthly_demand_pivot(delivery_notes, as_of, actuals=actuals)
     history = history.select("item_code", *[F.col(c).alias(f"actual_{c}") for c in history.columns if c != "item_code"])
-    this_month = (monthly_actuals(delivery_notes, as_of, 0, 0)
+    this_month = (actuals.where(F.col("offset") == 0)
                   .select("item_code", F.col("actual").cast("decimal(38,4)").alias("delivered_this_month")))
     plan = forward_plan(demand_forecasts, as_of)
     orders = open_order_supply(order_lines, as_of)
