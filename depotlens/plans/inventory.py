@@ -412,9 +412,13 @@ def stock_aging(ledger_entries: DataFrame, item_master: DataFrame, warehouse_con
     """
     d = F.lit(as_of).cast("date")
     moves = common.stock_lines(ledger_entries).where(F.col("entry_date") <= d)
-    on_hand = moves.groupBy("item_code", "warehouse").agg(F.sum("quantity").alias("on_hand"))
-    receipts = (moves.where(F.col("quantity") > 0)
-                .groupBy("item_code", "warehouse", "entry_date").agg(F.sum("quantity").alias("received")))
+    q = F.col("quantity")
+    # One pass over the ledger: net movement and receipts per item, warehouse
+    # and day; stock on hand and the receipt layers both derive from it.
+    daily = moves.groupBy("item_code", "warehouse", "entry_date").agg(
+        F.sum(q).alias("_net"), F.sum(F.when(q > 0, q)).alias("received"))
+    on_hand = daily.groupBy("item_code", "warehouse").agg(F.sum("_net").alias("on_hand"))
+    receipts = daily.where(F.col("received") > 0).select("item_code", "warehouse", "entry_date", "received")
     newer = Window.partitionBy("item_code", "warehouse").orderBy(F.col("entry_date").desc()).rowsBetween(
         Window.unboundedPreceding, -1)
     keys = ["item_code", "warehouse"]
