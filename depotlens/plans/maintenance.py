@@ -92,25 +92,30 @@ def maintenance_history(work_requests: DataFrame, workflow_actions: DataFrame, t
         reqs = reqs.where(F.col("created_at") >= F.lit(created_since))
     acts = actions(workflow_actions)
     a = F.col("action")
-    person = acts.groupBy("process_id").agg(F.count_if(a.isNull() | (a != "WAIT")).alias("person_actions"))
-    blocking = top1_per_key(acts.where(a.isin("WAIT", "REJECT")), ["process_id"],
-                            [F.col("level").asc(), F.col("acted_at").desc(), F.col("action_id").desc()]).select(
-        "process_id", F.col("level").alias("blocking_level"), F.col("action").alias("blocking_action"))
+    # Lowest level first, then latest time, then highest id: the minimum of
+    # (level, -time, -id) over WAIT and REJECT actions, in the same pass as
+    # the person-action count.
+    block_order = F.struct(F.col("level").alias("level"),
+                           (-F.unix_micros(F.col("acted_at").cast("timestamp"))).alias("t"),
+                           (-F.col("action_id")).alias("i"), a.alias("action"))
+    per_process = acts.groupBy("process_id").agg(
+        F.count_if(a.isNull() | (a != "WAIT")).alias("person_actions"),
+        F.min(F.when(a.isin("WAIT", "REJECT"), block_order)).alias("_block"))
     linked = tasks.where(F.col("process_id").isNotNull()).select(
         code("process_id").alias("process_id"), "status", "rating", "created_at", code("task_id").alias("_tid"))
     task_stats = linked.groupBy("process_id").agg(
         F.count(F.lit(1)).alias("task_count"), F.count_if(F.col("status") == "Fail").alias("failed_tasks"),
         F.min(F.struct("created_at", "_tid", "rating")).alias("_first"))
     out = (reqs.withColumn("process_id", code("request_id"))
-           .join(person, "process_id", "left").join(blocking, "process_id", "left")
+           .join(per_process, "process_id", "left")
            .join(task_stats, "process_id", "left"))
     failed = F.coalesce("failed_tasks", F.lit(0))
     return out.select(
         "request_id",
         F.when(failed > 0, F.lit("HandOverFail")).otherwise(F.col("status")).alias("request_status"),
         F.coalesce("person_actions", F.lit(0)).cast("bigint").alias("person_actions"),
-        "blocking_level",
-        F.coalesce("blocking_action", F.lit("APPROVAL")).alias("blocking_action"),
+        F.col("_block.level").alias("blocking_level"),
+        F.coalesce(F.col("_block.action"), F.lit("APPROVAL")).alias("blocking_action"),
         F.coalesce("task_count", F.lit(0)).cast("bigint").alias("task_count"),
         failed.cast("bigint").alias("failed_tasks"),
         F.col("_first.rating").alias("first_rating"))
