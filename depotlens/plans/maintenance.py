@@ -93,10 +93,12 @@ def maintenance_history(work_requests: DataFrame, workflow_actions: DataFrame, t
     acts = actions(workflow_actions)
     a = F.col("action")
     # Lowest level first, then latest time, then highest id: the minimum of
-    # (level, -time, -id) over WAIT and REJECT actions, in the same pass as
-    # the person-action count.
+    # (level, time to a far-off instant, -id) over WAIT and REJECT actions, in
+    # the same pass as the person-action count; zone-free arithmetic keeps
+    # the order independent of the session time zone.
+    far_future = F.lit(dt.datetime(9999, 1, 1)).cast("timestamp_ntz")
     block_order = F.struct(F.col("level").alias("level"),
-                           (-F.unix_micros(F.col("acted_at").cast("timestamp"))).alias("t"),
+                           F.timestamp_diff("MICROSECOND", F.col("acted_at"), far_future).alias("t"),
                            (-F.col("action_id")).alias("i"), a.alias("action"))
     per_process = acts.groupBy("process_id").agg(
         F.count_if(a.isNull() | (a != "WAIT")).alias("person_actions"),
