@@ -31,7 +31,8 @@ def resolve_parents(nodes: DataFrame, id_col: str = "task_id", parent_col: str =
 
 
 def descendants(edges: DataFrame, seeds: DataFrame, seed_key: str,
-                carry: Sequence[str] = (), max_depth: int | None = None, acyclic: bool = False) -> DataFrame:
+                carry: Sequence[str] = (), max_depth: int | None = None, acyclic: bool = False,
+                depth_limit: int = 10_000) -> DataFrame:
     """All nodes below each seed, with the depth at which they are first met.
 
     ``edges`` has ``_id`` and ``_parent``; ``seeds`` has ``seed_key``, ``_id``
@@ -44,7 +45,9 @@ def descendants(edges: DataFrame, seeds: DataFrame, seed_key: str,
     With ``acyclic`` the caller guarantees that no seed reaches a cycle and
     that each seed key has one seed (walks from roots, or from nodes not on a
     cycle): with one parent per node every node is then met once, so the
-    visited set, its anti-join and its checkpoint are skipped.
+    visited set, its anti-join and its checkpoint are skipped.  Should such a
+    walk still be handed a cycle, it stops with an error after
+    ``depth_limit`` levels instead of running forever.
     """
     links = (edges.where(F.col("_parent").isNotNull())
              .select(F.col("_parent").alias("_from"), F.col("_id").alias("_to")))
@@ -68,6 +71,8 @@ def descendants(edges: DataFrame, seeds: DataFrame, seed_key: str,
         step = (level.join(links, level["_id"] == links["_from"])
                 .select(seed_key, F.col("_to").alias("_id"), F.lit(depth + 1).alias("depth"), *carry))
         if acyclic:
+            if depth >= depth_limit:
+                raise RuntimeError(f"tree walk passed {depth_limit} levels: the input holds a cycle")
             step = step.checkpoint()
         else:
             step = one_per_node(step).join(visited, [seed_key, "_id"], "left_anti").checkpoint()

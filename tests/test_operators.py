@@ -75,3 +75,16 @@ def test_top1_per_key_limits_rows_before_the_shuffle(spark):
     with contextlib.redirect_stdout(plan):
         out.explain()
     assert "WindowGroupLimit" in plan.getvalue() and "Partial" in plan.getvalue()
+
+
+def test_an_acyclic_walk_handed_a_cycle_stops_with_an_error(spark):
+    import pytest
+
+    from depotlens.operators.hierarchy import descendants
+
+    edges = spark.createDataFrame([("A", "B"), ("B", "A")], "_id string, _parent string")
+    seeds = spark.createDataFrame([("A", "A")], "_seed string, _id string")
+    with pytest.raises(RuntimeError, match="cycle"):
+        descendants(edges, seeds, "_seed", acyclic=True, depth_limit=4)
+    walk = descendants(edges, seeds, "_seed")
+    assert _rows(walk, "_id", "depth") == [("A", 0), ("B", 1)]
