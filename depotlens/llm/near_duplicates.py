@@ -230,8 +230,8 @@ def _crowded_links(crowded: DataFrame, sets: DataFrame, percent: int, small: int
     return links.unionByName(_by_node(pairs).mapInArrow(_linked(percent, "far"), "a long, b long"))
 
 
-def near_duplicates(documents: DataFrame, percent: int = 80, width: int = 5, trees: int = 8,
-                    small: int = 200, levels: int = 12) -> DataFrame:
+def near_duplicates(documents: DataFrame, percent: int = 80, width: int = 5, trees: int = 6,
+                    small: int = 700, levels: int = 12) -> DataFrame:
     """Group documents whose shingle sets are similar.
 
     ``documents`` needs ``doc_id`` (long) and ``text``; other columns are
@@ -261,7 +261,7 @@ def near_duplicates(documents: DataFrame, percent: int = 80, width: int = 5, tre
         level += 1
         active = staged(active.select("doc", _children(similarity).alias("node")).distinct(), "paths")
         sizes = staged(active.groupBy("node").count().where("count > 1"), "sizes")
-        here = active.join(sizes, "node")
+        here = staged(active.join(sizes, "node"), "shared-nodes")
         leaf = here.where(F.col("count") <= small).select("node", "doc")
         leaves = leaf if leaves is None else leaves.unionByName(leaf)
         if sizes.where(F.col("count") > small).isEmpty():
@@ -278,7 +278,9 @@ def near_duplicates(documents: DataFrame, percent: int = 80, width: int = 5, tre
     if crowded is not None:
         crowded = staged(crowded, "crowded")
         wanted = wanted.unionByName(crowded.select("doc"))
-    sets = staged(texts.join(staged(wanted.distinct(), "wanted"), F.col("doc_id") == F.col("doc"), "left_semi")
+    # a merge join at every size: the wanted documents grow with the table, and none of its tasks hold them all
+    wanted = staged(wanted.distinct(), "wanted").hint("merge")
+    sets = staged(texts.join(wanted, F.col("doc_id") == F.col("doc"), "left_semi")
                   .mapInArrow(_sets(width), "doc long, shingles binary"), "sets")
     links = _by_node(alike.join(sets, "doc")).mapInArrow(_linked(percent), "a long, b long")
     if crowded is not None:
