@@ -35,7 +35,7 @@ def capped_targets(sizes: Sequence[int], weights: Sequence[float], most: float)
     left, rest = float(sum(sizes)), sum(weights)
     # with the smallest limit for its weight first, nobody after the first that fits is above its limit
     for i in sorted(range(len(sizes)), key=lambda i: sizes[i] / weights[i]):
-        targets[i] = min(most * sizes[i], left * weights[i] / rest)
+        targets[i] = float(min(most * sizes[i], left * weights[i] / rest))
         left, rest = left - targets[i], rest - weights[i]
     return targets
 
@@ -118,11 +118,12 @@ def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     Rows that repeat a doc_id must be removed before.
     """
     uses = mix(documents, **options).select("doc_id", "size", F.explode("copies").alias("use"))
-    joined = documents.join(uses, "doc_id")
-    start = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
-    text = F.when(F.col("use.words") < F.col("size"),
-                  F.array_join(F.slice(start, F.lit(1), F.col("use.words").cast("int")), "")).otherwise(F.col("text"))
-    return joined.withColumn("text", text).select(documents.columns)
+    words = F.regexp_extract_all(documents.text, F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
+    wanted = uses.use["words"]
+    text = F.when(wanted < uses["size"], F.array_join(F.slice(words, F.lit(1), wanted.cast("int")), "")).otherwise(
+        documents.text)
+    return documents.join(uses, documents.doc_id == uses.doc_id).select(
+        *[text.alias(c) if c == "text" else documents[c] for c in documents.columns])
 
 
 def run_source_mix(spark: SparkSession, folder: str) -> DataFrame:
