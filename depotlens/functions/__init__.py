@@ -6,6 +6,7 @@ from .columns import (
     day_end,
     dec,
     iso_week_label,
+    moment,
     month_start,
     round_whole,
     safe_ratio,
@@ -18,7 +19,7 @@ from .columns import (
 )
 
 __all__ = [
-    "blank_to_null", "code", "day_end", "dec", "iso_week_label", "month_start",
+    "blank_to_null", "code", "day_end", "dec", "iso_week_label", "moment", "month_start",
     "round_whole", "safe_ratio", "split_debit_credit", "tokens", "unit_volume",
     "unit_volume_or_zero", "whole_days_between", "whole_hours_between",
 ]

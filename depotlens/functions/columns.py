@@ -6,6 +6,8 @@ stays inside whole-stage code generation; none of them is a Python UDF.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -69,6 +71,11 @@ def month_start(c: str | Column) -> Column:
     return F.trunc(F.to_date(_col(c)), "month")
 
 
+def moment(value: dt.datetime) -> Column:
+    """A timestamp without zone, the same whatever time zone the Spark driver or session has."""
+    return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def day_end(d: str | Column) -> Column:
     """Midnight after the given date, as a timestamp without zone."""
     return F.date_add(_col(d), 1).cast("timestamp_ntz")

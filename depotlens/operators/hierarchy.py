@@ -31,8 +31,7 @@ def resolve_parents(nodes: DataFrame, id_col: str = "task_id", parent_col: str =
 
 
 def descendants(edges: DataFrame, seeds: DataFrame, seed_key: str,
-                carry: Sequence[str] = (), max_depth: int | None = None, acyclic: bool = False,
-                depth_limit: int = 10_000) -> DataFrame:
+                carry: Sequence[str] = (), max_depth: int | None = None) -> DataFrame:
     """All nodes below each seed, with the depth at which they are first met.
 
     ``edges`` has ``_id`` and ``_parent``; ``seeds`` has ``seed_key``, ``_id``
@@ -41,13 +40,6 @@ def descendants(edges: DataFrame, seeds: DataFrame, seed_key: str,
     0).  A node reachable on several paths keeps its smallest depth; when two
     paths of one seed key meet at the same depth, the smallest carried values
     win, so the result is deterministic.
-
-    With ``acyclic`` the caller guarantees that no seed reaches a cycle and
-    that each seed key has one seed (walks from roots, or from nodes not on a
-    cycle): with one parent per node every node is then met once, so the
-    visited set, its anti-join and its checkpoint are skipped.  Should such a
-    walk still be handed a cycle, it stops with an error after
-    ``depth_limit`` levels instead of running forever.
     """
     links = (edges.where(F.col("_parent").isNotNull())
              .select(F.col("_parent").alias("_from"), F.col("_id").alias("_to")))
@@ -70,17 +62,11 @@ def descendants(edges: DataFrame, seeds: DataFrame, seed_key: str,
     while max_depth is None or depth < max_depth:
         step = (level.join(links, level["_id"] == links["_from"])
                 .select(seed_key, F.col("_to").alias("_id"), F.lit(depth + 1).alias("depth"), *carry))
-        if acyclic:
-            if depth >= depth_limit:
-                raise RuntimeError(f"tree walk passed {depth_limit} levels: the input holds a cycle")
-            step = step.checkpoint()
-        else:
-            step = one_per_node(step).join(visited, [seed_key, "_id"], "left_anti").checkpoint()
+        step = one_per_node(step).join(visited, [seed_key, "_id"], "left_anti").checkpoint()
         if step.isEmpty():
             break
         levels.append(step)
-        if not acyclic:
-            visited = visited.unionByName(step.select(seed_key, "_id")).checkpoint()
+        visited = visited.unionByName(step.select(seed_key, "_id"))  # both sides are checkpointed
         level = step
         depth += 1
     out = levels[0]
@@ -93,11 +79,47 @@ def roots(nodes: DataFrame) -> DataFrame:
     """For nodes with ``_id``/``_parent``: ``_id``, ``_root`` and ``depth``.
 
     Nodes whose parent chain enters a cycle never reach a root and get null
-    root and depth.
+    root and depth.  Each round doubles the distance a node looks up, so the
+    number of rounds is the logarithm of the greatest depth.
+    """
+    top = F.col("_parent").isNull()
+    state = nodes.select("_id", F.coalesce("_parent", "_id").alias("_root"),
+                         F.when(top, 0).otherwise(1).cast("long").alias("depth"), top.alias("_done")).checkpoint()
+    state = state.join(state.where("_done").select(F.col("_id").alias("_top")), F.col("_root") == F.col("_top"), "left")
+    state = state.select("_id", "_root", "depth", F.col("_top").isNotNull().alias("_done")).checkpoint()
+    left = None
+    while (now := state.where("NOT _done").count()) and now != left:
+        left = now
+        above = state.select(F.col("_id").alias("_a_id"), F.col("_root").alias("_a_root"),
+                             F.col("depth").alias("_a_depth"), F.col("_done").alias("_a_done"))
+        further = state.where("NOT _done").join(above, F.col("_root") == F.col("_a_id")).select(
+            "_id", F.col("_a_root").alias("_root"), (F.col("depth") + F.col("_a_depth")).alias("depth"),
+            F.col("_a_done").alias("_done"))
+        state = state.where("_done").unionByName(further).checkpoint()
+    found = F.col("_done")
+    return state.select("_id", F.when(found, F.col("_root")).alias("_root"),
+                        F.when(found, F.col("depth")).cast("int").alias("depth"))
+
+
+def subtree_totals(nodes: DataFrame, value: str) -> DataFrame:
+    """Number of nodes and sum of ``value`` in each node's subtree, itself included.
+
+    ``nodes`` has ``_id``, ``_parent`` and ``value``, and no cycles.  A node
+    first knows itself, then its subtree down to 1, 3, 7, ... levels below: in
+    each round it adds what the nodes just below that know.  One row per node
+    is all that is ever kept.
     """
-    seeds = nodes.where(F.col("_parent").isNull()).select(F.col("_id").alias("_root"), "_id")
-    walk = descendants(nodes, seeds, "_root", acyclic=True)
-    return (nodes.select("_id").join(walk.select("_id", "_root", "depth"), "_id", "left"))
+    state = nodes.select("_id", F.col("_parent").alias("_jump"), F.lit(1).cast("long").alias("nodes"),
+                         F.col(value).cast("decimal(38,4)").alias("total")).checkpoint()
+    while not state.where(F.col("_jump").isNotNull()).isEmpty():
+        below = state.where(F.col("_jump").isNotNull()).groupBy(F.col("_jump").alias("_b_id")).agg(
+            F.sum("nodes").alias("_b_nodes"), F.sum("total").alias("_b_total"))
+        above = state.select(F.col("_id").alias("_a_id"), F.col("_jump").alias("_a_jump"))
+        state = (state.join(below, F.col("_id") == F.col("_b_id"), "left")
+                 .join(above, F.col("_jump") == F.col("_a_id"), "left").select(
+                     "_id", F.col("_a_jump").alias("_jump"), (F.col("nodes") + F.coalesce("_b_nodes", F.lit(0))).alias("nodes"),
+                     (F.col("total") + F.coalesce("_b_total", F.lit(0))).cast("decimal(38,4)").alias("total"))).checkpoint()
+    return state.select("_id", "nodes", "total")
 
 
 def leaves(nodes: DataFrame, id_col: str = "task_id", parent_col: str = "parent_id") -> DataFrame:
@@ -125,8 +147,8 @@ def cycle_members(nodes: DataFrame) -> DataFrame:
         if n_kept == n:
             break
         n = n_kept
-    state = rest.select("_id", F.col("_parent").alias("_jump"), F.least("_id", "_parent").alias("_min"))
-    span = 2
+    state = rest.select("_id", F.col("_parent").alias("_jump"), F.col("_id").alias("_min"))
+    span = 1  # members that the minimum covers
     state = state.checkpoint()
     while span < n:
         hop = state.select(F.col("_id").alias("_h_id"), F.col("_jump").alias("_h_jump"),

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import code
+from ..functions import code, moment
 from ..operators.windows import top1_per_key
 
 STAGE_RANK = {"PICKING": 1, "PACKED": 2, "HANDED_OVER": 3}  # later stages rank higher
@@ -92,11 +92,11 @@ def ecommerce_order_status(web_order_lines: DataFrame, order_stages: DataFrame,
     """The stage report for orders whose furthest stage event is on or after
     the run date, with the event date and load columns."""
     details = order_stage_details(web_order_lines, order_stages, bundles, marketplace_status, **options)
-    since = F.lit(dt.datetime.combine(run_date, dt.time())).cast("timestamp_ntz")
+    since = moment(dt.datetime.combine(run_date, dt.time()))
     return (details.where(F.col("stage_at") >= since)
             .withColumn("event_date", F.to_date("stage_at"))
             .withColumn("data_date", F.lit(run_date).cast("date"))
-            .withColumn("loaded_at", F.lit(loaded_at).cast("timestamp_ntz")))
+            .withColumn("loaded_at", moment(loaded_at)))
 
 
 def ecommerce_order_details(web_order_lines: DataFrame, order_stages: DataFrame, bundles: DataFrame,

@@ -109,12 +109,12 @@ def _blend(w: float) -> F.Column:
 
 
 def monthly_demand_forecast(delivery_notes: DataFrame, demand_forecasts: DataFrame,
-                            first_forecast_month: dt.date = dt.date(2024, 10, 1), history_anchors: int = 15,
+                            first_forecast_month: dt.date = dt.date(2024, 10, 1),
                             max_iter: int = 50) -> DataFrame:
     """Three-month-ahead forecast of delivered units per item.
 
     Predicts the three months from ``first_forecast_month`` for every item
-    with deliveries in the twelve months before it, using only history before
+    with deliveries in the twelve months before it, using all history before
     that month.
     """
     # Both series are small (item x month) and feed four feature builds and
@@ -124,7 +124,8 @@ def monthly_demand_forecast(delivery_notes: DataFrame, demand_forecasts: DataFra
     s_pred = _index(first_forecast_month)
     last_train = s_pred - 3
     validation = last_train
-    train_anchors = list(range(last_train - history_anchors, last_train + 1))
+    first = units.agg(F.min("m")).first()[0]
+    train_anchors = list(range(min(last_train, last_train if first is None else first + 1), last_train + 1))
     fit_rows = feature_rows(units, plans, [a for a in train_anchors if a <= validation - 3])
     val_rows = feature_rows(units, plans, [validation])
     model = _model(max_iter).fit(fit_rows)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions import blank_to_null, code, unit_volume
+from ..functions import blank_to_null, code, moment, unit_volume
 from ..operators.windows import top1_per_key
 from ..sources import ErpTables, distinct_rows
 from ..sources.incremental import high_water_mark, new_keys
@@ -182,7 +182,7 @@ def load_ledger_days(spark: SparkSession, ledger_entries: DataFrame, target_path
     elif dates is not None:
         batch = batch.join(dates.select("entry_date").distinct(), "entry_date", "left_semi")
     batch = batch.select(*ledger_entries.columns, F.col("entry_date").alias(RUN_DATE),
-                         F.lit(loaded_at).cast("timestamp_ntz").alias(LOAD_TIME))
+                         moment(loaded_at).alias(LOAD_TIME))
     delete_insert(spark, target_path, batch, ["entry_id"], RUN_DATE)
 
 
@@ -204,7 +204,7 @@ def append_new_partners(spark: SparkSession, batch: DataFrame, target_path: str,
     fresh = new_keys(batch, target, "partner_id")
     rows = fresh.select(code("partner_id").alias("partner_id"), *PARTNER_COLUMNS[1:],
                         F.lit(run_date).cast("date").alias(RUN_DATE),
-                        F.lit(loaded_at).cast("timestamp_ntz").alias(LOAD_TIME))
+                        moment(loaded_at).alias(LOAD_TIME))
     rows.write.mode("append").partitionBy(RUN_DATE).parquet(target_path)
 
 
@@ -230,7 +230,7 @@ def append_since_mark(spark: SparkSession, source: DataFrame, log_path: str, run
     rows = high_water_mark(spark, source, log_path, [mark])
     out = rows.select(code("request_id").alias("request_id"), "workflow", "status", "modified_at",
                       F.lit(run_date).cast("date").alias(RUN_DATE),
-                      F.lit(loaded_at).cast("timestamp_ntz").alias(LOAD_TIME))
+                      moment(loaded_at).alias(LOAD_TIME))
     out.write.mode("append").partitionBy(RUN_DATE).parquet(log_path)
 
 

@@ -8,11 +8,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions import code, month_start, safe_ratio
+from ..functions import code, moment, month_start, safe_ratio
 from ..operators.joins import alternate_key_match, as_of_join, full_join_coalesce, join_null_safe
 from ..operators.windows import running_total, top1_per_key
 from ..sources import ErpTables, distinct_rows
-from ..sources.sinks import delete_insert
+from ..sources.sinks import replace_partition
 from . import common
 
 
@@ -78,11 +78,11 @@ def item_stock_position(ledger_entries: DataFrame, order_lines: DataFrame, item_
     return out.where(total != 0)
 
 
-def write_item_stock_position(spark: SparkSession, report: DataFrame, target_path: str,
+def write_item_stock_position(report: DataFrame, target_path: str, run_date: dt.date,
                               loaded_at: dt.datetime) -> None:
-    """Replace the run date's partition, stamping the load time; re-runs are idempotent."""
-    stamped = report.withColumn("loaded_at", F.lit(loaded_at).cast("timestamp_ntz"))
-    delete_insert(spark, target_path, stamped, ["item_code", "warehouse"])
+    """Replace the run date's partition, stamping the load time; nothing of an earlier run stays."""
+    stamped = report.withColumn("loaded_at", moment(loaded_at))
+    replace_partition(stamped, target_path, run_date)
 
 
 def run_item_stock_position(spark: SparkSession, source_dir: str) -> DataFrame:

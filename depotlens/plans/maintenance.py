@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import code, month_start, whole_hours_between
+from ..functions import code, moment, month_start, whole_hours_between
 from ..operators.hierarchy import descendants, resolve_parents
 from ..operators.windows import group_total, top1_per_key
 from ..sources import ErpTables
@@ -61,8 +61,8 @@ def maintenance_downtime(work_requests: DataFrame, now: dt.datetime = dt.datetim
                              ["machine_id"], "_one", "repair_count")
     shown = with_count.where(F.col("status").isNull() | (F.col("status") != "Rejected"))
     if created_since is not None:
-        shown = shown.where(F.col("created_at") >= F.lit(created_since))
-    end = F.coalesce("approved_at", F.lit(now).cast("timestamp_ntz"))
+        shown = shown.where(F.col("created_at") >= moment(created_since))
+    end = F.coalesce("approved_at", moment(now))
     return shown.select(
         "request_id", "machine_id", "status", "requested_at",
         whole_hours_between("requested_at", end).cast("bigint").alias("downtime_hours"),
@@ -89,14 +89,14 @@ def maintenance_history(work_requests: DataFrame, workflow_actions: DataFrame, t
     """
     reqs = maintenance_requests(work_requests)
     if created_since is not None:
-        reqs = reqs.where(F.col("created_at") >= F.lit(created_since))
+        reqs = reqs.where(F.col("created_at") >= moment(created_since))
     acts = actions(workflow_actions)
     a = F.col("action")
     # Lowest level first, then latest time, then highest id: the minimum of
     # (level, time to a far-off instant, -id) over WAIT and REJECT actions, in
     # the same pass as the person-action count; zone-free arithmetic keeps
     # the order independent of the session time zone.
-    far_future = F.lit(dt.datetime(9999, 1, 1)).cast("timestamp_ntz")
+    far_future = moment(dt.datetime(9999, 1, 1))
     block_order = F.struct(F.col("level").alias("level"),
                            F.timestamp_diff("MICROSECOND", F.col("acted_at"), far_future).alias("t"),
                            (-F.col("action_id")).alias("i"), a.alias("action"))

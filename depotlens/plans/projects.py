@@ -9,8 +9,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import code, month_start, tokens
-from ..operators.hierarchy import cycle_members, descendants, leaves, resolve_parents, roots
+from ..functions import code, moment, month_start, tokens
+from ..operators.hierarchy import cycle_members, descendants, leaves, resolve_parents, roots, subtree_totals
 from ..operators.windows import top1_per_key
 from ..sources import ErpTables
 
@@ -67,19 +67,17 @@ def run_task_tree_cycles(spark: SparkSession, source_dir: str) -> DataFrame:
 def task_subtree_hours(tasks: DataFrame) -> DataFrame:
     """Size and total hours of each task's subtree, for tasks not on a cycle.
 
-    The walk pairs every task with its descendants; its row count is the sum
-    of the tree depths, bounded by depth × tasks, never all pairs of a tree.
+    A subtree that hangs below a cycle counts as a tree of its own.
     """
     nodes = resolve_parents(tasks)
     on_cycle = cycle_members(nodes).select("_id")
     plain = nodes.join(on_cycle, "_id", "left_anti")
-    edges = plain.select("_id", "_parent")
-    closure = descendants(edges, plain.select(F.col("_id").alias("_seed"), "_id"), "_seed", acyclic=True)
-    hours = plain.select("_id", F.coalesce("hours", F.lit(0)).alias("_hours"))
-    totals = closure.join(hours, "_id").groupBy("_seed").agg(
-        F.count(F.lit(1)).alias("subtree_size"), F.sum("_hours").cast("decimal(38,4)").alias("subtree_hours"))
-    return (plain.select("task_id", F.col("_id").alias("_seed")).join(totals, "_seed")
-            .select("task_id", "subtree_size", "subtree_hours"))
+    looped = on_cycle.select(F.col("_id").alias("_looped"))
+    edges = plain.join(looped, F.col("_parent") == F.col("_looped"), "left").select(
+        "_id", F.when(F.col("_looped").isNull(), F.col("_parent")).alias("_parent"),
+        F.coalesce("hours", F.lit(0)).alias("_hours"))
+    return plain.select("task_id", "_id").join(subtree_totals(edges, "_hours"), "_id").select(
+        "task_id", F.col("nodes").alias("subtree_size"), F.col("total").alias("subtree_hours"))
 
 
 def run_task_subtree_hours(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -134,7 +132,7 @@ def task_history(tasks: DataFrame, created_since: dt.datetime | None = None) ->
     nodes = resolve_parents(tasks)
     projects = valid_tasks(nodes).where(F.col("task_type") == "Project")
     if created_since is not None:
-        driving = projects.where(F.col("created_at") >= F.lit(created_since))
+        driving = projects.where(F.col("created_at") >= moment(created_since))
     else:
         driving = projects
     parents_of_projects = projects.where(F.col("_parent").isNotNull()).select(F.col("_parent").alias("_id")).distinct()

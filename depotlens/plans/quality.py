@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import code, iso_week_label, split_debit_credit
+from ..functions import code, iso_week_label, moment, split_debit_credit
 from ..operators.aggregates import aggregate_time_grains, workflow_counts, workflow_status
 from ..operators.joins import wildcard_lookup
 from ..operators.unions import union_then_sum
@@ -109,7 +109,7 @@ def rd_request_list(work_requests: DataFrame, workflow_actions: DataFrame,
     """
     requests = work_requests.where(F.col("workflow") == "RD_REQUEST")
     if modified_since is not None:
-        requests = requests.where(F.col("modified_at") >= F.lit(modified_since))
+        requests = requests.where(F.col("modified_at") >= moment(modified_since))
     counts = workflow_counts(actions(workflow_actions), "process_id")
     joined = requests.join(counts, code(requests["request_id"]) == counts["process_id"], "left")
     folded = workflow_status(joined)
@@ -135,7 +135,7 @@ def qa_request_list(work_requests: DataFrame, workflow_actions: DataFrame, item_
     """
     requests = work_requests.where((F.col("workflow") == "QA_TEST") & F.col("active"))
     if modified_since is not None:
-        requests = requests.where(F.col("modified_at") >= F.lit(modified_since))
+        requests = requests.where(F.col("modified_at") >= moment(modified_since))
     a = F.col("action")
     at_level = actions(workflow_actions).where(F.col("level") == approval_level)
     progress = at_level.groupBy("process_id").agg(

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import code, round_whole
+from ..functions import code, moment, round_whole
 from ..operators.aggregates import month_offset, pivot_relative_months, sum_if
 from ..operators.joins import full_join_coalesce, version_at
 from ..operators.windows import top1_per_key
@@ -325,7 +325,7 @@ def stock_replenishment(item_master: DataFrame, demand_forecasts: DataFrame, del
         "item_code", "item_name", "industry_code", "class_1", "discontinued", "standard_cost",
         F.coalesce("make_days", F.lit(0)).alias("make"), F.coalesce("transit_days", F.lit(0)).alias("transit_days"),
         F.coalesce("safety_factor", F.lit(0)).cast("decimal(18,4)").alias("factor"))
-    run_end = F.lit(dt.datetime.combine(as_of + dt.timedelta(days=1), dt.time())).cast("timestamp_ntz")
+    run_end = moment(dt.datetime.combine(as_of + dt.timedelta(days=1), dt.time()))
     if cost_history is not None:
         costs = version_at(cost_history.withColumn("item_code", code("item_code")), ["item_code"], "changed_at",
                            run_end, [F.col("cost").desc()]).select("item_code", F.col("cost").alias("_cost"))

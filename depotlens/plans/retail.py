@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import code
+from ..functions import code, moment
 from ..operators.joins import full_join_coalesce
 from ..operators.windows import top1_per_key
 
@@ -28,9 +28,9 @@ def active_price_agreements(price_lists: DataFrame, item_master: DataFrame, item
     A line is valid when ``valid_from <= at`` and its end is open or not
     before ``at``.
     """
-    moment = F.lit(at).cast("timestamp_ntz")
-    valid = price_lists.where((F.col("valid_from") <= moment)
-                              & (F.col("valid_to").isNull() | (moment <= F.col("valid_to"))))
+    run_time = moment(at)
+    valid = price_lists.where((F.col("valid_from") <= run_time)
+                              & (F.col("valid_to").isNull() | (run_time <= F.col("valid_to"))))
     items = item_master.where(~F.col("discontinued") & ~F.col("item_type").isin(list(excluded_item_types))).select(
         code("item_code").alias("item_code"), "item_name", code("class_1").alias("_class"),
         code("class_2").alias("_group"))

@@ -246,7 +246,7 @@ def chain_price_planning(item_master: DataFrame, delivery_notes: DataFrame, part
     ``as_of``) and last year, the latest and the highest delivered price, and
     the first delivery date.
 
-    Chains come from the customer's partner record; the latest price is the
+    Chains come from the customer's partner record; the latest price is that of the last line that has one, the
     maximum of (dispatch time, line id, price) inside the same aggregation, so
     a large chain is summed map-side in one pass.
     """
@@ -263,7 +263,7 @@ def chain_price_planning(item_master: DataFrame, delivery_notes: DataFrame, part
     agg = lines.where(day <= F.lit(as_of)).groupBy("item_code", "industry_code", "chain", "cost_center").agg(
         F.coalesce(F.sum(F.when(this_year, F.col("delivered"))), zero).cast("decimal(38,4)").alias("units_ty"),
         F.coalesce(F.sum(F.when(last_year, F.col("delivered"))), zero).cast("decimal(38,4)").alias("units_ly"),
-        F.max(F.struct("dispatched_at", "note_line_id", "price")).alias("_latest"),
+        F.max(F.when(F.col("price").isNotNull(), F.struct("dispatched_at", "note_line_id", "price"))).alias("_latest"),
         F.max("price").alias("max_price"), F.min(day).alias("first_delivery"))
     return agg.select("item_code", "industry_code", "chain", "cost_center", "units_ty", "units_ly",
                       F.coalesce(F.col("_latest.price"), F.lit(0)).cast("decimal(18,4)").alias("latest_price"),

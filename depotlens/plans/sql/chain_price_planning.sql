@@ -10,7 +10,7 @@ n AS (
 l AS (
   SELECT n.*, ch.chain, it.industry_code,
          row_number() OVER (PARTITION BY n.item_code, it.industry_code, ch.chain, n.cost_center
-                            ORDER BY n.dispatched_at DESC, n.note_line_id DESC) AS rn
+                            ORDER BY (n.price IS NULL), n.dispatched_at DESC, n.note_line_id DESC) AS rn
   FROM n JOIN ch USING (customer_no) LEFT JOIN it USING (item_code)
   WHERE n.d <= DATE '2024-11-15')
 SELECT item_code, industry_code, chain, cost_center,

@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from ..functions import moment
+
 LOAD_TIME = "loaded_at"
 RUN_DATE = "data_date"
 
@@ -26,7 +28,7 @@ def stamp_load(df: DataFrame, run_date: dt.date | None, loaded_at: dt.datetime,
                run_date_col: Column | None = None) -> DataFrame:
     """Add the run date (``data_date``) and the load time."""
     rd = run_date_col if run_date_col is not None else F.lit(run_date).cast("date")
-    return df.withColumn(RUN_DATE, rd).withColumn(LOAD_TIME, F.lit(loaded_at).cast("timestamp_ntz"))
+    return df.withColumn(RUN_DATE, rd).withColumn(LOAD_TIME, moment(loaded_at))
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -65,6 +67,16 @@ def write_partitions(df: DataFrame, path: str, partition_col: str = RUN_DATE) ->
      .partitionBy(partition_col).parquet(path))
 
 
+def replace_partition(df: DataFrame, path: str, value: dt.date, partition_col: str = RUN_DATE) -> None:
+    """Make ``df`` the whole content of one partition, also when it has no rows.
+
+    The rows are written straight into that partition's folder, so others are
+    neither read nor written.
+    """
+    df.drop(partition_col).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
+        f"{path.rstrip('/')}/{partition_col}={value.isoformat()}")
+
+
 def write_month(df: DataFrame, path: str, month_col: str, month: dt.date, loaded_at: dt.datetime) -> None:
     """Replace one month's partition of a monthly report with the rows of that month.
 
@@ -73,7 +85,7 @@ def write_month(df: DataFrame, path: str, month_col: str, month: dt.date, loaded
     """
     first = month.replace(day=1)
     rows = df.where(F.col(month_col) == F.lit(first))
-    write_partitions(stamp_load(rows, first, loaded_at), path)
+    replace_partition(stamp_load(rows, first, loaded_at), path, first)
 
 
 def write_full_table(df: DataFrame, path: str, partition_col: str = RUN_DATE) -> None:

@@ -3,9 +3,10 @@
 Sources are folders of Parquet files that arrive over time (one file or
 more per micro-batch).  Each stream:
 
-* drops exact repeats with ``dropDuplicates`` on the row id plus its event
-  time under a watermark, so repeats are removed across batches while the
-  de-duplication state stays bounded (it expires once the watermark passes);
+* drops exact repeats with ``dropDuplicates`` on the row id, however late they
+  or new rows arrive.  There is no watermark, so no row is ever too late; the
+  ids seen stay in the state store, which the library's sessions keep on disk
+  (RocksDB) rather than in memory;
 * keeps running totals in Spark's state store, keyed by a bounded grain
   (item × warehouse, business date × company, process);
 * writes every micro-batch's updated keys through ``foreachBatch`` into a
@@ -54,17 +55,6 @@ def _run(updates: DataFrame, checkpoint_dir: str, target_path: str, keys: list[s
     return query
 
 
-def _distinct(rows: DataFrame, row_id: str, event_time: str, delay: str) -> DataFrame:
-    """Rows de-duplicated by id under a watermark on their event time.
-
-    Watermarks need a zoned timestamp, so the zone-less event time is read in
-    the session time zone; copies share their event time, so (id, time) keys
-    the state and the state for a row expires ``delay`` after it.
-    """
-    timed = rows.withColumn("_event", F.col(event_time).cast("timestamp"))
-    return timed.withWatermark("_event", delay).dropDuplicates([row_id, "_event"])
-
-
 def _bucket(*cols: str):
     return F.pmod(F.xxhash64(*cols), F.lit(BUCKETS)).cast("int")
 
@@ -73,11 +63,11 @@ def _bucket(*cols: str):
 # Stock position
 
 
-def stock_position_updates(ledger: DataFrame, dedup_delay: str = "7 days") -> DataFrame:
+def stock_position_updates(ledger: DataFrame) -> DataFrame:
     """Running stock per item and warehouse over distinct entry ids."""
     lines = ledger.where((F.col("entry_type") == "N") & F.col("subtype").isin(STOCK_SUBTYPES)
                          & F.col("item_code").isNotNull() & F.col("quantity").isNotNull())
-    distinct = _distinct(lines, "entry_id", "created_at", dedup_delay)
+    distinct = lines.dropDuplicates(["entry_id"])
     totals = distinct.groupBy(code("item_code").alias("item_code"), code("warehouse").alias("warehouse")).agg(
         F.sum("quantity").cast("decimal(38,4)").alias("quantity"), F.count(F.lit(1)).alias("lines"))
     return totals.withColumn("bucket", _bucket("item_code", "warehouse"))
@@ -98,14 +88,14 @@ def stock_position(spark: SparkSession, target_path: str) -> DataFrame:
 # Daily ledger totals
 
 
-def daily_totals_updates(ledger: DataFrame, dedup_delay: str = "7 days") -> DataFrame:
+def daily_totals_updates(ledger: DataFrame) -> DataFrame:
     """Rows, amount and late rows per business date and company over distinct entry ids.
 
     The aggregation has no watermark: a row that arrives weeks after its
     business date still updates that date.  Its state holds one row per date
     and company, so it stays small.
     """
-    distinct = _distinct(ledger, "entry_id", "created_at", dedup_delay)
+    distinct = ledger.dropDuplicates(["entry_id"])
     late = F.col("created_at") >= F.date_add("entry_date", 1).cast("timestamp_ntz")
     return distinct.groupBy("entry_date", "company").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("amount").cast("decimal(38,4)").alias("amount"),
@@ -126,9 +116,9 @@ def daily_ledger_totals(spark: SparkSession, target_path: str) -> DataFrame:
 # Workflow status
 
 
-def workflow_count_updates(actions: DataFrame, dedup_delay: str = "7 days") -> DataFrame:
+def workflow_count_updates(actions: DataFrame) -> DataFrame:
     """Per process, the action counts that decide its status, over distinct action ids."""
-    distinct = _distinct(actions, "action_id", "acted_at", dedup_delay)
+    distinct = actions.dropDuplicates(["action_id"])
     counts = workflow_counts(distinct.withColumn("process_id", code("process_id")), "process_id")
     return counts.withColumn("bucket", _bucket("process_id"))
 

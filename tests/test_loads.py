@@ -118,12 +118,32 @@ def test_stock_position_rerun_leaves_the_partition_unchanged(spark, data_root, s
     t = ErpTables(spark, f"{data_root}/odd")
     report = inventory.item_stock_position(t.ledger_entries, t.order_lines, t.item_master, D)
     target = f"{scratch}/isp"
-    inventory.write_item_stock_position(spark, report, target, NOW)
+    inventory.write_item_stock_position(report, target, D, NOW)
     first = _rows(spark.read.parquet(target), "item_code", "warehouse", "closing", "data_date")
-    inventory.write_item_stock_position(spark, report, target, NOW + dt.timedelta(hours=1))
+    inventory.write_item_stock_position(report, target, D, NOW + dt.timedelta(hours=1))
     again = spark.read.parquet(target)
     assert _rows(again, "item_code", "warehouse", "closing", "data_date") == first
     assert again.select("loaded_at").distinct().count() == 1
+    other = dt.date(2024, 6, 29)
+    inventory.write_item_stock_position(report.limit(3), target, other, NOW)
+    inventory.write_item_stock_position(report.limit(2), target, D, NOW)
+    assert {
+        r["data_date"]: r["count"] for r in spark.read.parquet(target).groupBy("data_date").count().collect()} == {D: 2, other: 3}
+    inventory.write_item_stock_position(report.limit(0), target, D, NOW)
+    assert {r["data_date"] for r in spark.read.parquet(target).collect()} == {other}
+
+
+def test_moments_ignore_the_time_zone_of_the_driver(spark, monkeypatch):
+    import time
+
+    from depotlens.functions import moment
+
+    for zone in ("Asia/Ho_Chi_Minh", "America/New_York"):
+        monkeypatch.setenv("TZ", zone)
+        time.tzset()
+        assert spark.range(1).select(moment(NOW).cast("string")).first()[0] == "2024-07-01 01:00:00"
+    monkeypatch.undo()
+    time.tzset()
 
 
 def test_monthly_write_replaces_only_its_month(spark, scratch):

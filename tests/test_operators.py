@@ -77,14 +77,25 @@ def test_top1_per_key_limits_rows_before_the_shuffle(spark):
     assert "WindowGroupLimit" in plan.getvalue() and "Partial" in plan.getvalue()
 
 
-def test_an_acyclic_walk_handed_a_cycle_stops_with_an_error(spark):
-    import pytest
-
-    from depotlens.operators.hierarchy import descendants
-
-    edges = spark.createDataFrame([("A", "B"), ("B", "A")], "_id string, _parent string")
-    seeds = spark.createDataFrame([("A", "A")], "_seed string, _id string")
-    with pytest.raises(RuntimeError, match="cycle"):
-        descendants(edges, seeds, "_seed", acyclic=True, depth_limit=4)
-    walk = descendants(edges, seeds, "_seed")
-    assert _rows(walk, "_id", "depth") == [("A", 0), ("B", 1)]
+def test_tree_operators_match_brute_force(spark):
+    """Cycles of 1 to 9 members, one with a tree below it, and a deep chain."""
+    from depotlens.operators.hierarchy import cycle_members, roots, subtree_totals
+
+    for sizes in ([4], range(1, 10)):
+        parent = {f"c{n}-{i}": f"c{n}-{(i + 1) % n}" for n in sizes for i in range(n)}
+        cyclic = {node: (int(node[1]), f"{node[:3]}0") for node in parent}
+        parent |= {"x": "c4-1", "y": "x"}
+        nodes = spark.createDataFrame([*parent.items()], "_id string, _parent string")
+        assert {r["_id"]: (r["cycle_size"], r["cycle_id"]) for r in cycle_members(nodes).collect()} == cyclic
+        assert all(r["_root"] is None and r["depth"] is None for r in roots(nodes).collect())
+    parent = {f"n{i:03d}": f"n{i - 1:03d}" if i else None for i in range(150)} | {"a": "n000", "b": "a", "z": None}
+    nodes = spark.createDataFrame([(i, p, 2) for i, p in parent.items()], "_id string, _parent string, hours int")
+
+    def line(node):
+        return [node] + (line(parent[node]) if parent[node] else [])
+
+    assert {r["_id"]: (r["_root"], r["depth"]) for r in roots(nodes).collect()} == {
+        n: (line(n)[-1], len(line(n)) - 1) for n in parent}
+    below = {n: sum(n in line(m) for m in parent) for n in parent}
+    assert {r["_id"]: (r["nodes"], int(r["total"])) for r in subtree_totals(nodes, "hours").collect()} == {
+        n: (size, 2 * size) for n, size in below.items()}

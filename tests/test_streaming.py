@@ -1,5 +1,5 @@
 """Streams over small hand-built arrival files: a repeat arriving in a later
-micro-batch counts once, a late row updates its day, and a restart from the
+micro-batch counts once, a row weeks behind the others still counts, and a restart from the
 checkpoint continues without loss or double counting."""
 
 import datetime as dt
@@ -34,7 +34,9 @@ def test_stock_and_daily_totals_survive_repeats_late_rows_and_restart(spark, scr
              created_at=T(2024, 3, 1, 10)),
         dict(entry_id=3, entry_date=D(2024, 3, 1), item_code="IT-1", quantity=Dec("4"), created_at=T(2024, 3, 20))])
     third = _ledger(spark, [
-        dict(entry_id=4, entry_date=D(2024, 3, 2), item_code="IT-2", quantity=Dec("1"), created_at=T(2024, 3, 21))])
+        dict(entry_id=4, entry_date=D(2024, 3, 2), item_code="IT-2", quantity=Dec("1"), created_at=T(2024, 3, 21)),
+        dict(entry_id=5, entry_date=D(2024, 1, 2), item_code="IT-2", quantity=Dec("9"), created_at=T(2024, 1, 2, 8)),
+        dict(entry_id=1, entry_date=D(2024, 3, 1), item_code="it-1", quantity=Dec("5"), created_at=T(2024, 3, 1, 9))])
     for batch in (first, second):
         _arrive(batch, source)
     streaming.stock_position_stream(spark, source, stock_ckpt, stock_table)
@@ -44,10 +46,11 @@ def test_stock_and_daily_totals_survive_repeats_late_rows_and_restart(spark, scr
     streaming.daily_ledger_totals_stream(spark, source, daily_ckpt, daily_table)
     stock = {(r["item_code"], r["warehouse"]): (r["quantity"], r["lines"])
              for r in streaming.stock_position(spark, stock_table).collect()}
-    assert stock == {("IT-1", "W1"): (Dec("7.0000"), 3), ("IT-2", "W1"): (Dec("1.0000"), 1)}
+    assert stock == {("IT-1", "W1"): (Dec("7.0000"), 3), ("IT-2", "W1"): (Dec("10.0000"), 2)}
     daily = {r["entry_date"]: (r["rows"], r["amount"], r["late_rows"])
              for r in streaming.daily_ledger_totals(spark, daily_table).collect()}
-    assert daily == {D(2024, 3, 1): (3, Dec("3.0000"), 1), D(2024, 3, 2): (1, Dec("1.0000"), 1)}
+    assert daily == {D(2024, 3, 1): (3, Dec("3.0000"), 1), D(2024, 3, 2): (1, Dec("1.0000"), 1),
+                     D(2024, 1, 2): (1, Dec("1.0000"), 0)}
 
 
 def test_workflow_status_stream_folds_counts_across_batches(spark, scratch):
