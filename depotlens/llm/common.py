@@ -43,7 +43,7 @@ def partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def without_space(column: Column) -> Column:
+def word_count(column: Column) -> Column:
     """Number of words of a text; none for null."""
     return F.coalesce(F.regexp_count(column, F.lit(WORD)), F.lit(0)).cast("long")
 

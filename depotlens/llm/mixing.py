@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .common import read, staged, without_space
+from .common import read, staged, word_count
 
 #: Blocks in the whole mix, at most; a source is off its target by about half a block.
 BLOCKS = 2**20
@@ -73,7 +73,7 @@ def mix(documents: DataFrame, weights: Sequence[float] = WEIGHTS, most: int = 3,
     give equal mixes.  One row per source passes through the driver; the number
     of sources must allow for that.
     """
-    sized = staged(documents.select("doc_id", "source", without_space(F.col("text")).alias("size")), "sizes")
+    sized = staged(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
     buckets = min(20_000, 1 + sized.count() // 500)
     order = F.xxhash64("doc_id", F.lit(seed))
     sized = sized.withColumn("bucket", F.pmod(order, F.lit(buckets))).withColumn("turn", order)

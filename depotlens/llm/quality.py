@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from .common import read
 
-BUCKETS, DIMENSIONS, GRAMS = 2**16, 16, (2, 3, 4)
+BUCKETS, DIMENSIONS, GRAMS = 2**16, 16, (3,)
 #: Labelled texts that a model learns from, at most.
 SAMPLE = 3000
 #: Every text ends with this, so an empty one has a feature too.
