@@ -5,8 +5,8 @@ more per micro-batch).  Each stream:
 
 * drops exact repeats with ``dropDuplicates`` on the row id, however late they
   or new rows arrive.  There is no watermark, so no row is ever too late; the
-  ids seen stay in the state store, which the library's sessions keep on disk
-  (RocksDB) rather than in memory;
+  ids seen stay in the state store; for large feeds set Spark's RocksDB state
+  store, which keeps them on disk rather than in memory;
 * keeps running totals in Spark's state store, keyed by a bounded grain
   (item × warehouse, business date × company, process);
 * writes every micro-batch's updated keys through ``foreachBatch`` into a
