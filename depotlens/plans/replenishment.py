@@ -24,23 +24,32 @@ from .inventory import stock_snapshot_by_region
 DEFAULT_AS_OF = dt.date(2024, 11, 15)
 
 
+def _months(column: str, anchor: dt.date, first: int, last: int, bound=F.lit) -> F.Column:
+    """Whether a date lies in the given months from ``anchor``'s; plain bounds, so that file scans can skip the rest."""
+    start, end = (common.add_months(anchor.replace(day=1), n) for n in (first, last + 1))
+    return (F.col(column) >= bound(start)) & (F.col(column) < bound(end))
+
+
+def _midnight(day: dt.date) -> F.Column:
+    return moment(dt.datetime.combine(day, dt.time()))
+
+
 def monthly_actuals(delivery_notes: DataFrame, anchor: dt.date, first: int, last: int) -> DataFrame:
     """Delivered units per item and month offset (from ``anchor``'s month) in [first, last]."""
     m = F.lit(anchor.replace(day=1)).cast("date")
-    lines = common.notes(delivery_notes).select(
+    lines = common.notes(delivery_notes.where(_months("dispatched_at", anchor, first, last, _midnight))).select(
         "item_code", month_offset(F.col("dispatched_at"), m).alias("offset"), "delivered")
-    return (lines.where(F.col("offset").between(first, last))
-            .groupBy("item_code", "offset").agg(F.sum("delivered").alias("actual")))
+    return (lines.groupBy("item_code", "offset").agg(F.sum("delivered").alias("actual")))
 
 
 def monthly_forecasts(demand_forecasts: DataFrame, anchor: dt.date, first: int, last: int) -> DataFrame:
     """Forecast units per item and month offset, summed over regions (null as 0)."""
     m = F.lit(anchor.replace(day=1)).cast("date")
-    rows = distinct_rows(demand_forecasts.select("item_code", "month", "region", "quantity"), "demand_forecasts")
+    rows = demand_forecasts.where(_months("month", anchor, first, last))
+    rows = distinct_rows(rows.select("item_code", "month", "region", "quantity"), "demand_forecasts")
     rows = rows.select(code("item_code").alias("item_code"), month_offset(F.col("month"), m).alias("offset"),
                        F.coalesce("quantity", F.lit(0)).alias("quantity"))
-    return (rows.where(F.col("offset").between(first, last))
-            .groupBy("item_code", "offset").agg(F.sum("quantity").alias("forecast")))
+    return (rows.groupBy("item_code", "offset").agg(F.sum("quantity").alias("forecast")))
 
 
 # ---------------------------------------------------------------------------
@@ -274,10 +283,10 @@ def forward_plan(demand_forecasts: DataFrame, as_of: dt.date, months: int = 6,
     """Planned units for M..M+months-1 per item: total and per listed region,
     one column per month (fc_m0, fc_mb_m0, ...), from one aggregation."""
     m = F.lit(as_of.replace(day=1)).cast("date")
-    rows = distinct_rows(demand_forecasts.select("item_code", "month", "region", "quantity"), "demand_forecasts")
+    rows = demand_forecasts.where(_months("month", as_of, 0, months - 1))
+    rows = distinct_rows(rows.select("item_code", "month", "region", "quantity"), "demand_forecasts")
     rows = rows.select(code("item_code").alias("item_code"), month_offset(F.col("month"), m).alias("offset"),
                        code("region").alias("region"), F.coalesce("quantity", F.lit(0)).alias("q"))
-    rows = rows.where(F.col("offset").between(0, months - 1))
     off, q = F.col("offset"), F.col("q")
     cols = [sum_if(off == k, q, "decimal(38,4)").alias(f"fc_m{k}") for k in range(months)]
     for region in regions:
@@ -312,7 +321,8 @@ def stock_replenishment(item_master: DataFrame, demand_forecasts: DataFrame, del
     Position follows the replenishment convention: on hand is main stock of
     the three regions; the total adds e-commerce, rework and purchases on the
     road.  Every input is reduced to one row per item before the joins, so the
-    sheet is a chain of item-keyed lookups.  When a ``cost_history`` or
+    sheet is a chain of item-keyed lookups.  Discontinued items without any
+    stock are left out.  When a ``cost_history`` or
     ``service_levels`` history is given, the cost and the safety factor in
     force on the run date replace the item master's values.
     """
@@ -369,6 +379,7 @@ def stock_replenishment(item_master: DataFrame, demand_forecasts: DataFrame, del
         (d * F.col("lead_days")).alias("sum_min"), (2 * d * F.col("lead_days")).alias("sum_max"),
         (F.col("on_hand_units") + round_whole(F.coalesce("ecom", zero)) + round_whole(F.coalesce("rework", zero))
          + F.col("on_road")).alias("total"))
+    sheet = sheet.where((F.col("total") != 0) | ~F.coalesce("discontinued", F.lit(False)))
     sheet = sheet.withColumn("rop", F.col("sum_min") + F.col("safety"))
     ratio = F.try_divide(F.col("total") - F.col("rop"), d)
     days = F.when(d == 0, zero).otherwise(round_whole(ratio))

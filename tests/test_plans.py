@@ -31,3 +31,11 @@ def test_report_plan_is_distributed(spark, data_root, name):
         assert marker not in plan, f"{name} plans a {meaning}"
     single = [line for line in plan.splitlines() if "SinglePartition" in line]
     assert not single, f"{name} moves all rows into one partition: {single[:2]}"
+
+
+@pytest.mark.parametrize("name", ["monthly_demand_pivot", "demand_history_error", "reorder_levels",
+                                  "demand_trend_flags"])
+def test_monthly_demand_reads_only_its_months(spark, data_root, name):
+    plan = physical_plan(REPORTS[name](spark, f"{data_root}/sf0.001"))
+    scans = [line for line in plan.splitlines() if "PushedFilters" in line and "dispatched_at" in line]
+    assert scans and all("GreaterThanOrEqual(dispatched_at" in s and "LessThan(dispatched_at" in s for s in scans)
