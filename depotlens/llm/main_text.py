@@ -42,27 +42,49 @@ BLOCKS = {"address", "article", "aside", "blockquote", "body", "caption", "cente
           "dt", "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr",
           "html", "li", "main", "menu", "nav", "ol", "p", "pre", "section", "summary", "table", "tbody", "tfoot", "thead",
           "tr", "ul"}
-#: Elements without an end tag, or whose end tag is often left out.
-OPEN_ENDED = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr", "p", "li",
-              "dt", "dd", "tr", "td", "th", "option", "thead", "tbody", "tfoot", "html", "body", "head"}
-
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?][^>]*>""", re.S)
-_MARKS = re.compile(r"""(?<![\w-])(class|id|role|hidden|aria-hidden)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
+#: Elements that have no content and no end tag.
+VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
+_CELLS, _NOT_IN_LIST = {"td", "th"}, BLOCKS - {"address", "div", "p"} | {"td", "th"}
+_ROWS = _CELLS | {"tr", "caption", "colgroup"}
+_ROW_GROUPS = _ROWS | {"thead", "tbody", "tfoot"}
+#: What a new element ends, as end tags may be left out, and the elements that it doesn't reach out of.
+ENDS = ({"li": ({"li"}, _NOT_IN_LIST)} | dict.fromkeys(("dt", "dd"), ({"dt", "dd"}, _NOT_IN_LIST))
+        | dict.fromkeys(("td", "th"), (_CELLS, {"table"})) | {"tr": (_ROWS, {"table"})}
+        | dict.fromkeys(("thead", "tbody", "tfoot"), (_ROW_GROUPS, {"table"})) | {"option": ({"option"}, BLOCKS)})
+#: Each new block ends a paragraph, so only inline elements can stand open in one.
+_PARAGRAPH = ({"p"}, BLOCKS | {"td", "th", "button"})
+
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:"[^"]*"|'[^']*'|[^\s>"'][^\s>]*+)?)*+)>|<[!?][^>]*>""", re.S)
+_ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 
 
 def _declared_frame(name: str, attributes: str, in_article: bool) -> bool:
     if name in FRAMES or name == "header" and not in_article:
         return True
-    if name in ("html", "body", "article", "main") or not attributes:
+    if name in ("article", "main") or not attributes:
         return False
-    for key, *values in _MARKS.findall(attributes):
+    for key, *values in _ATTRIBUTE.findall(attributes):
         key, value = key.lower(), "".join(values).lower()
-        if (key == "hidden" or key == "aria-hidden" and value == "true" or key == "role" and value in ROLES
+        # what is hidden until found is text that a reader can open
+        if (key == "hidden" and value != "until-found" or key == "aria-hidden" and value == "true"
+                or key == "role" and value in ROLES
                 or key in ("class", "id") and not WORDS.isdisjoint(re.split(r"[^a-z]+", value))):
             return True
     return False
 
 
+def _first_ended(stack: list[tuple[str, int]], name: str) -> int:
+    """Place of the outermost open element that a new ``name`` ends, or the stack's length."""
+    first = len(stack)
+    for ended, limits in (ENDS.get(name, _PARAGRAPH), _PARAGRAPH) if name in ENDS or name in BLOCKS else ():
+        for i in range(first - 1, -1, -1):
+            if stack[i][0] in ended:
+                first = i
+            elif stack[i][0] in limits:
+                break
+    return first
+
+
 def text_lines(page: str | None) -> list[tuple[str, int]]:
     """The text of each block of a page, and whether it belongs to the article, its frame or neither."""
     page = page or ""
@@ -77,6 +99,14 @@ def text_lines(page: str | None) -> list[tuple[str, int]]:
             lines.append((text, region))
         parts.clear()
 
+    def close_from(first: int) -> None:
+        nonlocal region
+        if first < len(stack):
+            if stack[first][1] != region:
+                close_block()
+            region = stack[first][1]
+            del stack[first:]
+
     while found := _TAG.search(page, at):
         parts.append(page[at:found.start()])
         at = found.end()
@@ -88,17 +118,15 @@ def text_lines(page: str | None) -> list[tuple[str, int]]:
         elif name in ("br", "td", "th"):
             parts.append(" ")
         if end:
-            opened = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
-            if opened is not None:
-                if stack[opened][1] != region:
-                    close_block()
-                region = stack[opened][1]
-                del stack[opened:]
+            close_from(next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), len(stack)))
         elif name in RAW:
+            if name == "svg" and found[3].endswith("/"):
+                continue
             close = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
             at = close.end() if close else len(page)
-        elif name not in OPEN_ENDED or _declared_frame(name, found[3], region == ARTICLE):
-            if found[3].endswith("/") and name not in BLOCKS:
+        elif name not in ("html", "head", "body"):
+            close_from(_first_ended(stack, name))
+            if name in VOID or found[3].endswith("/") and name not in BLOCKS:
                 continue
             inside = region
             if region != FRAME and _declared_frame(name, found[3], region == ARTICLE):
