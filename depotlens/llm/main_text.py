@@ -1,8 +1,8 @@
 """Main text of web pages, by differencing pages with close addresses.
 
 Pages of one host share their frame: menus, notices, footers.  Pages are put in
-order of host and URL path, and each is paired with the neighbour whose path
-has more in common with its own.  The longest common subsequence of the text
+order of host and URL path, copies counting once, and each is paired with the
+neighbour whose path has more in common with its own.  The longest common subsequence of the text
 lines outside the two articles is what the pair shares, and is deleted.  What
 markup declares as something else than the article goes too; lines inside an
 ``article`` or ``main`` element stay, shared or not.
@@ -173,60 +173,81 @@ def _address(url: str | None) -> tuple[str, str]:
         return "", url or ""
 
 
-def _outside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Host, path and hashed lines outside the article of each page."""
+def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pages without their declared frames.
+
+    ``content`` is equal for pages of one host with equal lines.  ``lines`` has
+    a hash for each line outside the article, and null for the others.
+    """
     for batch in batches:
-        hosts, paths = zip(*map(_address, batch.column("url").to_pylist())) if batch.num_rows else ((), ())
-        lines = [[xxhash.xxh3_64_intdigest(text) - 2**63 for text, region in text_lines(page.as_py()) if region != ARTICLE]
-                 for page in batch.column("html")]
-        yield pa.RecordBatch.from_arrays([batch.column("page_id"), pa.array(hosts, pa.string()), pa.array(paths, pa.string()),
-                                          pa.array(lines, pa.list_(pa.int64()))], ["page_id", "host", "path", "lines"])
+        rows = []
+        for url, page in zip(batch.column("url").to_pylist(), batch.column("html")):
+            host, path = _address(url)
+            kept = [(text, region) for text, region in text_lines(page.as_py()) if region != FRAME]
+            text = "\n".join(text for text, _ in kept)
+            regions = bytes(region for _, region in kept)
+            content = xxhash.xxh3_128_digest(b"\0".join([host.encode("utf-8", "replace"), regions, text.encode()]))
+            rows.append((content, host, path, text, [xxhash.xxh3_64_intdigest(text) - 2**63 if region == OTHER else None
+                                                     for text, region in kept]))
+        content, host, path, text, lines = [*zip(*rows)] or [[]] * 5
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("page_id"), batch.column("url"), pa.array(content, pa.binary()), pa.array(host, pa.string()),
+             pa.array(path, pa.string()), pa.array(text, pa.string()), pa.array(lines, pa.list_(pa.int64()))],
+            ["page_id", "url", "content", "host", "path", "text", "lines"])
+
+
+_PARSED = "page_id long, url string, content binary, host string, path string, text string, lines array<long>"
 
 
 def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each two neighbours of one host: what either shares with the other, and how much of their paths agrees."""
-    rows: list[tuple[int, int, list[int]]] = []
+    rows: list[tuple[bytes, int, list[int]]] = []
     for group in sorted_groups(batches, "pair"):
         if group.num_rows == 2:
             a, b = group.to_pylist()
-            if a["host"] == b["host"] and a["host"]:
+            if a["host"] == b["host"]:
                 close = len(os.path.commonprefix([a["path"], b["path"]]))
-                rows += [(page["page_id"], close, shared) for page, shared in zip((a, b), common_lines(a["lines"], b["lines"]))]
+                places = [[i for i, line in enumerate(page["lines"]) if line is not None] for page in (a, b)]
+                shared = common_lines(*[[page["lines"][i] for i in own] for page, own in zip((a, b), places)])
+                rows += [(page["content"], close, [own[i] for i in found])
+                         for page, own, found in zip((a, b), places, shared)]
     columns = [*zip(*rows)] or [[]] * 3
-    yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()),
-                                      pa.array(columns[2], pa.list_(pa.int32()))], ["page_id", "close", "shared"])
+    yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.binary()), pa.array(columns[1], pa.int64()),
+                                      pa.array(columns[2], pa.list_(pa.int32()))], ["content", "close", "shared"])
+
 
+def shared_lines(parsed: DataFrame) -> DataFrame:
+    """``content`` and the numbers of the lines outside the article that the nearest other content has too.
 
-def shared_lines(pages: DataFrame) -> DataFrame:
-    """``page_id`` and the positions of the lines outside the article that the nearest page has too."""
-    spark = pages.sparkSession
-    outside = pages.mapInArrow(_outside, "page_id long, host string, path string, lines array<long>")
-    ordered = staged(outside.repartitionByRange(partitions(spark), "host", "path", "page_id")
-                     .sortWithinPartitions("host", "path", "page_id")
+    Copies of a page share all lines, which says nothing about its frame, so
+    each content of a host is compared once, whatever its number of pages.
+    """
+    spark = parsed.sparkSession
+    outside = (parsed.where("host <> ''").where(F.exists("lines", lambda line: line.isNotNull())).groupBy("content")
+               .agg(F.min(F.struct("host", "path", "lines")).alias("first")).select("content", "first.*"))
+    ordered = staged(outside.repartitionByRange(partitions(spark), "host", "path", "content")
+                     .sortWithinPartitions("host", "path", "content")
                      .withColumn("place", F.monotonically_increasing_id()), "ordered")
     part = F.shiftright("place", 33)
     counts = {r.part: r.n for r in ordered.groupBy(part.alias("part")).agg(F.count("*").alias("n")).collect()}
     firsts = np.cumsum([0, *(counts.get(p, 0) for p in range(max(counts, default=-1) + 1))]).tolist()
     # places count from 0 in each part; one number per part makes them count through
     rank = F.element_at(F.lit(firsts[:-1] or [0]), part.cast("int") + 1) + F.col("place") % 2**33
-    pairs = (ordered.select("page_id", "host", "path", "lines", rank.alias("rank"))
+    pairs = (ordered.select("content", "host", "path", "lines", rank.alias("rank"))
              .withColumn("pair", F.explode(F.array("rank", F.col("rank") + 1)))
              .repartition(partitions(spark), "pair").sortWithinPartitions("pair", "rank"))
-    return (pairs.mapInArrow(_differences, "page_id long, close long, shared array<int>").groupBy("page_id")
-            .agg(F.max(F.struct("close", "shared")).alias("nearest")).select("page_id", "nearest.shared")
+    return (pairs.mapInArrow(_differences, "content binary, close long, shared array<int>").groupBy("content")
+            .agg(F.max(F.struct("close", "shared")).alias("nearest")).select("content", "nearest.shared")
             .where(F.size("shared") > 0))
 
 
 def _main_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = []
-        for page, shared in zip(batch.column("html"), batch.column("shared").to_pylist()):
-            shared, outside, kept = set(shared or ()), 0, []
-            for text, region in text_lines(page.as_py()):
-                if region == ARTICLE or region == OTHER and outside not in shared:
-                    kept.append(text)
-                outside += region != ARTICLE
-            texts.append("\n".join(kept))
+        texts = batch.column("text").to_pylist()
+        for i, shared in enumerate(batch.column("shared").to_pylist()):
+            if shared:
+                gone = set(shared)
+                texts[i] = "\n".join(line for n, line in enumerate(texts[i].split("\n")) if n not in gone)
         yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()),
                                           pa.array([len(t) for t in texts], pa.int64())], ["page_id", "url", "text", "n_chars"])
 
@@ -237,13 +258,14 @@ def main_texts(pages: DataFrame) -> DataFrame:
     ``pages`` needs ``page_id``, ``url`` and ``html``.  Character references are
     decoded and white space in a block becomes one space.  Returns ``page_id``,
     ``url``, ``text`` and ``n_chars``.  Null or empty html has an empty text; a
-    page without a host is not compared with others, nor is the only one of its
-    host.  Rows that repeat a page_id give a result row each.
+    page without a host is not compared with others, nor is one whose host has
+    only copies of it.  Rows that repeat a page_id give a result row each.
     """
-    pages = pages.select("page_id", "url", "html")
+    parsed = pages.select("page_id", "url", "html").mapInArrow(_parsed, _PARSED)
     # only shared lines outside articles and declared frames matter, so this table is small where markup is good
-    return pages.join(staged(shared_lines(pages), "shared"), "page_id", "left").mapInArrow(
-        _main_text, "page_id long, url string, text string, n_chars long")
+    shared = staged(shared_lines(parsed), "shared")
+    return parsed.select("page_id", "url", "text", "content").join(shared, "content", "left").select(
+        "page_id", "url", "text", "shared").mapInArrow(_main_text, "page_id long, url string, text string, n_chars long")
 
 
 def run_main_texts(spark: SparkSession, folder: str) -> DataFrame:
