@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotlens.llm.common import read, staged
+from depotlens.llm.common import WORD, read, staged, with_row_keys
 from depotlens.llm.mixing import mixed_documents
 from depotlens.llm.near_duplicates import near_duplicates
 from depotlens.llm.packing import pack_documents
@@ -31,8 +31,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates, and one of repeated rows."""
-    gone = near_duplicates(docs).where("NOT kept").select("doc_id")
-    return docs.join(staged(gone, "near-duplicates"), "doc_id", "left_anti").select(docs.columns)
+    rows = with_row_keys(docs)
+    text = F.col("document.text")
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), text.alias("text"))).select(
+        F.col("doc_id").alias("row"), F.when(F.col("n_shingles") > 0, F.col("component_id")).alias("component"))
+    # texts without words are in no group; of these, only rows with an equal id and text are repeats
+    ids = rows.select("row", F.col("document.doc_id").alias("id"), F.when(~text.rlike(WORD), text).alias("blank"))
+    wordless = F.col("component").isNull()
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")).alias("first")
+    kept = groups.join(ids, "row").groupBy("component", F.when(wordless, F.col("id")).alias("own"), "blank").agg(first)
+    return rows.join(staged(kept.select("first.row"), "near-duplicates"), "row", "left_semi").select("document.*")
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -38,6 +38,11 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_keys(documents: DataFrame) -> DataFrame:
+    """Each row as ``document``, with a unique ``row`` number that stays the same in later reads."""
+    return staged(documents.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "rows")
+
+
 def partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

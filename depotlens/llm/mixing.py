@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .common import read, staged, word_count
+from .common import read, staged, with_row_keys, word_count
 
 #: Blocks in the whole mix, at most; a source is off its target by about half a block.
 BLOCKS = 2**20
@@ -73,10 +73,18 @@ def mix(documents: DataFrame, weights: Sequence[float] = WEIGHTS, most: int = 3,
     give equal mixes.  One row per source passes through the driver; the number
     of sources must allow for that.
     """
-    sized = staged(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
+    rows = documents.select("doc_id", "text", "source", F.lit(0).cast("long").alias("row"))
+    return _mixed_rows(rows, weights, most, shards, seed).drop("row")
+
+
+def _mixed_rows(documents: DataFrame, weights: Sequence[float] = WEIGHTS, most: int = 3, shards: int = 8,
+                seed: int = 17) -> DataFrame:
+    """As :func:`mix`, with the column ``row`` of ``documents`` besides."""
+    # documents without an id are put in order by their texts
+    turn = F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text")), F.lit(seed)).alias("turn")
+    sized = staged(documents.select("row", "doc_id", "source", word_count(F.col("text")).alias("size"), turn), "sizes")
     buckets = min(20_000, 1 + sized.count() // 500)
-    order = F.xxhash64("doc_id", F.lit(seed))
-    sized = sized.withColumn("bucket", F.pmod(order, F.lit(buckets))).withColumn("turn", order)
+    sized = sized.withColumn("bucket", F.pmod("turn", F.lit(buckets)))
     parts = staged(sized.groupBy("source", "bucket").agg(F.sum("size").alias("words")), "parts")
     sources = parts.groupBy("source").agg(F.sum("words").alias("words")).collect()
 
@@ -94,7 +102,7 @@ def mix(documents: DataFrame, weights: Sequence[float] = WEIGHTS, most: int = 3,
     before = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = parts.select("source", "bucket", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("offset"))
     offsets = staged(offsets.join(plan, offsets.source.eqNullSafe(plan.source)).drop(plan.source), "offsets")
-    within = Window.partitionBy("source", "bucket").orderBy("turn", "doc_id", "size").rowsBetween(
+    within = Window.partitionBy("source", "bucket").orderBy("turn", "doc_id", "size", "row").rowsBetween(
         Window.unboundedPreceding, -1)
     placed = sized.withColumn("start", F.coalesce(F.sum("size").over(within), F.lit(0)))
     placed = placed.join(offsets, placed.source.eqNullSafe(offsets.source) & (placed.bucket == offsets.bucket)).drop(
@@ -107,7 +115,7 @@ def mix(documents: DataFrame, weights: Sequence[float] = WEIGHTS, most: int = 3,
 
     copies = F.filter(F.transform(F.sequence(F.lit(0), F.lit(most - 1)), use), lambda c: c["words"] > 0)
     return placed.withColumn("copies", copies).select(
-        "doc_id", "size", "source", "source_size", "target",
+        "row", "doc_id", "size", "source", "source_size", "target",
         F.aggregate("copies", F.lit(0).cast("long"), lambda total, c: total + c["words"]).alias("taken"), "copies")
 
 
@@ -115,15 +123,16 @@ def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     """The documents as :func:`mix` takes them, one row per use, with all their columns.
 
     A source's last document may be cut after the words that are still wanted.
-    Rows that repeat a doc_id must be removed before.
+    Rows that repeat a doc_id, or have none, count as documents of their own.
     """
-    uses = mix(documents, **options).select("doc_id", "size", F.explode("copies").alias("use"))
-    words = F.regexp_extract_all(documents.text, F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
-    wanted = uses.use["words"]
-    text = F.when(wanted < uses["size"], F.array_join(F.slice(words, F.lit(1), wanted.cast("int")), "")).otherwise(
-        documents.text)
-    return documents.join(uses, documents.doc_id == uses.doc_id).select(
-        *[text.alias(c) if c == "text" else documents[c] for c in documents.columns])
+    rows = with_row_keys(documents)
+    uses = _mixed_rows(rows.select("row", "document.doc_id", "document.text", "document.source"), **options).select(
+        "row", "size", F.explode("copies").alias("use"))
+    whole, wanted = F.col("document.text"), F.col("use.words")
+    words = F.regexp_extract_all(whole, F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
+    text = F.when(wanted < F.col("size"), F.array_join(F.slice(words, F.lit(1), wanted.cast("int")), "")).otherwise(whole)
+    return rows.join(uses, "row").select(
+        *[(text if c == "text" else F.col("document").getField(c)).alias(c) for c in documents.columns])
 
 
 def run_source_mix(spark: SparkSession, folder: str) -> DataFrame:
