@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Callable, Iterator
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -99,6 +101,31 @@ def load_encoder(path: str):
     return tiktoken.Encoding("documents", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
+class TextEncoder:
+    """Ids of texts as ``tokenizers`` gives them by default.
+
+    Texts that hold an added token, such as the end-of-text mark, go to
+    ``tokenizers`` itself, which alone knows how each of these is matched.
+    """
+
+    def __init__(self, path: str):
+        self.path, self.plain = path, load_encoder(path).encode_ordinary
+        with open(path, encoding="utf-8") as file:
+            added = [re.escape(t["content"]) for t in json.load(file)["added_tokens"]]
+        self.added = re.compile("|".join(added) or r"(?!)")
+
+    @cached_property
+    def _tokenizer(self):
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_file(self.path)
+
+    def __call__(self, text: str) -> list[int]:
+        if self.added.search(text):
+            return self._tokenizer.encode(text, add_special_tokens=False).ids
+        return self.plain(text)
+
+
 #: Texts where a space stands beside other white space, or at the end; or with the mark used to split.
 _UNEVEN = r"[\s\x0b\x{85}\pZ] | [\s\x0b\x{85}\pZ]| \z|\x00"
 
@@ -115,15 +142,16 @@ def _encode_words(encode: Callable[[str], list[int]], words: pa.Array) -> tuple[
     return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
 
 
-def encode_texts(encode: Callable[[str], list[int]], texts: pa.Array) -> Iterator[bytes]:
+def encode_texts(encoder: TextEncoder, texts: pa.Array) -> Iterator[bytes]:
     """The ids of each text, as little-endian 32-bit numbers.
 
     No token reaches from a word into the white space after it.  So where all
     spaces stand alone, texts are split before them, and each distinct part of
-    the batch is encoded once.
+    the batch is encoded once.  Texts with an added token are encoded whole.
     """
-    texts = pc.fill_null(texts, "")
-    even = pc.invert(pc.match_substring_regex(texts, _UNEVEN))
+    encode, texts = encoder.plain, pc.fill_null(texts, "")
+    added = pa.array([bool(encoder.added.search(text)) for text in texts.to_pylist()], pa.bool_())
+    even = pc.invert(pc.or_(added, pc.match_substring_regex(texts, _UNEVEN)))
     parts = pc.split_pattern(pc.replace_substring(texts.filter(even), " ", "\0 "), "\0")
     words = parts.flatten().dictionary_encode()
     several = pc.match_substring_regex(words.dictionary, _INNER_SPACE)
@@ -144,7 +172,7 @@ def encode_texts(encode: Callable[[str], list[int]], texts: pa.Array) -> Iterato
     k = 0
     for text, split in zip(texts, even.to_pylist()):
         if not split:
-            yield array("I", encode(text.as_py())).tobytes()
+            yield array("I", encoder(text.as_py())).tobytes()
             continue
         own = codes[ends[k]:ends[k + 1]]
         k += 1
@@ -155,10 +183,10 @@ def encode_texts(encode: Callable[[str], list[int]], texts: pa.Array) -> Iterato
 
 def _pieces(tokenizer: str, capacity: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_encoder(tokenizer).encode_ordinary
+        encoder = TextEncoder(tokenizer)
         for batch in batches:
             rows: list[tuple[int, int, int, int, int]] = []
-            for doc, data in zip(batch.column("doc_id").to_pylist(), encode_texts(encode, batch.column("text"))):
+            for doc, data in zip(batch.column("doc_id").to_pylist(), encode_texts(encoder, batch.column("text"))):
                 data += END_OF_TEXT.to_bytes(4, "little")
                 start, piece, n = 0, 0, len(data) // 4
                 end = n % capacity or capacity

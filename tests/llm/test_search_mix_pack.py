@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from depotlens.llm.mixing import apportion, capped_targets, mix, mixed_documents
-from depotlens.llm.packing import best_fit_decreasing, encode_texts, load_encoder, pack_documents
+from depotlens.llm.packing import TextEncoder, best_fit_decreasing, encode_texts, pack_documents
 from depotlens.llm.top_k import fixed_point, top_k
 from depotlens.llm.vectors import usable
 
@@ -92,23 +92,22 @@ def test_best_fit_takes_the_tightest_sequence():
 
 
 #: Made up to hold every kind of white space beside and inside words.
-TEXTS = ["plain words, twice plain words", "", None, " a", "a ", "a  b\n\n \n x", "tab\tand\nline ends\n", "<|endoftext|> it's",
+TEXTS = ["plain words, twice plain words", "", None, " a", "a ", "a  b\n\n \n x", "tab\tand\nline ends\n", "<|endoftext|> it's", "one <|endoftext|>two",
          "x\0 y", "a b c", "ein Übermaß é", "\n", "12 345 6!!! ???"]
 
 
 def test_ids_are_those_of_the_tokenizer():
     tokenizer = Tokenizer.from_file(VOCABULARY)
-    tokenizer.encode_special_tokens = True
     expected = [np.array(tokenizer.encode(t or "", add_special_tokens=False).ids, "<u4").tobytes() for t in TEXTS]
-    encode = load_encoder(VOCABULARY).encode_ordinary
-    assert list(encode_texts(encode, pa.array(TEXTS, pa.string()))) == expected
-    assert list(encode_texts(encode, pa.array([], pa.string()))) == []
+    encoder = TextEncoder(VOCABULARY)
+    assert list(encode_texts(encoder, pa.array(TEXTS, pa.string()))) == expected
+    assert list(encode_texts(encoder, pa.array([], pa.string()))) == []
 
 
 def test_packed_pieces_restore_the_documents(spark):
     texts = TEXTS + ["many words " * n for n in (10, 40, 200)]
     table = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").selectExpr("*", "1 AS part")
-    encode = load_encoder(VOCABULARY).encode_ordinary
+    encode = TextEncoder(VOCABULARY)
     pieces = pack_documents(table, VOCABULARY, 64).collect()
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for p in pieces:
