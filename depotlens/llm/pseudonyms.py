@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from .common import read
 
 ROUNDS = 8
-#: Dates are permuted within the 270 * 270 days from this one (to 2099-08-04).
-FIRST_DAY, DAY_HALF = "1900-01-01", 270
+#: Dates are permuted within the 17 * 4297 days from this one, which end with 2099-12-31.
+FIRST_DAY, SPANS, SPAN_DAYS = "1900-01-01", 17, 4297
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 _HEX = r"(?=[0-9a-fA-F]*[0-9])(?=[0-9a-fA-F]*[a-fA-F])[0-9a-fA-F]{16,}+"
@@ -27,7 +27,7 @@ EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 PATTERNS = {
     "access_key": rf"(?:AKIA[0-9A-Z]{{16}}|{_HEX})(?![A-Za-z0-9])",
     "ipv4": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\w|\.\d)",
-    "date": r"(?:19|20)\d\d-[01]\d-[0-3]\d(?![\w-])|[0-3]\d(?<mark>[/.])[01]\d\k<mark>(?:19|20)\d\d(?![\w/])",
+    "date": r"(?:19|20)\d\d-[01]\d-[0-3]\d(?:(?=[Tt]\d\d)|(?![\w-]))|[0-3]\d(?<mark>[/.])[01]\d\k<mark>(?:19|20)\d\d(?![\w/])",
     "identity": r"\d{3}-\d{2}-\d{4}(?![\w-])",
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])",
     "long_phone": r"\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\w)",
@@ -118,11 +118,11 @@ def _date(value: Column, key: str) -> Column:
     iso, mark, first = F.substring(value, 5, 1) == "-", F.substring(value, 3, 1), F.lit(FIRST_DAY).cast("date")
 
     def new(number: Column) -> Column:
-        pair = _permuted(F.floor(number / DAY_HALF), number % DAY_HALF, F.lit(DAY_HALF), F.lit(DAY_HALF), key)
-        day = _let(pair, lambda own: F.date_add(first, (own["a"] * DAY_HALF + own["b"]).cast("int")))
+        pair = _permuted(F.floor(number / SPAN_DAYS), number % SPAN_DAYS, F.lit(SPANS), F.lit(SPAN_DAYS), key)
+        day = _let(pair, lambda own: F.date_add(first, (own["a"] * SPAN_DAYS + own["b"]).cast("int")))
         text = F.when(iso, F.date_format(day, "yyyy-MM-dd")).otherwise(
             F.replace(F.date_format(day, "dd/MM/yyyy"), F.lit("/"), mark))
-        return F.when(number.between(0, DAY_HALF**2 - 1), text).otherwise(value)
+        return F.when(number.isNotNull(), text).otherwise(value)
 
     day = F.when(iso, F.try_to_date(value, "yyyy-MM-dd")).otherwise(
         F.try_to_date(F.replace(value, F.lit("."), F.lit("/")), "dd/MM/yyyy"))
