@@ -131,32 +131,26 @@ def leaves(nodes: DataFrame, id_col: str = "task_id", parent_col: str = "parent_
 def cycle_members(nodes: DataFrame) -> DataFrame:
     """Nodes that are their own ancestor, with ``cycle_size`` and ``cycle_id``.
 
-    With one parent per node, repeatedly removing the nodes that are nobody's
-    parent peels every tree away, including trees hanging below a cycle, and
-    leaves exactly the cycles (each cycle node is the parent of the next).
-    Pointer doubling along parent links then finds each cycle's smallest
-    member in log2(cycle length) steps.
+    Each round doubles the distance that every node looks up.  Nodes whose
+    chain has ended by then drop out.  Once the distance is at least the
+    number of nodes left, all of those look at a node on a cycle, and every
+    node of a cycle is looked at: these are the members.  Another doubling
+    among them finds each cycle's smallest member.  Both take about the
+    logarithm of the longest chain in rounds.
     """
-    rest = nodes.select("_id", "_parent").checkpoint()
-    n = rest.count()
-    while n > 0:
-        parents = rest.where(F.col("_parent").isNotNull()).select(F.col("_parent").alias("_id")).distinct()
-        kept = rest.join(parents, "_id", "left_semi").checkpoint()
-        n_kept = kept.count()
-        rest = kept
-        if n_kept == n:
-            break
-        n = n_kept
-    state = rest.select("_id", F.col("_parent").alias("_jump"), F.col("_id").alias("_min"))
-    span = 1  # members that the minimum covers
-    state = state.checkpoint()
+    def hop(state: DataFrame, *keep: F.Column) -> DataFrame:
+        above = state.select(*[F.col(c).alias(f"_h{c}") for c in state.columns])
+        return state.join(above, F.col("_up") == F.col("_h_id")).select("_id", F.col("_h_up").alias("_up"), *keep).checkpoint()
+
+    state = nodes.where(F.col("_parent").isNotNull()).select("_id", F.col("_parent").alias("_up")).checkpoint()
+    span = 1
+    while (n := state.count()) > span:
+        state, span = hop(state), 2 * span
+    members = state.select(F.col("_up").alias("_id")).distinct()
+    state = nodes.join(members, "_id", "left_semi").select(
+        "_id", F.col("_parent").alias("_up"), F.col("_id").alias("_min")).checkpoint()
+    n, span = state.count(), 1  # members that the minimum covers
     while span < n:
-        hop = state.select(F.col("_id").alias("_h_id"), F.col("_jump").alias("_h_jump"),
-                           F.col("_min").alias("_h_min"))
-        state = (state.join(hop, state["_jump"] == hop["_h_id"])
-                 .select("_id", F.col("_h_jump").alias("_jump"),
-                         F.least("_min", "_h_min").alias("_min"))).checkpoint()
-        span *= 2
+        state, span = hop(state, F.least("_min", "_h_min").alias("_min")), 2 * span
     sizes = state.groupBy("_min").agg(F.count(F.lit(1)).cast("int").alias("cycle_size"))
     return state.join(sizes, "_min").select("_id", "cycle_size", F.col("_min").alias("cycle_id"))
-

@@ -7,7 +7,7 @@ broadcast) and adaptive execution splits skewed key partitions.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,20 +47,29 @@ def as_of_join(facts: DataFrame, versions: DataFrame, fact_keys: Sequence[str],
     return joined.drop(*[iv[v] for v in version_keys if v not in fact_keys]).drop("_valid_to")
 
 
-def band_join(left: DataFrame, bands: DataFrame, value: Column, low: str, high: str,
-              keys: Sequence[tuple[str, str]] = (), how: str = "inner", extra: Column | None = None) -> DataFrame:
-    """Rows whose ``value`` lies in the inclusive band [low, high] of ``bands``.
+def with_rule_lists(left: DataFrame, rules: DataFrame, keys: Sequence[tuple[str, str]], order: Sequence[str],
+                    name: str) -> DataFrame:
+    """Attach to each row the list ``name`` of all rules with its keys, highest ``order`` first.
 
-    With equi-keys the band test (and any ``extra`` condition) is a residual
-    of a hash or sort-merge join; without them Spark uses a nested-loop join
-    against the band table, which should be applied to a dimension rather
-    than to a fact.
+    ``keys`` pairs columns of ``left`` with columns of ``rules``.  The lists
+    are built from the rule table, one per key, so they are as long as one
+    key's rules; a row then finds its rule in its own list (see
+    :func:`first_in_band`), and nothing is shuffled or ranked per row of
+    ``left``.  A row without rules gets null.
     """
-    cond = [left[lk] == bands[rk] for lk, rk in keys]
-    cond += [bands[low] <= value, value <= bands[high]]
-    if extra is not None:
-        cond.append(extra)
-    return left.join(bands, cond, how)
+    rule_keys = [r for _, r in keys]
+    rule = F.struct(*order, *[c for c in rules.columns if c not in (*order, *rule_keys)])
+    lists = rules.groupBy(*[F.col(r).alias(f"_k_{r}") for r in rule_keys]).agg(
+        F.sort_array(F.collect_list(rule), asc=False).alias(name))
+    cond = [left[k] == lists[f"_k_{r}"] for k, r in keys]
+    return left.join(lists, cond, "left").drop(*[f"_k_{r}" for r in rule_keys])
+
+
+def first_in_band(rules: str, value: str, low: str, high: str,
+                  also: Callable[[Column], Column] = lambda rule: F.lit(True)) -> Column:
+    """The first rule of a list whose inclusive band [low, high] holds ``value`` and that passes ``also``, else null."""
+    fits = F.filter(rules, lambda r: (r[low] <= F.col(value)) & (F.col(value) <= r[high]) & also(r))
+    return F.get(fits, F.lit(0))
 
 
 def membership_flag(df: DataFrame, members: DataFrame, df_key: Column, member_key: str,

@@ -6,7 +6,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import forecasting, ingest, inventory, logistics, maintenance, projects, quality, replenishment, sales
+from . import (
+    customers, ecommerce, forecasting, ingest, inventory, logistics, maintenance, planning, projects, quality,
+    replenishment, retail, sales,
+)
 
 Report = Callable[[SparkSession, str], DataFrame]
 
@@ -21,6 +24,20 @@ REPORTS: dict[str, Report] = {
     "dispatch_invoice_lag_quantiles": sales.run_dispatch_invoice_lag_quantiles,
     "sales_year_over_year": sales.run_sales_year_over_year,
     "chain_price_planning": sales.run_chain_price_planning,
+    # customers
+    "receivables_aging": customers.run_receivables_aging,
+    "customer_margin": customers.run_customer_margin,
+    "items_bought_together": customers.run_items_bought_together,
+    "order_delivery_reconciliation": customers.run_order_delivery_reconciliation,
+    "active_price_agreements": retail.run_active_price_agreements,
+    # web shops
+    "ecommerce_order_status": ecommerce.run_ecommerce_order_status,
+    "ecommerce_order_details": ecommerce.run_ecommerce_order_details,
+    # planning
+    "supply_plan": planning.run_supply_plan,
+    "stock_transfer_plan": planning.run_stock_transfer_plan,
+    "stockout_days": planning.run_stockout_days,
+    "item_abc_xyz": planning.run_item_abc_xyz,
     # inventory and warehousing
     "item_stock_position": inventory.run_item_stock_position,
     "stock_balances_by_day": inventory.run_stock_balances_by_day,
@@ -45,6 +62,7 @@ REPORTS: dict[str, Report] = {
     "fulfilment_sla_v1": logistics.run_fulfilment_sla_v1,
     "fulfilment_sla_v2": logistics.run_fulfilment_sla_v2,
     "inbound_transfer_report": logistics.run_inbound_transfer_report,
+    "gate_assignments": logistics.run_gate_assignments,
     # replenishment
     "demand_history_error": replenishment.run_demand_history_error,
     "reorder_levels": replenishment.run_reorder_levels,

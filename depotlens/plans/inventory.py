@@ -85,9 +85,9 @@ def write_item_stock_position(report: DataFrame, target_path: str, run_date: dt.
     replace_partition(stamped, target_path, run_date)
 
 
-def run_item_stock_position(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_item_stock_position(spark: SparkSession, source_dir: str, as_of: dt.date = dt.date(2024, 6, 30)) -> DataFrame:
     t = ErpTables(spark, source_dir)
-    return item_stock_position(t.ledger_entries, t.order_lines, t.item_master)
+    return item_stock_position(t.ledger_entries, t.order_lines, t.item_master, run_date=as_of)
 
 
 # ---------------------------------------------------------------------------
@@ -122,9 +122,9 @@ def stock_balances_by_day(ledger_entries: DataFrame, item_master: DataFrame,
                                               "class_key", "quantity", "volume_m3")
 
 
-def run_stock_balances_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_stock_balances_by_day(spark: SparkSession, source_dir: str, as_of: dt.date = dt.date(2024, 6, 30)) -> DataFrame:
     t = ErpTables(spark, source_dir)
-    return stock_balances_by_day(t.ledger_entries, t.item_master)
+    return stock_balances_by_day(t.ledger_entries, t.item_master, run_date=as_of)
 
 
 def warehouse_utilization(ledger_entries: DataFrame, item_master: DataFrame, warehouse_configs: DataFrame,
@@ -144,9 +144,9 @@ def warehouse_utilization(ledger_entries: DataFrame, item_master: DataFrame, war
         "warehouse_type", "class_key", "quantity", "volume_m3")
 
 
-def run_warehouse_utilization(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_warehouse_utilization(spark: SparkSession, source_dir: str, as_of: dt.date = dt.date(2024, 6, 30)) -> DataFrame:
     t = ErpTables(spark, source_dir)
-    return warehouse_utilization(t.ledger_entries, t.item_master, t.warehouse_configs)
+    return warehouse_utilization(t.ledger_entries, t.item_master, t.warehouse_configs, run_date=as_of)
 
 
 # ---------------------------------------------------------------------------
@@ -201,9 +201,9 @@ def inventory_vs_capacity(ledger_entries: DataFrame, item_master: DataFrame, war
     return stacked.select(*columns)
 
 
-def run_inventory_vs_capacity(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_inventory_vs_capacity(spark: SparkSession, source_dir: str, as_of: dt.date = dt.date(2024, 6, 1)) -> DataFrame:
     t = ErpTables(spark, source_dir)
-    return inventory_vs_capacity(t.ledger_entries, t.item_master, t.warehouse_configs)
+    return inventory_vs_capacity(t.ledger_entries, t.item_master, t.warehouse_configs, month=as_of)
 
 
 # ---------------------------------------------------------------------------
@@ -274,8 +274,9 @@ def warehouse_capacity_as_of(warehouse_configs: DataFrame, on: dt.date = dt.date
     return latest.select("warehouse", "config_id", "from_date", "max_volume", "volume")
 
 
-def run_warehouse_capacity_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
-    return warehouse_capacity_as_of(ErpTables(spark, source_dir).warehouse_configs)
+def run_warehouse_capacity_as_of(spark: SparkSession, source_dir: str,
+                                 as_of: dt.date = dt.date(2024, 6, 30)) -> DataFrame:
+    return warehouse_capacity_as_of(ErpTables(spark, source_dir).warehouse_configs, on=as_of)
 
 
 def ledger_warehouse_config_as_of(ledger_entries: DataFrame, warehouse_configs: DataFrame) -> DataFrame:
@@ -352,9 +353,10 @@ def stock_snapshot_by_region(ledger_entries: DataFrame, warehouse_configs: DataF
     return out.withColumn("on_hand", (F.col("main_mb") + F.col("main_mt") + F.col("main_mn")).cast("decimal(38,4)"))
 
 
-def run_stock_snapshot_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_stock_snapshot_by_region(spark: SparkSession, source_dir: str,
+                                 as_of: dt.date = dt.date(2024, 11, 15)) -> DataFrame:
     t = ErpTables(spark, source_dir)
-    return stock_snapshot_by_region(t.ledger_entries, t.warehouse_configs)
+    return stock_snapshot_by_region(t.ledger_entries, t.warehouse_configs, as_of=as_of)
 
 
 # ---------------------------------------------------------------------------
@@ -458,9 +460,9 @@ def stock_aging(ledger_entries: DataFrame, item_master: DataFrame, warehouse_con
         F.col("main_supplier").alias("supplier"), "class_owner")
 
 
-def run_stock_aging(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_stock_aging(spark: SparkSession, source_dir: str, as_of: dt.date = dt.date(2024, 11, 15)) -> DataFrame:
     t = ErpTables(spark, source_dir)
-    return stock_aging(t.ledger_entries, t.item_master, t.warehouse_configs)
+    return stock_aging(t.ledger_entries, t.item_master, t.warehouse_configs, as_of=as_of)
 
 
 # ---------------------------------------------------------------------------

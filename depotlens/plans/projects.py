@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import code, moment, month_start, tokens
+from ..operators.aggregates import sum_if
 from ..operators.hierarchy import cycle_members, descendants, leaves, resolve_parents, roots, subtree_totals
 from ..operators.windows import top1_per_key
 from ..sources import ErpTables
@@ -186,54 +187,59 @@ def rd_plan_tasks(tasks: DataFrame, work_requests: DataFrame, as_of: dt.date = d
         F.when(done, F.datediff("completed_date", "start_date")).otherwise(F.lit(0)).alias("actual_days"))
 
 
-def run_rd_plan_tasks(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_rd_plan_tasks(spark: SparkSession, source_dir: str, as_of: dt.date = dt.date(2024, 12, 31)) -> DataFrame:
     t = ErpTables(spark, source_dir)
-    return rd_plan_tasks(t.tasks, t.work_requests)
+    return rd_plan_tasks(t.tasks, t.work_requests, as_of=as_of)
 
 
-def rd_tracking(work_requests: DataFrame, tasks: DataFrame, workflow_actions: DataFrame,
-                as_of: dt.date = dt.date(2024, 12, 31)) -> DataFrame:
-    """Schedule efficiency per development request and department.
+def rd_tracking(work_requests: DataFrame, tasks: DataFrame, task_deadlines: DataFrame, users: DataFrame) -> DataFrame:
+    """Schedule efficiency and repeated deadline changes per development request and department.
 
-    Covers tasks linked to the request and their direct children.  Planned
-    days of 0 count as 1; overrun is the whole plan while unfinished, else the
-    days past the end date, floored at 0; efficiency is
-    |1 - round(overrun / (planned + overrun), 2)| × 100, 100 without overrun.
-    Deadline changes are the request's REJECT or WAIT actions counted on
-    departments whose tasks overran, a proxy for repeated re-planning.
+    Covers the active tasks linked to a request and their direct children.  A
+    task belongs to its performer's cost centre (the manager's, when the
+    performer is unknown).  It is due on its first authorised deadline, else on
+    its end date.  Planned days of 0 count as 1; overrun is the whole plan
+    while a task is open, else the days past the due date.  Efficiency is
+    |1 - round(overrun / (planned + overrun), 2)| × 100 over all tasks of the
+    department.
+
+    Every authorised deadline is a change somebody approved.  One is normal, so
+    ``deadline_changes`` counts those of tasks with two or more, and
+    ``days_moved`` how far they moved the date from the first to the last.
     """
-    nodes = resolve_parents(tasks)
+    nodes = resolve_parents(tasks.where(F.col("active")))
     requests = work_requests.where(F.col("workflow") == "RD_REQUEST").select(
         code("request_id").alias("_request"), "request_id", "request_no")
-    seeds = (nodes.join(requests, code(nodes["process_id"]) == requests["_request"]).select("_request", "_id"))
-    walk = descendants(nodes, seeds, "_request", max_depth=1)
-    rows = walk.join(nodes.select("_id", "status", "start_date", "end_date", "completed_date",
-                                  F.trim("manager_cost_center").alias("department")), "_id")
-    planned = F.greatest(F.coalesce(F.datediff("end_date", "start_date"), F.lit(0)), F.lit(1))
-    done = F.col("status") == "Done"
-    overrun = F.when(~done, planned).otherwise(
-        F.greatest(F.coalesce(F.datediff("completed_date", "end_date"), F.lit(0)), F.lit(0)))
-    rows = rows.select("_request", "department", planned.alias("planned"), overrun.alias("overrun"))
-    eff = F.when(F.col("overrun") > 0,
-                 F.abs(1 - F.round(F.col("overrun") / (F.col("planned") + F.col("overrun")), 2)) * 100
-                 ).otherwise(F.lit(100.0))
-    per_dept = rows.withColumn("efficiency", eff.cast("double")).groupBy("_request", "department").agg(
-        F.count(F.lit(1)).alias("tasks"), F.sum("planned").alias("planned_days"),
-        F.sum("overrun").alias("overrun_days"), F.round(F.avg("efficiency"), 2).alias("efficiency"),
-        F.count_if(F.col("overrun") > 0).alias("overrun_tasks"))
-    replans = (workflow_actions.where(F.col("action").isin("REJECT", "WAIT"))
-               .select("action_id", code("process_id").alias("_request")).distinct()
-               .groupBy("_request").agg(F.count(F.lit(1)).alias("_replans")))
-    out = per_dept.join(requests, "_request").join(replans, "_request", "left")
-    return out.select("request_id", "request_no", "department", "tasks", "planned_days", "overrun_days",
-                      "efficiency",
-                      F.when(F.col("overrun_tasks") > 0, F.coalesce("_replans", F.lit(0))).otherwise(F.lit(0))
-                      .alias("deadline_changes"))
+    linked = nodes.join(requests, code(nodes["process_id"]) == requests["_request"]).select("_request", "_id")
+    children = nodes.join(linked.withColumnRenamed("_id", "_parent"), "_parent").select("_request", "_id")
+    covered = linked.union(children).distinct()  # a linked task may be another one's child
+
+    asked = F.struct("created_at", "deadline_id")
+    deadlines = task_deadlines.where("authorised").groupBy(code("task_id").alias("_id")).agg(
+        F.count("*").alias("deadlines"), F.min_by("to_date", asked).alias("first_due"),
+        F.max_by("to_date", asked).alias("last_due"))
+    people = users.select(F.col("user_name").alias("performer"), F.trim("cost_center").alias("own_center"))
+    rows = covered.join(nodes, "_id").join(deadlines, "_id", "left").join(people, "performer", "left")
+    due = F.coalesce("first_due", "end_date")
+    planned = F.coalesce(F.datediff(due, "start_date"), F.lit(0))
+    planned = F.when(planned == 0, 1).otherwise(planned)
+    late = F.greatest(F.coalesce(F.datediff("completed_date", due), F.lit(0)), F.lit(0))
+    repeated = F.col("deadlines") >= 2
+    per_dept = rows.groupBy("_request", F.coalesce("own_center", F.trim("manager_cost_center")).alias("department")).agg(
+        F.count("*").alias("tasks"), F.sum(planned).alias("planned_days"),
+        F.sum(F.when(F.col("completed_date").isNull(), planned).otherwise(late)).alias("overrun_days"),
+        sum_if(repeated, F.col("deadlines")).alias("deadline_changes"),
+        sum_if(repeated, F.datediff("last_due", "first_due"), "bigint").alias("days_moved"))
+    overrun = F.try_divide("overrun_days", F.col("planned_days") + F.col("overrun_days"))
+    return per_dept.join(requests, "_request").select(
+        "request_id", "request_no", "department", "tasks", "planned_days", "overrun_days",
+        (F.abs(1 - F.round(F.coalesce(overrun, F.lit(0.0)), 2)) * 100).alias("efficiency"), "deadline_changes",
+        "days_moved")
 
 
 def run_rd_tracking(spark: SparkSession, source_dir: str) -> DataFrame:
     t = ErpTables(spark, source_dir)
-    return rd_tracking(t.work_requests, t.tasks, t.workflow_actions)
+    return rd_tracking(t.work_requests, t.tasks, t.task_deadlines, t.users)
 
 
 # ---------------------------------------------------------------------------

@@ -47,8 +47,8 @@ def qc_cost_ledger(ledger_entries: DataFrame, account_prefix: str = "6277",
         "ledger_entries")
 
 
-def run_qc_cost_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
-    return qc_cost_ledger(ErpTables(spark, source_dir).ledger_entries)
+def run_qc_cost_ledger(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    return qc_cost_ledger(ErpTables(spark, source_dir).ledger_entries, run_date=as_of)
 
 
 # ---------------------------------------------------------------------------
@@ -202,7 +202,8 @@ def warranty_summary(delivery_notes: DataFrame, ledger_entries: DataFrame, item_
 
     sold = sales.groupBy("item_code").agg(
         s(ty).alias("sold_ty"), s(before).alias("sold_before"),
-        s(ty & (F.col("channel") == "GT")).alias("sold_gt_ty"), s(ty & (F.col("channel") == "MT")).alias("sold_mt_ty"))
+        *[s(when & (F.col("channel") == c)).alias(f"sold_{c.lower()}_{label}")
+          for label, when in (("ty", ty), ("before", before)) for c in ("GT", "MT")])
     returns = distinct_rows(
         ledger_entries.where((F.col("entry_type") == "N") & (F.col("subtype") == "H") & (F.col("quantity") > 0))
         .select("entry_id", code("item_code").alias("item_code"), "entry_date", "quantity",
@@ -210,17 +211,17 @@ def warranty_summary(delivery_notes: DataFrame, ledger_entries: DataFrame, item_
     e_ty = (F.col("entry_date") >= year_start) & (F.col("entry_date") <= a)
     e_before = F.col("entry_date") < year_start
     rq = F.col("quantity")
+    faults = {"quality_faults": F.col("_unit") == "QC", "production_faults": F.col("_unit") == "PR",
+              "customer_returns": F.col("_unit").isNull()}
     intake = returns.groupBy("item_code").agg(
         s(e_ty, rq).alias("returned_ty"), s(e_before, rq).alias("returned_before"),
-        s(e_ty & (F.col("_unit") == "QC"), rq).alias("quality_faults_ty"),
-        s(e_ty & (F.col("_unit") == "PR"), rq).alias("production_faults_ty"),
-        s(e_ty & F.col("_unit").isNull(), rq).alias("customer_returns_ty"))
+        *[s(when & fault, rq).alias(f"{name}_{label}") for label, when in (("ty", e_ty), ("before", e_before))
+          for name, fault in faults.items()])
     items = common.items(item_master).where(~F.col("discontinued"))
     if excluded_industries:
         items = items.where(~F.col("industry_code").isin(list(excluded_industries)))
     items = items.select("item_code", "item_name", "industry_code", "class_1", F.col("main_supplier").alias("supplier"))
-    measures = ["sold_ty", "sold_before", "sold_gt_ty", "sold_mt_ty", "returned_ty", "returned_before",
-                "quality_faults_ty", "production_faults_ty", "customer_returns_ty"]
+    measures = [c for c in sold.columns + intake.columns if c != "item_code"]
     facts = union_then_sum([sold, intake], ["item_code"])
     out = items.join(facts, "item_code").select(
         "item_code", "item_name", "industry_code", "class_1", "supplier",
@@ -238,6 +239,6 @@ def warranty_summary(delivery_notes: DataFrame, ledger_entries: DataFrame, item_
                        F.col("improvement").alias("quota_improvement"), F.col("maximum").alias("quota_maximum"))
 
 
-def run_warranty_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_warranty_summary(spark: SparkSession, source_dir: str, as_of: dt.date = dt.date(2024, 11, 15)) -> DataFrame:
     t = ErpTables(spark, source_dir)
-    return warranty_summary(t.delivery_notes, t.ledger_entries, t.item_master, t.partners)
+    return warranty_summary(t.delivery_notes, t.ledger_entries, t.item_master, t.partners, as_of=as_of)

@@ -90,23 +90,25 @@ def demand_history_error(delivery_notes: DataFrame, demand_forecasts: DataFrame,
         round_whole(F.col("_abs_err") / 12).alias("mad"))
 
 
-def run_demand_history_error(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_demand_history_error(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     t = ErpTables(spark, source_dir)
-    return demand_history_error(t.delivery_notes, t.demand_forecasts, t.item_master)
+    return demand_history_error(t.delivery_notes, t.demand_forecasts, t.item_master, as_of=as_of)
 
 
 # ---------------------------------------------------------------------------
 # Reorder levels
 
 
-def on_road_purchases(order_lines: DataFrame, as_of: dt.date, months_ahead: int = 5) -> DataFrame:
+def on_road_lines(order_lines: DataFrame, as_of: dt.date, months_ahead: int = 5) -> DataFrame:
     """Approved, unclosed purchase lines with nothing delivered, due in M..end of M+months_ahead."""
-    start = as_of.replace(day=1)
-    end = common.add_months(start, months_ahead + 1)
-    lines = order_lines.where(
+    return order_lines.where(
         (F.col("order_kind") == "B") & F.col("approved") & ~F.col("closed")
-        & (F.col("delivered").isNull() | (F.col("delivered") == 0))
-        & (F.col("due_date") >= F.lit(start)) & (F.col("due_date") < F.lit(end)))
+        & (F.col("delivered").isNull() | (F.col("delivered") == 0)) & _months("due_date", as_of, 0, months_ahead))
+
+
+def on_road_purchases(order_lines: DataFrame, as_of: dt.date, months_ahead: int = 5) -> DataFrame:
+    """Units per item on the purchase lines of :func:`on_road_lines`."""
+    lines = on_road_lines(order_lines, as_of, months_ahead)
     return lines.groupBy(code("item_code").alias("item_code")).agg(F.sum("ordered").alias("_on_road"))
 
 
@@ -152,9 +154,10 @@ def reorder_levels(delivery_notes: DataFrame, demand_forecasts: DataFrame, item_
         order_date.alias("order_date"))
 
 
-def run_reorder_levels(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_reorder_levels(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     t = ErpTables(spark, source_dir)
-    return reorder_levels(t.delivery_notes, t.demand_forecasts, t.item_master, t.ledger_entries, t.order_lines)
+    return reorder_levels(t.delivery_notes, t.demand_forecasts, t.item_master, t.ledger_entries, t.order_lines,
+                          as_of=as_of)
 
 
 # ---------------------------------------------------------------------------
@@ -201,8 +204,8 @@ def monthly_demand_pivot(delivery_notes: DataFrame, as_of: dt.date = DEFAULT_AS_
                                  [-k for k in range(1, 13)], names, "decimal(38,4)")
 
 
-def run_monthly_demand_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
-    return monthly_demand_pivot(ErpTables(spark, source_dir).delivery_notes)
+def run_monthly_demand_pivot(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return monthly_demand_pivot(ErpTables(spark, source_dir).delivery_notes, as_of=as_of)
 
 
 # ---------------------------------------------------------------------------
@@ -269,9 +272,9 @@ def demand_trend_flags(delivery_notes: DataFrame, item_master: DataFrame, as_of:
     return out.withColumn("trend", trend.cast("string"))
 
 
-def run_demand_trend_flags(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_demand_trend_flags(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     t = ErpTables(spark, source_dir)
-    return demand_trend_flags(t.delivery_notes, t.item_master)
+    return demand_trend_flags(t.delivery_notes, t.item_master, as_of=as_of)
 
 
 # ---------------------------------------------------------------------------
@@ -402,7 +405,7 @@ def stock_replenishment(item_master: DataFrame, demand_forecasts: DataFrame, del
         *[F.coalesce(F.col(c), F.lit(0).cast("decimal(38,4)")).alias(c) for c in extra])
 
 
-def run_stock_replenishment(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_stock_replenishment(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     t = ErpTables(spark, source_dir)
     return stock_replenishment(t.item_master, t.demand_forecasts, t.delivery_notes, t.order_lines,
-                               t.ledger_entries, t.warehouse_configs)
+                               t.ledger_entries, t.warehouse_configs, as_of=as_of)

@@ -1,46 +1,59 @@
 """Retail-channel reports: active price agreements, sales targets and store
 sell-out coverage.
 
-Their inputs (price lists, targets, store listings, sell-out counts,
-promoters) are separate source tables declared in
-``depotlens.sources.schemas``; the functions take them as DataFrames.
+Targets, store listings, sell-out counts and promoters are tables of other
+systems, declared in ``depotlens.sources.schemas``; the functions take them as
+DataFrames.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import code, moment
 from ..operators.joins import full_join_coalesce
 from ..operators.windows import top1_per_key
+from ..sources import ErpTables
+from . import common
 
 STORE_WEIGHTS = {"L": 3, "M": 2, "S": 1}  # store size -> weight in weighted coverage
 
 
-def active_price_agreements(price_lists: DataFrame, item_master: DataFrame, item_classes: DataFrame,
-                            at: dt.datetime, excluded_item_types: tuple[str, ...] = ("N",)) -> DataFrame:
-    """Price list lines valid at ``at`` for active items of priced types, with
-    the names of the item's class and group.
+def active_price_agreements(price_lists: DataFrame, item_master: DataFrame, partners: DataFrame,
+                            at: dt.datetime = dt.datetime(2024, 11, 15), item_classes: DataFrame | None = None) -> DataFrame:
+    """Price lines valid at ``at``, both ends included, for active items.
 
-    A line is valid when ``valid_from <= at`` and its end is open or not
-    before ``at``.
+    Lines of discount articles and lines without a price are left out.  A line
+    holds for one partner, for one retail chain, or for everybody.  With
+    ``item_classes`` (``class_code``, ``description``) the names of the item's
+    class and group are added to their codes.
     """
     run_time = moment(at)
-    valid = price_lists.where((F.col("valid_from") <= run_time)
-                              & (F.col("valid_to").isNull() | (run_time <= F.col("valid_to"))))
-    items = item_master.where(~F.col("discontinued") & ~F.col("item_type").isin(list(excluded_item_types))).select(
-        code("item_code").alias("item_code"), "item_name", code("class_1").alias("_class"),
-        code("class_2").alias("_group"))
-    names = item_classes.select(code("class_code").alias("_code"), F.col("description").alias("_name"))
-    out = (valid.withColumn("item_code", code("item_code")).join(items, "item_code")
-           .join(names.withColumnRenamed("_code", "_class").withColumnRenamed("_name", "class_name"), "_class", "left")
-           .join(names.withColumnRenamed("_code", "_group").withColumnRenamed("_name", "group_name"), "_group", "left"))
-    return out.select("id", "price_list", "item_code", "item_name", "partner_id", "group_code",
-                      F.col("_class").alias("class_code"), "class_name", F.col("_group").alias("class_group"),
-                      "group_name", "valid_from", "valid_to", "price")
+    valid = price_lists.where((F.col("valid_from") <= run_time) & (F.col("valid_to") >= run_time)
+                              & ~F.col("discount") & F.col("price").isNotNull())
+    items = common.items(item_master).where(~F.col("discontinued")).select(
+        "item_code", "item_name", code("class_1").alias("class_code"), code("class_2").alias("group_code"))
+    names = partners.select(code("partner_id").alias("partner_id"), "partner_name")
+    out = (valid.select("price_id", code("list_code").alias("list_code"), code("item_code").alias("item_code"),
+                        code("partner_id").alias("partner_id"), code("chain").alias("chain"), "valid_from", "valid_to",
+                        F.trim("unit").alias("unit"), "price")
+           .join(items, "item_code").join(names, "partner_id", "left"))
+    columns = ["price_id", "list_code", "item_code", "item_name", "class_code", "group_code", "partner_id",
+               "partner_name", "chain", "valid_from", "valid_to", "unit", "price"]
+    if item_classes is None:
+        return out.select(columns)
+    for kind in ("class", "group"):
+        labels = item_classes.select(code("class_code").alias(f"{kind}_code"), F.col("description").alias(f"{kind}_name"))
+        out = out.join(labels, f"{kind}_code", "left")
+    return out.select(*columns, "class_name", "group_name")
+
+
+def run_active_price_agreements(spark: SparkSession, source_dir: str, as_of: dt.date = dt.date(2024, 11, 15)) -> DataFrame:
+    t = ErpTables(spark, source_dir)
+    return active_price_agreements(t.price_lists, t.item_master, t.partners, dt.datetime.combine(as_of, dt.time()))
 
 
 def sales_targets(item_targets: DataFrame, industry_targets: DataFrame, partners: DataFrame, users: DataFrame,

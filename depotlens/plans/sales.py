@@ -83,31 +83,39 @@ def new_item_sales(item_master: DataFrame, delivery_notes: DataFrame, ledger_ent
         "item_code", "industry_code", "class_1", "first_stock_date", "source", "units", "amount")
 
 
-def run_new_item_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_new_item_sales(spark: SparkSession, source_dir: str, as_of: dt.date = dt.date(2024, 12, 31)) -> DataFrame:
     t = ErpTables(spark, source_dir)
-    return new_item_sales(t.item_master, t.delivery_notes, t.ledger_entries)
+    return new_item_sales(t.item_master, t.delivery_notes, t.ledger_entries, as_of=as_of)
 
 
 # ---------------------------------------------------------------------------
 # Receivables
 
 
-def debt_summary(ledger_entries: DataFrame, partners: DataFrame, run_date: dt.date | None = None,
-                 excluded_customer: str = "C000002", excluded_customer_company: int = 1,
-                 max_reminders: int = 10, zero_balance_dropped_for: int = 2) -> DataFrame:
-    """Receivable balance and last posting date per company, customer and cost centre.
+def debt_lines(ledger_entries: DataFrame, excluded_customer: str = "C000002", excluded_customer_company: int = 1,
+               max_reminders: int = 10) -> DataFrame:
+    """Receivable lines that count as debts or payments, each once.
 
-    A full run (``run_date`` None) gives balances over all dates; a daily run
-    gives only that day's movement.  Reminders (subtype R), lines with many
-    reminders, lines without document or cost centre and one customer of one
-    company are excluded; zero balances of one company are dropped.
+    Reminders (subtype R), lines with many reminders, lines without document
+    or cost centre and one customer of one company are left out.
     """
-    lines = common.receivable_lines(ledger_entries).where(
+    return common.receivable_lines(ledger_entries).where(
         (F.col("subtype") != "R")
         & (F.col("reminder_count").isNull() | (F.col("reminder_count") <= max_reminders))
         & F.col("document").isNotNull() & (F.trim("document") != "")
         & F.col("cost_center").isNotNull() & (F.col("cost_center") != "")
         & ~((F.col("company") == excluded_customer_company) & (F.col("customer_no") == excluded_customer)))
+
+
+def debt_summary(ledger_entries: DataFrame, partners: DataFrame, run_date: dt.date | None = None,
+                 zero_balance_dropped_for: int = 2, **exclusions) -> DataFrame:
+    """Receivable balance and last posting date per company, customer and cost centre.
+
+    A full run (``run_date`` None) gives balances over all dates; a daily run
+    gives only that day's movement.  Lines and ``exclusions`` are those of
+    :func:`debt_lines`; zero balances of one company are dropped.
+    """
+    lines = debt_lines(ledger_entries, **exclusions)
     if run_date is not None:
         lines = by_day(lines, "entry_date", run_date)
     agg = lines.groupBy("company", "customer_no", "cost_center").agg(
@@ -122,9 +130,9 @@ def debt_summary(ledger_entries: DataFrame, partners: DataFrame, run_date: dt.da
     return out.select("company", "customer_no", "cost_center", "customer_name", "balance", "last_posting")
 
 
-def run_debt_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_debt_summary(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
     t = ErpTables(spark, source_dir)
-    return debt_summary(t.ledger_entries, t.partners)
+    return debt_summary(t.ledger_entries, t.partners, run_date=as_of)
 
 
 def customer_running_balance(ledger_entries: DataFrame) -> DataFrame:
@@ -232,8 +240,8 @@ def _month_len(first: dt.date) -> int:
     return (nxt - first).days
 
 
-def run_sales_year_over_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sales_year_over_year(ErpTables(spark, source_dir).delivery_notes)
+def run_sales_year_over_year(spark: SparkSession, source_dir: str, as_of: dt.date = dt.date(2024, 11, 15)) -> DataFrame:
+    return sales_year_over_year(ErpTables(spark, source_dir).delivery_notes, as_of=as_of)
 
 
 # ---------------------------------------------------------------------------
@@ -271,6 +279,6 @@ def chain_price_planning(item_master: DataFrame, delivery_notes: DataFrame, part
                       "first_delivery")
 
 
-def run_chain_price_planning(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_chain_price_planning(spark: SparkSession, source_dir: str, as_of: dt.date = dt.date(2024, 11, 15)) -> DataFrame:
     t = ErpTables(spark, source_dir)
-    return chain_price_planning(t.item_master, t.delivery_notes, t.partners)
+    return chain_price_planning(t.item_master, t.delivery_notes, t.partners, as_of=as_of)

@@ -1,29 +1,29 @@
--- Schedule efficiency per development request and department over linked tasks and their direct children.
-WITH ids AS (SELECT DISTINCT upper(trim(task_id)) AS id FROM tasks),
-nodes AS (
-  SELECT t.*, upper(trim(t.task_id)) AS id,
-         CASE WHEN upper(trim(t.parent_id)) IN (SELECT id FROM ids) THEN upper(trim(t.parent_id)) END AS par
-  FROM tasks t),
-req AS (SELECT upper(trim(request_id)) AS rq, request_id, request_no FROM work_requests WHERE workflow = 'RD_REQUEST'),
-seeds AS (SELECT DISTINCT r.rq, n.id FROM nodes n JOIN req r ON upper(trim(n.process_id)) = r.rq),
-walk AS (SELECT rq, id FROM seeds UNION SELECT s.rq, c.id FROM seeds s JOIN nodes c ON c.par = s.id),
-o AS (
-  SELECT w.rq, trim(n.manager_cost_center) AS department,
-         greatest(coalesce(n.end_date - n.start_date, 0), 1) AS planned, n.status, n.end_date, n.completed_date
-  FROM walk w JOIN nodes n ON n.id = w.id),
-e AS (
-  SELECT *, CASE WHEN status <> 'Done' THEN planned
-                 ELSE greatest(coalesce(completed_date - end_date, 0), 0) END AS overrun
-  FROM o),
-f AS (
-  SELECT *, CASE WHEN overrun > 0 THEN abs(1 - round(overrun / (planned + overrun), 2)) * 100 ELSE 100.0 END AS eff
-  FROM e),
+-- Schedule efficiency and repeated deadline changes per development request and department.
+WITH t AS (
+  SELECT *, upper(trim(task_id)) AS id, upper(trim(parent_id)) AS parent, upper(trim(process_id)) AS process
+  FROM tasks WHERE active),
+r AS (SELECT *, upper(trim(request_id)) AS id FROM work_requests WHERE workflow = 'RD_REQUEST'),
+linked AS (SELECT r.id AS request, t.id FROM t JOIN r ON t.process = r.id),
+covered AS (
+  SELECT * FROM linked UNION SELECT linked.request, t.id FROM t JOIN linked ON t.parent = linked.id),
 d AS (
-  SELECT rq, department, count(*) AS tasks, sum(planned) AS planned_days, sum(overrun) AS overrun_days,
-         round(avg(eff), 2) AS efficiency, count(*) FILTER (WHERE overrun > 0) AS overrun_tasks
-  FROM f GROUP BY 1, 2),
-rp AS (SELECT upper(trim(process_id)) AS rq, count(DISTINCT action_id) AS n
-       FROM workflow_actions WHERE action IN ('REJECT', 'WAIT') GROUP BY 1)
-SELECT req.request_id, req.request_no, d.department, d.tasks, d.planned_days, d.overrun_days, d.efficiency,
-       CASE WHEN d.overrun_tasks > 0 THEN coalesce(rp.n, 0) ELSE 0 END AS deadline_changes
-FROM d JOIN req USING (rq) LEFT JOIN rp USING (rq)
+  SELECT upper(trim(task_id)) AS id, count(*) AS n, arg_min(to_date, (created_at, deadline_id)) AS first_due,
+         arg_max(to_date, (created_at, deadline_id)) AS last_due
+  FROM task_deadlines WHERE authorised GROUP BY 1),
+x AS (
+  SELECT c.request, coalesce(trim(u.cost_center), trim(t.manager_cost_center)) AS department, t.completed_date, d.n,
+         d.last_due - d.first_due AS moved, coalesce(d.first_due, t.end_date) AS due,
+         coalesce(coalesce(d.first_due, t.end_date) - t.start_date, 0) AS days
+  FROM covered c JOIN t ON t.id = c.id LEFT JOIN d ON d.id = c.id LEFT JOIN users u ON u.user_name = t.performer),
+g AS (
+  SELECT request, department, count(*) AS tasks, sum(CASE WHEN days = 0 THEN 1 ELSE days END) AS planned_days,
+         sum(CASE WHEN completed_date IS NOT NULL THEN greatest(coalesce(completed_date - due, 0), 0)
+                  WHEN days = 0 THEN 1 ELSE days END) AS overrun_days,
+         coalesce(sum(n) FILTER (WHERE n >= 2), 0) AS deadline_changes,
+         coalesce(sum(moved) FILTER (WHERE n >= 2), 0) AS days_moved
+  FROM x GROUP BY 1, 2)
+SELECT r.request_id, r.request_no, g.department, g.tasks, g.planned_days, g.overrun_days,
+       abs(1 - round(CASE WHEN g.planned_days + g.overrun_days = 0 THEN 0
+                          ELSE g.overrun_days / (g.planned_days + g.overrun_days) END, 2)) * 100 AS efficiency,
+       g.deadline_changes, g.days_moved
+FROM g JOIN r ON r.id = g.request

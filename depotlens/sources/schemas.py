@@ -23,6 +23,10 @@ def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(name, dtype, True) for name, dtype in fields])
 
 
+def _list(*fields: tuple[str, T.DataType]) -> T.ArrayType:
+    return T.ArrayType(_schema(*fields), True)
+
+
 SCHEMAS: dict[str, T.StructType] = {
     "item_master": _schema(
         ("item_code", S), ("item_name", S), ("item_group", I), ("item_type", S),
@@ -86,6 +90,26 @@ SCHEMAS: dict[str, T.StructType] = {
         ("completed_date", D), ("active", B), ("created_at", TS), ("modified_at", TS)),
 }
 
+SCHEMAS.update({
+    "users": _schema(
+        ("user_name", S), ("full_name", S), ("cost_center", S), ("region", S), ("division", S), ("job_title", S),
+        ("active", B), ("gates", _list(("config_id", L), ("division", S), ("area", S), ("dock_id", L),
+                                       ("dock_name", S), ("created_at", TS)))),
+    "price_lists": _schema(
+        ("price_id", L), ("list_code", S), ("item_code", S), ("partner_id", S), ("chain", S), ("valid_from", TS),
+        ("valid_to", TS), ("price", N), ("discount", B), ("unit", S)),
+    "task_deadlines": _schema(
+        ("deadline_id", L), ("task_id", S), ("to_date", D), ("authorised", B), ("created_at", TS)),
+    "web_orders": _schema(
+        ("order_no", S), ("site", S), ("ordered_at", TS), ("carrier", S), ("tracking_no", S),
+        ("lines", _list(("line_no", I), ("item_code", S), ("quantity", N), ("components", _list(
+            ("item_code", S), ("valid_from", TS), ("valid_to", TS), ("active", B))))),
+        ("stages", _list(("stage_no", I), ("stage", S), ("request_no", S), ("user_name", S), ("done_at", TS),
+                         ("tracking_no", S), ("active", B), ("created_at", TS))),
+        ("packed", _list(("item_code", S), ("quantity", N))),
+        ("events", _list(("status", S), ("updated_at", TS)))),
+})
+
 # Inputs of reports whose source tables are not among the extracts above.
 # They are declared so those reports can be run wherever the tables exist.
 SCHEMAS.update({
@@ -93,13 +117,7 @@ SCHEMAS.update({
                             ("active", B)),
     "storage_costs": _schema(("year", I), ("month", I), ("item_code", S), ("cost_center", S), ("location", S),
                              ("cost", N), ("rate", N)),
-    "users": _schema(("user_name", S), ("full_name", S), ("company", I), ("cost_center", S), ("region", S),
-                     ("active", B)),
-    "gate_configs": _schema(("id", L), ("company", I), ("user_name", S), ("area_code", S), ("dock_id", L)),
-    "loading_docks": _schema(("dock_id", L), ("dock_name", S), ("warehouse", S)),
     "item_classes": _schema(("class_code", S), ("description", S)),
-    "price_lists": _schema(("id", L), ("price_list", S), ("item_code", S), ("partner_id", S), ("group_code", S),
-                           ("valid_from", TS), ("valid_to", TS), ("price", N)),
     "item_targets": _schema(("year", I), ("month", I), ("cost_center", S), ("partner_id", S), ("user_name", S),
                             ("item_code", S), ("quantity", N)),
     "industry_targets": _schema(("year", I), ("month", I), ("cost_center", S), ("partner_id", S),
@@ -109,13 +127,6 @@ SCHEMAS.update({
     "sell_out": _schema(("cost_center", S), ("partner_id", S), ("item_code", S), ("display_stock", N)),
     "promoters": _schema(("user_name", S), ("partner_id", S)),
     "coverage_targets": _schema(("cost_center", S), ("chain", S), ("item_code", S), ("target_stores", L)),
-    "web_order_lines": _schema(("order_no", S), ("item_code", S), ("site", S), ("created_at", TS),
-                               ("quantity", N), ("tracking_no", S), ("warehouse_code", S)),
-    "order_stages": _schema(("order_no", S), ("item_code", S), ("stage", S), ("user_name", S),
-                            ("event_at", TS), ("quantity", N), ("tracking_no", S), ("active", B)),
-    "bundles": _schema(("bundle_code", S), ("valid_from", TS), ("component", S), ("valid_to", TS),
-                       ("quantity_rate", N), ("active", B)),
-    "marketplace_status": _schema(("order_no", S), ("site", S), ("status", S), ("event_at", TS)),
     "storage_quotas": _schema(("year", I), ("region", S), ("industry_code", S), ("target_volume", N)),
     "vehicles": _schema(("vehicle_id", S), ("number", S), ("type", S), ("tonnage", N), ("capacity", N)),
     "vehicle_configs": _schema(("tonnage", N), ("from_date", D), ("capacity", N)),

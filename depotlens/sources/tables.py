@@ -130,3 +130,19 @@ class ErpTables:
     @cached_property
     def tasks(self) -> DataFrame:
         return self.read("tasks")
+
+    @cached_property
+    def users(self) -> DataFrame:
+        return self.read("users")
+
+    @cached_property
+    def price_lists(self) -> DataFrame:
+        return self.read("price_lists")
+
+    @cached_property
+    def task_deadlines(self) -> DataFrame:
+        return self.read("task_deadlines")
+
+    @cached_property
+    def web_orders(self) -> DataFrame:
+        return self.read("web_orders")

@@ -7,7 +7,7 @@ from depotlens.session import build_session
 SOURCE_TABLES = [
     "item_master", "warehouse_configs", "partners", "freight_tariffs", "demand_forecasts",
     "ledger_entries", "order_lines", "delivery_notes", "shipments", "work_requests",
-    "workflow_actions", "tasks",
+    "workflow_actions", "tasks", "users", "price_lists", "task_deadlines", "web_orders",
 ]
 
 

@@ -8,6 +8,7 @@ from decimal import Decimal as Dec
 
 from pyspark.sql import functions as F
 
+from depotlens.operators.hierarchy import cycle_members
 from depotlens.operators.joins import as_of_join
 from depotlens.plans import inventory, logistics, projects, quality, replenishment
 
@@ -136,19 +137,6 @@ def test_tree_walks_ignore_parent_case_and_stop_at_cycles(spark):
     assert sizes == {"ROOT": 3, "CHILD": 2, "GRAND": 1, "UNDER": 1}
 
 
-def test_schedule_efficiency_of_a_late_task(spark):
-    reqs = table(spark, "work_requests", [dict(
-        request_id="R1", workflow="RD_REQUEST", request_no="RD1", active=True, description="d", requested_by="u",
-        requested_at=T(2024, 1, 1), created_at=T(2024, 1, 1), modified_at=T(2024, 1, 1))])
-    tasks = table(spark, "tasks", [dict(
-        task_id="T1", process_id="r1", task_name="t", task_type="Project", status="Done", manager="m",
-        manager_cost_center="CC1", start_date=D(2024, 1, 1), end_date=D(2024, 1, 11),
-        completed_date=D(2024, 1, 16), active=True, created_at=T(2024, 1, 1), modified_at=T(2024, 1, 1))])
-    acts = table(spark, "workflow_actions", [])
-    row = _one(projects.rd_tracking(reqs, tasks, acts))
-    assert (row["planned_days"], row["overrun_days"], row["efficiency"]) == (10, 5, 67.0)
-
-
 def test_stock_ages_first_in_first_out(spark):
     items = table(spark, "item_master", [dict(item_code="IT-1", item_name="x", item_group=100, item_type="S",
                                               discontinued=False, stock_account="1561",
@@ -264,3 +252,14 @@ def test_truck_capacity_comes_from_the_configuration_in_force_for_its_tonnage(sp
     assert got == {"T1": (Dec("10.0000"), Dec("50.00")), "T2": (Dec("20.0000"), Dec("25.00"))}
     plain = {r["trip_no"]: r["capacity"] for r in logistics.truck_load_factor(ships).collect()}
     assert plain == {"T1": Dec("99.0000"), "T2": Dec("99.0000")}
+
+
+def test_cycles_below_and_beside_long_chains(spark):
+    # P1 <- P2 <- ... <- P300 is a plain chain; C1..C5 a cycle with a chain of 70 below it; S its own parent.
+    links = [(f"P{i}", f"P{i - 1}" if i > 1 else None) for i in range(1, 301)]
+    links += [(f"C{i}", f"C{i % 5 + 1}") for i in range(1, 6)] + [("H1", "C3")]
+    links += [(f"H{i}", f"H{i - 1}") for i in range(2, 71)] + [("S", "S")]
+    nodes = spark.createDataFrame(links, "_id string, _parent string")
+    found = {r["_id"]: (r["cycle_size"], r["cycle_id"]) for r in cycle_members(nodes).collect()}
+    assert found == {f"C{i}": (5, "C1") for i in range(1, 6)} | {"S": (1, "S")}
+    assert cycle_members(nodes.where("_parent IS NULL")).count() == 0

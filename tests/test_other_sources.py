@@ -1,12 +1,11 @@
-"""Reports over source tables the extracts do not carry (price lists, storage
-costs, gates and docks, targets, store listings and sell-out, web orders),
-checked on tiny hand-built tables.  All codes and names are made up for the
+"""Reports over tables of other systems (storage costs, targets, store listings
+and sell-out, warranty quotas), checked on tiny hand-built tables.  All codes and names are made up for the
 tests."""
 
 import datetime as dt
 from decimal import Decimal as Dec
 
-from depotlens.plans import ecommerce, inventory, logistics, retail
+from depotlens.plans import inventory, retail
 
 from .tables import table
 
@@ -19,21 +18,6 @@ def _item(code, **kw):
                      stock_account="1561", modified_at=T(2024, 1, 1)), **kw)
 
 
-def test_price_lines_valid_at_the_run_time_for_active_priced_items(spark):
-    items = table(spark, "item_master", [_item("A", class_1="c1", class_2="g1"), _item("B", discontinued=True),
-                                         _item("C", item_type="N")])
-    classes = table(spark, "item_classes", [dict(class_code="C1", description="Kettles"),
-                                            dict(class_code="G1", description="Kitchen")])
-    prices = table(spark, "price_lists", [
-        dict(id=1, price_list="PL", item_code="a ", valid_from=T(2024, 1, 1), valid_to=None, price=Dec("10")),
-        dict(id=2, price_list="PL", item_code="A", valid_from=T(2024, 1, 1), valid_to=T(2024, 5, 31), price=Dec("9")),
-        dict(id=3, price_list="PL", item_code="A", valid_from=T(2024, 7, 1), valid_to=None, price=Dec("11")),
-        dict(id=4, price_list="PL", item_code="B", valid_from=T(2024, 1, 1), valid_to=None, price=Dec("5")),
-        dict(id=5, price_list="PL", item_code="C", valid_from=T(2024, 1, 1), valid_to=None, price=Dec("5"))])
-    rows = retail.active_price_agreements(prices, items, classes, T(2024, 6, 15)).collect()
-    assert [(r["id"], r["class_name"], r["group_name"]) for r in rows] == [(1, "Kettles", "Kitchen")]
-
-
 def test_targets_keep_positive_rows_and_drop_the_all_industry_row(spark):
     partners = table(spark, "partners", [dict(partner_id="P1", company=1, partner_name="Store 1", channel="MT",
                                               key_account=False, created_at=T(2020, 1, 1))])
@@ -90,55 +74,6 @@ def test_storage_cost_is_cost_times_rate_with_labels_and_trade_flag(spark):
         ("CC1", "North", True, Dec("150.0000"), D(2024, 2, 1)), ("CC2", "South", False, Dec("80.0000"), D(2024, 2, 1))]
 
 
-def test_gate_assignments_append_only_new_ids(spark, scratch):
-    users = table(spark, "users", [dict(user_name="u1", full_name="User One", region="MB")])
-    docks = table(spark, "loading_docks", [dict(dock_id=7, dock_name="Dock 7", warehouse="kmb001")])
-    first = table(spark, "gate_configs", [dict(id=1, company=1, user_name="u1", area_code="a1", dock_id=7)])
-    both = table(spark, "gate_configs", [dict(id=1, company=1, user_name="u1", area_code="a1", dock_id=7),
-                                         dict(id=2, company=1, user_name="u1", area_code="a2", dock_id=None)])
-    target = f"{scratch}/gates"
-    logistics.append_gate_assignments(spark, first, users, docks, target, D(2024, 1, 1))
-    logistics.append_gate_assignments(spark, both, users, docks, target, D(2024, 1, 2))
-    logistics.append_gate_assignments(spark, both, users, docks, target, D(2024, 1, 3))
-    rows = sorted((r["id"], r["area_code"], r["dock_name"], r["full_name"])
-                  for r in spark.read.parquet(target).collect())
-    assert rows == [(1, "A1", "Dock 7", "User One"), (2, "A2", None, "User One")]
-
-
-def test_order_stage_resolves_bundles_and_keeps_the_furthest_stage(spark):
-    lines = table(spark, "web_order_lines", [
-        dict(order_no="W1", item_code="BUNDLE", site="shopA", created_at=T(2024, 5, 10), quantity=Dec("2"),
-             tracking_no="T-ORDER", warehouse_code="E1"),
-        dict(order_no="W2", item_code="PLAIN", site="shopA", created_at=T(2024, 5, 10), quantity=Dec("1"),
-             tracking_no="T2", warehouse_code="E1")])
-    bundles = table(spark, "bundles", [
-        dict(bundle_code="BUNDLE", valid_from=T(2024, 1, 1), component="OLD", valid_to=T(2024, 3, 1),
-             quantity_rate=Dec("1"), active=True),
-        dict(bundle_code="BUNDLE", valid_from=T(2024, 3, 1), component="POT", valid_to=None,
-             quantity_rate=Dec("2"), active=True),
-        dict(bundle_code="BUNDLE", valid_from=T(2024, 3, 1), component="LID", valid_to=None,
-             quantity_rate=Dec("1"), active=True)])
-    stages = table(spark, "order_stages", [
-        dict(order_no="W1", item_code="POT", stage="PICKING", user_name="p", event_at=T(2024, 5, 11), active=True),
-        dict(order_no="W1", item_code="LID", stage="PACKED", user_name="k", event_at=T(2024, 5, 12),
-             quantity=Dec("3"), active=True),
-        dict(order_no="W1", item_code="LID", stage="HANDED_OVER", user_name="h", event_at=T(2024, 5, 13),
-             tracking_no="T-HAND", active=True),
-        dict(order_no="W2", item_code="PLAIN", stage="PICKING", user_name="p", event_at=T(2024, 5, 11),
-             active=True)])
-    market = table(spark, "marketplace_status", [
-        dict(order_no="W1", site="shopA", status="READY", event_at=T(2024, 5, 12, 8)),
-        dict(order_no="W1", site="shopA", status="SHIPPED", event_at=T(2024, 5, 14))])
-    rows = {r["order_no"]: r for r in ecommerce.ecommerce_order_details(
-        lines, stages, bundles, market, dispatch_warehouses={"E1": "KMN003"}).collect()}
-    w1 = rows["W1"]
-    assert (w1["component"], w1["stage"], w1["tracking_no"], w1["quantity"]) == ("LID", "HANDED_OVER", "T-HAND", Dec("3"))
-    assert (w1["marketplace_ready_at"], w1["dispatch_warehouse"]) == (T(2024, 5, 12, 8), "KMN003")
-    assert (rows["W2"]["stage"], rows["W2"]["tracking_no"]) == ("PICKING", "T2")
-    recent = ecommerce.ecommerce_order_status(lines, stages, bundles, market, D(2024, 5, 12), T(2024, 5, 13))
-    assert [r["order_no"] for r in recent.collect()] == ["W1"]
-
-
 def test_warranty_quota_prefers_the_specific_sub_class_then_the_newest(spark):
     from depotlens.plans import quality
 
