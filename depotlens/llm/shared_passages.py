@@ -30,11 +30,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import partitions, read, sorted_groups, staged
+from .common import partitions, read, sorted_groups
 
 LENGTH, PIECE = 50, 24
-#: Documents that frequent anchors are learned from, at most, and the number of them that makes an anchor frequent.
-SAMPLE, FREQUENT = 4000, 20
+#: Documents that frequent anchors are learned from, at most.
+SAMPLE = 4000
+#: An anchor is frequent when it would fill about a share alone: in this many documents of the sample, over the number of shares.
+FREQUENT = 10 * SAMPLE
+#: Stretches that a task remembers, at most, so as not to send them again.
+REMEMBERED = 300_000
 #: Bytes of text hashed together, except that a text is never split.
 CHUNK = 4_000_000
 #: Strings around one anchor that are sent together.
@@ -104,8 +108,8 @@ def _several(keys: np.ndarray) -> np.ndarray:
     return np.concatenate([same, [False]]) | np.concatenate([[False], same]) if len(keys) else np.empty(0, bool)
 
 
-def _frequent(documents: DataFrame) -> np.ndarray:
-    """Anchors in at least :data:`FREQUENT` of a random sample of documents; bounded by the sample's size."""
+def _frequent(documents: DataFrame, shares: int) -> np.ndarray:
+    """Anchors that are frequent in a random sample of documents; no more than the sample has."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in _chunks(batches):
             text, _, _, keys = anchors(texts)
@@ -115,7 +119,7 @@ def _frequent(documents: DataFrame) -> np.ndarray:
 
     chosen = documents.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE).distinct()
     found = documents.join(F.broadcast(chosen), "doc_id").select("text").mapInArrow(run, "anchor long, n long")
-    often = found.groupBy("anchor").agg(F.sum("n").alias("n")).where(F.col("n") >= FREQUENT).select("anchor")
+    often = found.groupBy("anchor").agg(F.sum("n").alias("n")).where(F.col("n") >= max(5, FREQUENT // shares)).select("anchor")
     return np.sort(often.toArrow().column("anchor").to_numpy().view(np.uint64))
 
 
@@ -126,83 +130,127 @@ def _among(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
     return known[np.minimum(np.searchsorted(known, keys), len(known) - 1)] == keys
 
 
+def _halves(keys: np.ndarray) -> np.ndarray:
+    """The upper halves of anchors.  Within a share they tell anchors apart, but for a few that do no harm."""
+    return (keys >> np.uint64(32)).astype(np.uint32)
+
+
 def _hashes(shares: int, frequent: np.ndarray):
     """The anchors of documents, packed by share; frequent ones are known to be in several documents."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in _chunks(batches):
+            ids, place = np.unique(batch.column("doc_id").to_numpy(), return_inverse=True)
             text, _, _, keys = anchors(texts)
             rare = ~_among(keys, frequent)
-            ids, keys = _distinct(batch.column("doc_id").to_numpy()[text[rare]], keys[rare])
-            share = (keys % np.uint64(shares)).astype(np.int64)
-            order = np.argsort(share, kind="stable")
-            edges = np.searchsorted(share[order], np.arange(shares + 1))
-            parts = [(n, order[a:b]) for n, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
-            yield pa.RecordBatch.from_arrays([
-                pa.array([n for n, _ in parts], pa.int32()), pa.array([ids[rows].tobytes() for _, rows in parts], pa.binary()),
-                pa.array([keys[rows].tobytes() for _, rows in parts], pa.binary())], ["share", "ids", "anchors"])
+            place, keys = _distinct(place[text[rare]].astype(np.uint32), keys[rare])
+            packed = _dealt((keys % np.uint64(shares)).astype(np.int32), shares, {"places": place, "anchors": _halves(keys)})
+            yield packed.append_column("ids", pa.array([ids.tobytes()] * shares, pa.binary()))
     return run
 
 
-def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each document, the anchors that another one has too, by their lower halves."""
+def _dealt(to: np.ndarray, shares: int, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """One row for each share, with the packed values that go to it."""
+    order = np.argsort(to, kind="stable")
+    edges = np.searchsorted(to[order], np.arange(shares + 1))
+    parts = [order[a:b] for a, b in zip(edges, edges[1:])]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.arange(shares, dtype=np.int32)),
+         *[pa.array([values[rows].tobytes() for rows in parts], pa.binary()) for values in columns.values()]],
+        ["share", *columns])
+
+
+def _unpacked(group: pa.Table, **types: type) -> list[np.ndarray]:
+    """The values of a share's packed columns."""
+    return [np.frombuffer(b"".join(group.column(name).to_pylist()), dtype) for name, dtype in types.items()]
+
+
+def _shared(shares: int):
+    """Of each share, the anchors that several documents have, packed by the share that gathers a document's anchors."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in sorted_groups(batches, "share"):
+            places, keys = _unpacked(group, places=np.uint32, anchors=np.uint32)
+            counts = [len(x) // 4 for x in group.column("places").to_pylist()]
+            known = [np.frombuffer(x, np.int64) for x in group.column("ids").to_pylist()]
+            starts = np.cumsum([0, *map(len, known)])[:-1]
+            ids, keys = _distinct(np.concatenate(known)[places + np.repeat(starts, counts)], keys)
+            common = _several(keys)
+            ids, keys = ids[common], keys[common]
+            yield _dealt((_mix(ids.view(np.uint64), ids.view(np.uint64)) % np.uint64(shares)).astype(np.int32), shares,
+                         {"ids": ids, "anchors": keys})
+    return run
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each document, the anchors that another one has too."""
     for group in sorted_groups(batches, "share"):
-        ids, keys = (np.frombuffer(b"".join(group.column(name).to_pylist()), dtype)
-                     for name, dtype in (("ids", np.int64), ("anchors", np.uint64)))
-        ids, keys = _distinct(ids, keys)
-        common = _several(keys)
-        ids, keys = ids[common], keys[common].astype(np.uint32)
-        order = np.argsort(ids, kind="stable")
-        ids, keys = ids[order], keys[order]
-        first = np.flatnonzero(np.diff(ids, prepend=ids[:1] - 1))
+        one, key = _unpacked(group, ids=np.int64, anchors=np.uint32)
+        order = np.argsort(one, kind="stable")
+        one, key = one[order], key[order]
+        first = np.flatnonzero(np.diff(one, prepend=one[:1] - 1))
         yield pa.RecordBatch.from_arrays([
-            pa.array(ids[first]), pa.array([part.tobytes() for part in np.split(keys, first[1:])] if len(ids) else [], pa.binary())],
+            pa.array(one[first]), pa.array([part.tobytes() for part in np.split(key, first[1:])] if len(one) else [], pa.binary())],
             ["doc_id", "anchors"])
 
 
-_FOUND = "share int, doc_id long, version long, start int, stop int, text binary"
+_AROUND = "share int, ids binary, versions binary, starts binary, sizes binary, text binary"
 
 
 def _around(shares: int, frequent: np.ndarray):
     """The strings around anchors that several documents have.
 
-    Of equal stretches in the batch in hand, only the first document's is sent;
-    the others are repeats, and are reported as such: without text, with the
-    end of what they cover.
+    Stretches that an earlier document in the same task has sent are repeats,
+    and are reported as such: without text, with minus their size.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent: dict[bytes, int] = {}
+
+        def is_repeat(part: bytes, doc: int) -> bool:
+            holder = sent.get(part)
+            if holder is None or doc < holder:
+                sent[part] = doc
+            return holder is not None and holder < doc
+
         for batch, texts in _chunks(batches):
+            if len(sent) > REMEMBERED:
+                sent.clear()
             ids, versions = batch.column("doc_id").to_numpy(), batch.column("version").to_numpy()
             text, start, count, keys = anchors(texts)
             often = _among(keys, frequent)
-            parts = [b"".join(x or ()) for x in batch.column("anchors").to_pylist()]
+            parts = [x or b"" for x in batch.column("anchors").to_pylist()]
             owner = np.repeat(np.arange(len(texts)), [len(x) // 4 for x in parts])
-            wanted = np.frombuffer(b"".join(parts), np.uint32)
-            wanted = np.sort(owner.astype(np.uint64) << np.uint64(32) | wanted)
-            own = _among(text.astype(np.uint64) << np.uint64(32) | (keys & np.uint64(2**32 - 1)), wanted)
+            wanted = np.sort(owner.astype(np.uint64) << np.uint64(32) | np.frombuffer(b"".join(parts), np.uint32))
+            own = _among(text.astype(np.uint64) << np.uint64(32) | _halves(keys), wanted)
             chosen = np.flatnonzero(often | own)
             chosen = chosen[np.argsort(ids[text[chosen]], kind="stable")]
-            seen: dict[bytes, int] = {}
-            rows = []
+            rows: list[list] = []
+
+            def repeat(t: int, at: int, stop: int) -> None:
+                if rows and not rows[-1][4] and rows[-1][1] == t and at <= rows[-1][2] - rows[-1][3]:
+                    rows[-1][3] = rows[-1][2] - stop
+                else:
+                    rows.append([t % shares, t, at, at - stop, b""])
+
             for t, s, n, key, split in zip(text[chosen].tolist(), start[chosen].tolist(), count[chosen].tolist(),
                                            keys[chosen].tolist(), often[chosen].tolist()):
                 part, doc = texts[t][s:s + n + LENGTH - 1], int(ids[t])
-                if seen.setdefault(part, doc) < doc:
-                    rows.append((-1, t, s, s + len(part), None))
+                if is_repeat(part, doc):
+                    repeat(t, s, s + len(part))
                 elif not split:
-                    rows.append((key % shares, t, s, 0, part))
+                    rows.append([key % shares, t, s, len(part), part])
                 else:
                     for at in range(n):
                         string = part[at:at + LENGTH]
-                        if seen.setdefault(string, doc) < doc:
-                            rows.append((-1, t, s + at, s + at + LENGTH, None))
+                        if n > 1 and is_repeat(string, doc):
+                            repeat(t, s + at, s + at + LENGTH)
                         else:
-                            rows.append((crc32(string) % shares, t, s + at, 0, string))
-            share, t, at, stop, parts = zip(*rows) if rows else [()] * 5
-            t = np.array(t, np.int64)
-            yield pa.RecordBatch.from_arrays([
-                pa.array(share, pa.int32()), pa.array(ids[t]), pa.array(versions[t]), pa.array(at, pa.int32()),
-                pa.array(stop, pa.int32()), pa.array(parts, pa.binary())],
-                ["share", "doc_id", "version", "start", "stop", "text"])
+                            rows.append([crc32(string) % shares, t, s + at, LENGTH, string])
+            rows.sort(key=lambda row: row[0])
+            share, t, at, size, parts = zip(*rows) if rows else [()] * 5
+            share, t = np.array(share, np.int32), np.array(t, np.int64)
+            packed = _dealt(share, shares, {"ids": ids[t], "versions": versions[t], "starts": np.array(at, np.int32),
+                                            "sizes": np.array(size, np.int32)})
+            edges = np.searchsorted(share, np.arange(shares + 1)).tolist()
+            yield packed.append_column("text", pa.array([b"".join(parts[a:b]) for a, b in zip(edges, edges[1:])], pa.binary()))
     return run
 
 
@@ -241,32 +289,35 @@ class SuffixFamily:
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shares of strings, sorted by share and document: what earlier documents hold already."""
-    names = ["doc_id", "version", "start", "stop"]
+    """Of each share of strings, those that an earlier document holds already."""
     for group in sorted_groups(batches, "share"):
-        ids, versions, start, stop = (group.column(name).to_numpy() for name in names)
-        if group.column("share")[0].as_py() < 0:  # found before
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (ids, versions, start, stop)], names)
-            continue
-        texts = group.column("text").to_pylist()
-        counts = np.array([len(text) for text in texts]) - LENGTH + 1
-        family, total = SuffixFamily(), np.cumsum(counts)
+        ids, versions, start, size = _unpacked(group, ids=np.int64, versions=np.int32, starts=np.int32, sizes=np.int32)
+        text, = _unpacked(group, text=np.uint8)
+
+        def repeats(row: np.ndarray, first: np.ndarray, stop: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(x) for x in (ids[row], versions[row], first, stop)],
+                                              ["doc_id", "version", "start", "stop"])
+
+        known = np.flatnonzero(size < 0)
+        yield repeats(known, start[known], start[known] - size[known])
+        offset = np.cumsum(np.maximum(size, 0)) - size
+        rows = np.flatnonzero(size > 0)
+        rows = rows[np.argsort(ids[rows], kind="stable")]
+        family, total = SuffixFamily(), np.cumsum(size[rows] - LENGTH + 1)
         a = 0
-        while a < len(ids):
+        while a < len(rows):
             b = int(np.searchsorted(total, (total[a - 1] if a else 0) + BATCH, "right"))
-            b = int(np.searchsorted(ids, ids[max(a, min(b, len(ids) - 1))], "right"))  # up to the end of a document
-            text = np.frombuffer(b"".join(texts[a:b]), np.uint8)
-            row = np.repeat(np.arange(a, b), counts[a:b])
-            place = np.arange(len(row)) - np.repeat(total[a:b] - counts[a:b] - (total[a - 1] if a else 0), counts[a:b])
-            strings = np.lib.stride_tricks.sliding_window_view(text, LENGTH)[np.arange(len(row)) + (row - a) * (LENGTH - 1)]
-            found = np.flatnonzero(family.repeats(np.ascontiguousarray(strings).view(f"S{LENGTH}").ravel(), ids[row]))
+            b = int(np.searchsorted(ids[rows], ids[rows[min(b, len(rows) - 1)]], "right"))  # up to the end of a document
+            here = rows[a:b]
+            counts = size[here] - LENGTH + 1
+            row = np.repeat(here, counts)
+            place = (np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)).astype(np.int32)
+            strings = np.lib.stride_tricks.sliding_window_view(text, LENGTH)[offset[row] + place]
+            found = np.flatnonzero(family.repeats(strings.view(f"S{LENGTH}").ravel(), ids[row]))
             row, place = row[found], place[found]
-            first = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (place[1:] != place[:-1] + 1)])) if len(row) else found
-            last = np.append(first[1:], len(row))[:len(first)] - 1
-            yield pa.RecordBatch.from_arrays([
-                pa.array(ids[row[first]]), pa.array(versions[row[first]]),
-                pa.array((start[row[first]] + place[first]).astype(np.int32)),
-                pa.array((start[row[last]] + place[last] + LENGTH).astype(np.int32))], names)
+            edge = np.concatenate([[True], (row[1:] != row[:-1]) | (place[1:] != place[:-1] + 1), [True]]) if len(row) else np.empty(0, bool)
+            first, last = np.flatnonzero(edge[:-1]), np.flatnonzero(edge[1:])
+            yield repeats(row[first], start[row[first]] + place[first], start[row[last]] + place[last] + np.int32(LENGTH))
             a = b
 
 
@@ -274,9 +325,9 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join each document's repeats into spans, and take them out of its text."""
     for batch, texts in _chunks(batches):
         spans, kept = [], []
-        for text, repeats in zip(texts, batch.column("repeats").to_pylist()):
+        for text, version, repeats in zip(texts, *(batch.column(name).to_pylist() for name in ("version", "repeats"))):
             own: list[dict[str, int]] = []
-            for start, stop in sorted((r["start"], r["stop"]) for r in repeats or ()):
+            for start, stop in sorted((r["start"], r["stop"]) for r in repeats or () if r["version"] == version):
                 if own and start <= own[-1]["stop"]:
                     own[-1]["stop"] = max(stop, own[-1]["stop"])
                 else:
@@ -304,22 +355,23 @@ def without_shared_passages(documents: DataFrame) -> DataFrame:
     from each other.  Rows without an id keep their text and remove nothing
     elsewhere.
     """
-    rows = documents.select("doc_id", "text", F.xxhash64("text").alias("version"))
-    named = rows.where(F.col("doc_id").isNotNull())
-    shares, frequent = partitions(documents.sparkSession), _frequent(named)
-
-    def dealt(parts: DataFrame, *order: str) -> DataFrame:
-        return parts.repartition(shares, "share").sortWithinPartitions("share", *order)
-
-    hashes = named.select("doc_id", "text").mapInArrow(_hashes(4 * shares, frequent), "share int, ids binary, anchors binary")
-    shared = dealt(hashes).mapInArrow(_shared, "doc_id long, anchors binary").groupBy("doc_id").agg(
-        F.collect_list("anchors").alias("anchors"))
-    around = named.join(shared, "doc_id", "left").mapInArrow(_around(4 * shares, frequent), _FOUND)
-    repeats = dealt(around, "doc_id").mapInArrow(_scan, "doc_id long, version long, start int, stop int")
-    repeats = staged(repeats.groupBy("doc_id", "version").agg(
-        F.collect_list(F.struct("start", "stop")).alias("repeats")), "repeats")
-    return rows.join(repeats, ["doc_id", "version"], "left").select("doc_id", "text", "repeats").mapInArrow(
-        _cut, "doc_id long, n_bytes long, spans array<struct<start:long,stop:long>>, kept binary")
+    rows = documents.select("doc_id", "text", F.hash("text").alias("version"))
+    named, shares = rows.where(F.col("doc_id").isNotNull()), partitions(documents.sparkSession)
+    frequent = _frequent(named, shares)
+
+    def dealt(parts: DataFrame) -> DataFrame:
+        return parts.repartition(shares, "share").sortWithinPartitions("share")
+
+    hashes = dealt(named.select("doc_id", "text").mapInArrow(
+        _hashes(shares, frequent), "share int, places binary, anchors binary, ids binary"))
+    shared = dealt(hashes.mapInArrow(_shared(shares), "share int, ids binary, anchors binary"))
+    shared = shared.mapInArrow(_gathered, "doc_id long, anchors binary")
+    around = dealt(named.join(shared, "doc_id", "left").mapInArrow(_around(shares, frequent), _AROUND))
+    repeats = around.mapInArrow(_scan, "doc_id long, version int, start int, stop int")
+    repeats = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("version", "start", "stop")).alias("repeats"))
+    # both joins are by doc_id alone, so that texts are shuffled once
+    cut = named.join(repeats, "doc_id", "left").unionByName(rows.where(F.col("doc_id").isNull()), allowMissingColumns=True)
+    return cut.mapInArrow(_cut, "doc_id long, n_bytes long, spans array<struct<start:long,stop:long>>, kept binary")
 
 
 def run_shared_passages(spark: SparkSession, folder: str) -> DataFrame:

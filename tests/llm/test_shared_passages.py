@@ -49,7 +49,7 @@ def made_up_rows():
     return rows
 
 
-@pytest.mark.parametrize("frequent", [20, 2, 10**6])
+@pytest.mark.parametrize("frequent", [40, 100, 10**6])  # over 8 shares
 def test_removed_bytes_match_a_dictionary_of_all_strings(spark, monkeypatch, frequent):
     monkeypatch.setattr(shared_passages, "FREQUENT", frequent)
     rows = made_up_rows()
@@ -70,15 +70,16 @@ def test_batches_hold_whole_documents(monkeypatch):
     monkeypatch.setattr(shared_passages, "BATCH", 60)
     rows = sorted((i, text.encode()) for i, text in made_up_rows() if text and len(text.encode()) >= LENGTH)
     ids, texts = zip(*rows)
-    share = pa.table({"share": pa.array([0] * len(ids), pa.int32()), "doc_id": ids, "version": range(len(ids)),
-                      "start": pa.array([0] * len(ids), pa.int32()), "stop": pa.array([0] * len(ids), pa.int32()),
-                      "text": pa.array(texts, pa.binary())})
+    columns = {"ids": np.array(ids), "versions": np.arange(len(ids), dtype=np.int32),
+               "starts": np.zeros(len(ids), np.int32), "sizes": np.array([len(text) for text in texts], np.int32)}
+    share = pa.table({"share": pa.array([0] * len(ids), pa.int32()), "text": pa.array(texts, pa.binary()),
+                      **{name: pa.array([x.tobytes() for x in values], pa.binary()) for name, values in columns.items()}})
     covered = [np.zeros(len(text), bool) for text in texts]
     for found in shared_passages._scan(iter(share.to_batches(max_chunksize=7))):
         for version, start, stop in zip(*(found.column(c).to_pylist() for c in ("version", "start", "stop"))):
             covered[version][start:stop] = True
     kept = sorted((i, bytes(np.frombuffer(text, np.uint8)[~gone])) for i, text, gone in zip(ids, texts, covered))
-    assert kept == [(i, left) for i, _, _, left in slow_cut([(i, text.decode()) for i, text in rows])]
+    assert kept == sorted((i, left) for i, _, _, left in slow_cut([(i, text.decode()) for i, text in rows]))
 
 
 def test_no_documents(spark):
