@@ -43,8 +43,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this module created earlier in the same call."""
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the library itself created earlier in the same run."""
     fs, hpath = _fs_path(spark, path)
     if fs.exists(hpath):
         fs.delete(hpath, True)
@@ -133,5 +133,5 @@ def delete_insert(spark: SparkSession, target_path: str, batch: DataFrame, keys:
     write_partitions(merged, staging, partition_col)
     staged = spark.read.schema(batch.schema).parquet(staging)
     write_partitions(staged.select(*target.columns), target_path, partition_col)
-    _remove_own_folder(spark, staging)
+    remove_own_folder(spark, staging)
 
