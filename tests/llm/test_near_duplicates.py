@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from depotlens.llm.components import connected_components
-from depotlens.llm.near_duplicates import near_duplicates
+from depotlens.llm.near_duplicates import near_duplicates, trees_for
 from depotlens.llm.vector_duplicates import near_duplicate_vectors
 
 DOCUMENTS = "doc_id long, text string, node string, token int"
@@ -81,3 +81,32 @@ def test_vectors_match_brute_force(spark):
     assert {i: r.component_id for i, r in got.items()} == expected
     assert {i: r.n_links for i, r in got.items()} == {i: sum(i in link for link in links) for i in expected}
     assert near_duplicate_vectors(table.limit(0), "vec_id", "embedding").collect() == []
+
+
+def test_trees_reach_their_recall():
+    """One made-up pair at the threshold, followed down many simulated trees."""
+    pick = np.random.default_rng(5)
+    similarity, levels = 0.8, 8
+    paths = np.ones(20_000, int)
+    for _ in range(levels):
+        children = paths + pick.binomial(paths, 1 / similarity - 1)
+        paths = pick.binomial(children, similarity)
+    together = (paths > 0).mean()
+    for recall in (0.9, 0.995):
+        trees = trees_for(recall, similarity, levels)
+        assert 1 - (1 - together) ** trees > recall - 0.01 and 1 - (1 - together) ** (trees - 1) < recall + 0.01
+
+
+def test_texts_from_one_template(spark):
+    """Made-up texts that share four fifths of their words; only true pairs may link, and the stated recall is met."""
+    pick = random.Random(2)
+    frame = [f"t{i}" for i in range(300)]
+    rows = []
+    for pair in range(400):
+        own = [f"{pair}o{i}" for i in range(50)]
+        for copy in range(2):
+            rows.append((2 * pair + copy, " ".join(frame + own + [f"{pick.random()}" for _ in range(20)]), "", 0))
+    links = {(2 * p, 2 * p + 1) for p in range(400)}
+    got = near_duplicates(spark.createDataFrame(rows, DOCUMENTS), percent=86, recall=0.99, small=50).collect()
+    found = {(r.component_id, r.doc_id) for r in got if not r.kept}
+    assert found <= links and len(found) >= 0.99 * len(links)

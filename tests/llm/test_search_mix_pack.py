@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from depotlens.llm.mixing import apportion, capped_targets, mix, mixed_documents
+from depotlens.llm.mixing import apportion, capped_targets, mix, mixed_documents, shard_quotas
 from depotlens.llm.packing import TextEncoder, best_fit_decreasing, encode_texts, pack_documents
 from depotlens.llm.top_k import fixed_point, top_k
 from depotlens.llm.vectors import usable
@@ -76,6 +76,17 @@ def test_mix_reaches_targets(spark):
     assert mix(table.limit(0)).collect() == []
 
 
+def test_small_sources_reach_their_targets_in_a_large_mix():
+    sizes = [10**9, 150, 4 * 10**8, 1, 70_000]
+    targets = capped_targets(sizes, [5, 2, 1, 5, 2], 3)
+    quotas = shard_quotas(targets, sizes, 3, 8)
+    assert targets[1] == 450 and [q[-1] for q in quotas] == [round(t) for t in targets]
+    assert all(0 <= a <= b for q in quotas for a, b in zip(q, q[1:]))
+    for q, target in zip(quotas, targets):  # whole blocks spread a large source over all shards
+        if target > 10**8:
+            assert all(abs(b - a - target / 8) < 3 * 1336 for a, b in zip([0, *q], q))
+
+
 def test_best_fit_takes_the_tightest_sequence():
     lengths = np.random.default_rng(6).integers(1, 101, 400)
     sequence, offset = best_fit_decreasing(lengths, 100)
