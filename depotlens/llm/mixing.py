@@ -4,8 +4,10 @@ The mix is dealt out in blocks with equal numbers of words.  Each block goes
 to the source with the highest quotient of its target and 2n + 1, where n is
 the number of blocks it already has; one training shard after the other is
 filled that way, which gives every source a whole number of blocks in each.
-A source then fills its blocks with its documents in a seeded random order,
-starting again from the first when all are used.
+What is left of a source's target, less than a block or all of a small source,
+is added to one of the shards in words.  A source then fills its words with its
+documents in a seeded random order, starting again from the first when all are
+used.
 """
 
 from __future__ import annotations
@@ -19,10 +21,10 @@ from pyspark.sql import functions as F
 
 from .common import read, staged, with_row_keys, word_count
 
-#: Blocks in the whole mix, at most; a source is off its target by about half a block.
+#: Blocks in the whole mix, at most.
 BLOCKS = 2**20
 WEIGHTS = (5, 2, 1)
-_PLAN = "source string, source_size long, target double, blocks long, shard_ends array<long>"
+_PLAN = "source string, source_size long, target double, taken_words long, shard_ends array<long>"
 
 
 def capped_targets(sizes: Sequence[int], weights: Sequence[float], most: float) -> list[float]:
@@ -57,6 +59,25 @@ def apportion(targets: Sequence[float], blocks: int) -> list[int]:
     return dealt
 
 
+def shard_quotas(targets: Sequence[float], sizes: Sequence[int], most: int, shards: int,
+                 blocks: int = BLOCKS) -> list[list[int]]:
+    """For each source, how many words it fills up to the end of every shard.
+
+    Whole blocks are apportioned.  The remainder of a target, which may be all
+    of it, goes to a shard that differs from source to source.
+    """
+    block = max(1, -(-sum(sizes) // blocks))
+    total = sum(sizes) // block
+    dealt = [apportion(targets, total * (n + 1) // shards) for n in range(shards)]
+    quotas = []
+    for i, (target, size) in enumerate(zip(targets, sizes)):
+        words = min(int(target + 0.5), most * size)
+        rest = words - dealt[-1][i] * block
+        quotas.append([min(words, max(0, dealt[n][i] * block + (rest if n >= i % shards or rest < 0 else 0)))
+                       for n in range(shards)])
+    return quotas
+
+
 def mix(documents: DataFrame, weights: Sequence[float] = WEIGHTS, most: int = 3, shards: int = 8,
         seed: int = 17) -> DataFrame:
     """What the mix takes of each document.
@@ -92,12 +113,9 @@ def _mixed_rows(documents: DataFrame, weights: Sequence[float] = WEIGHTS, most:
     sizes = [r.words for r in sources]
     each = [w for w, _ in zip(itertools.cycle(weights), sources)]
     targets = capped_targets(sizes, each, most)
-    block = max(1, -(-sum(sizes) // BLOCKS))
-    total = sum(sizes) // block
-    filled = [apportion(targets, total * (n + 1) // shards) for n in range(shards)]
-    plan = [(r.source, r.words, targets[i], min(filled[-1][i], most * r.words // block),
-             [dealt[i] * block for dealt in filled]) for i, r in enumerate(sources)]
-    plan = documents.sparkSession.createDataFrame(plan, _PLAN).withColumn("taken_words", F.col("blocks") * block)
+    quotas = shard_quotas(targets, sizes, most, shards)
+    plan = [(r.source, r.words, targets[i], quotas[i][-1], quotas[i]) for i, r in enumerate(sources)]
+    plan = documents.sparkSession.createDataFrame(plan, _PLAN)
 
     before = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = parts.select("source", "bucket", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("offset"))
