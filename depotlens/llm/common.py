@@ -7,10 +7,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
+from ..sources.sinks import remove_own_folder
 
 #: ASCII white space, which separates words in every operator of this package.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -26,21 +28,69 @@ def work_path(spark: SparkSession, label: str) -> str:
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def staged(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to the shared work area and read it back.
+#: Removes the shuffle files of a query once it has ended.
+_REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: What :func:`staged` has written and nobody has discarded.
+_scratch: list[str] = []
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a new folder of the shared work area and read it back.
 
     This cuts the lineage, so a lost executor never makes earlier steps run
-    again, and gives the next step a table with known size.  The files stay in
-    the work area, as results may still be read from them.
+    again, and gives the next step a table with known size.  The shuffle files
+    behind the table go once it is written.
     """
+    return _write(df, work_path(df.sparkSession, label))
+
+
+def _write(df: DataFrame, path: str) -> DataFrame:
+    spark = df.sparkSession
+    before = spark.conf.get(_REMOVE_SHUFFLES, "false")
+    spark.conf.set(_REMOVE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_REMOVE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def staged(df: DataFrame, label: str) -> DataFrame:
+    """As :func:`stored`, for a table that an operator needs until its result is written (see :func:`discard_scratch`)."""
     path = work_path(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    _scratch.append(path)
+    return _write(df, path)
+
+
+def discard_scratch(documents: DataFrame) -> None:
+    """Delete the intermediate tables of all operators called so far in this program.
+
+    Nothing happens while ``documents`` itself still reads one of them; any
+    other result that does must have been written by now.
+    """
+    names = [path.rsplit("/", 1)[-1] for path in _scratch]
+    if names and not any(name in file for file in documents.inputFiles() for name in names):
+        while _scratch:
+            remove_own_folder(documents.sparkSession, _scratch.pop())
 
 
 def with_row_keys(documents: DataFrame) -> DataFrame:
-    """Each row as ``document``, with a unique ``row`` number that stays the same in later reads."""
-    return staged(documents.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "rows")
+    """Each row as ``document``, with a unique ``row`` number that stays the same in later reads.
+
+    The number is made of the row's file and its place there.  Rows that come
+    straight from files are not copied; others are written first.  One row per
+    file passes through the Spark driver, which lists the files anyway.
+    """
+    try:
+        files = documents.select("_metadata.file_path")
+    except AnalysisException:
+        documents = staged(documents, "rows")
+        files = documents.select("_metadata.file_path")
+    names = sorted(r.file_path for r in files.distinct().collect())
+    numbers = documents.sparkSession.createDataFrame(list(enumerate(names)), "file long, path string")
+    rows = documents.select(F.struct(*documents.columns).alias("document"), F.col("_metadata.file_path").alias("path"),
+                            F.col("_metadata.row_index").alias("index"))
+    return rows.join(F.broadcast(numbers), "path").select((F.col("file") * 2**40 + F.col("index")).alias("row"), "document")
 
 
 def partitions(spark: SparkSession) -> int:

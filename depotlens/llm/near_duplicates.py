@@ -12,6 +12,8 @@ by their minwise tokens, then on the full sets; larger ones branch again.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,12 @@ from .components import connected_components
 
 #: Minwise tokens kept of each document.
 TOKENS = 64
+#: A large node with at least this part of its parent's documents is not worth another level.
+STUCK = 0.9
+#: Full sets compared at once, at most.
+TOGETHER = 700
+#: Documents whose nodes are small after so many levels need no further trees.
+SHALLOW = 2
 _RANDOM = np.random.default_rng(20240229)
 _FACTORS = _RANDOM.integers(0, 2**63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _MASKS = _RANDOM.integers(0, 2**63, TOKENS, dtype=np.uint64)
@@ -91,6 +99,20 @@ def _sets(width: int):
     return run
 
 
+def trees_for(recall: float, similarity: float, levels: int) -> int:
+    """Trees that find a pair at the threshold with a probability of ``recall``, even at the last level.
+
+    At each level a pair shares a token with a probability of ``similarity``,
+    and sometimes has two tokens to share.  From the last level up, this gives
+    the chance that some path keeps it together.
+    """
+    together, second = 1.0, 1 / similarity - 1
+    for _ in range(levels):
+        parted = 1 - similarity * together
+        together = 1 - (1 - second) * parted - second * parted**2
+    return max(1, ceil(log(1 - recall) / log(1 - together))) if together < 1 else 1
+
+
 def _children(similarity: float) -> F.Column:
     """The one or two children of column ``node`` that a document's tokens lead to."""
     def child(label: str) -> F.Column:
@@ -188,7 +210,7 @@ def _by_node(rows: DataFrame) -> DataFrame:
 
 
 def _crowded_links(crowded: DataFrame, sets: DataFrame, percent: int, small: int) -> DataFrame:
-    """Links within nodes that stayed large to the last level.
+    """Links within large nodes that hardly shrink any more, or not enough up to the last level.
 
     Their documents are nearly all alike.  Each is compared with one pivot of
     its node, which settles those that link with it.  The few others are
@@ -197,7 +219,7 @@ def _crowded_links(crowded: DataFrame, sets: DataFrame, percent: int, small: int
     pivots = crowded.groupBy("node").agg(F.min_by("doc", F.xxhash64("node", "doc")).alias("pivot"))
     pivots = staged(pivots.join(sets, pivots.pivot == sets.doc)
                     .select("node", "pivot", F.col("shingles").alias("pivot_shingles")), "pivots")
-    members = staged(crowded.join(sets, "doc"), "members")
+    members = crowded.join(sets, "doc")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -230,8 +252,35 @@ def _crowded_links(crowded: DataFrame, sets: DataFrame, percent: int, small: int
     return links.unionByName(_by_node(pairs).mapInArrow(_linked(percent, "far"), "a long, b long"))
 
 
-def near_duplicates(documents: DataFrame, percent: int = 80, width: int = 5, trees: int = 6,
-                    small: int = 700, levels: int = 12) -> DataFrame:
+def _grow(tokens: DataFrame, similarity: float, trees: range, small: int,
+          levels: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Grow trees over documents, given by their minwise tokens.
+
+    Returns the small nodes and the crowded ones, both as ``node`` and ``doc``,
+    and the documents that were in a large node below :data:`SHALLOW` levels.
+    """
+    active = tokens.select("doc", "tokens", F.explode(F.array(*map(F.lit, trees))).alias("node"),
+                           F.lit(None).cast("long").alias("above"))
+    leaves, crowded, deep = [], [], tokens.select("doc").limit(0)
+    for level in range(1, levels + 1):
+        paths = staged(active.select("doc", _children(similarity).alias("node"), "above").distinct(), "paths")
+        sizes = paths.groupBy("node").agg(F.count("*").alias("count"), F.max("above").alias("above")).where("count > 1")
+        here = staged(paths.select("doc", "node").join(staged(sizes, "sizes"), "node"), "shared-nodes")
+        leaves.append(here.where(F.col("count") <= small).select("node", "doc"))
+        # branching would only multiply a group of near copies that hardly shrinks
+        stuck = F.coalesce(F.col("count") >= STUCK * F.col("above"), F.lit(False)) | F.lit(level == levels)
+        crowded.append(here.where((F.col("count") > small) & stuck).select("node", "doc"))
+        large = here.where((F.col("count") > small) & ~stuck).select("node", "doc", F.col("count").alias("above"))
+        if level == SHALLOW:
+            deep = staged(here.where(F.col("count") > small).select("doc").distinct(), "deep")
+        if large.isEmpty():
+            break
+        active = large.join(tokens, "doc")
+    return reduce(DataFrame.unionByName, leaves), reduce(DataFrame.unionByName, crowded), deep
+
+
+def near_duplicates(documents: DataFrame, percent: int = 80, width: int = 5, recall: float = 0.999,
+                    small: int = 2000, levels: int = 10) -> DataFrame:
     """Group documents whose shingle sets are similar.
 
     ``documents`` needs ``doc_id`` (long) and ``text``; other columns are
@@ -240,9 +289,10 @@ def near_duplicates(documents: DataFrame, percent: int = 80, width: int = 5, tre
     that links lead to) and ``kept`` (whether that is the document itself).
 
     Every pair that shares a small node is confirmed on the full sets, so no
-    link is wrong.  A pair at the threshold misses each other in one tree with
-    a probability of at most about 1 - ``percent``/100 where texts are
-    unrelated, and in all ``trees`` trees almost never.
+    link is wrong.  There are as many trees as it takes to find a pair at the
+    threshold with a probability of ``recall``: a few for all documents, and
+    more for those whose nodes stay large, so that a pair must keep together
+    for up to ``levels`` levels.
 
     Texts that are null or have no words have no shingles, link with nothing
     and are kept.  Rows that repeat a doc_id give one result row each.
@@ -255,28 +305,20 @@ def near_duplicates(documents: DataFrame, percent: int = 80, width: int = 5, tre
                      .agg(F.min("doc_id").alias("doc"), F.min("tokens").alias("tokens")), "classes")
     tokens = classes.select("doc", "tokens")
 
-    active = tokens.select("doc", "tokens", F.explode(F.sequence(F.lit(1), F.lit(trees))).alias("node"))
-    level, leaves, crowded = 0, None, None
-    while True:
-        level += 1
-        active = staged(active.select("doc", _children(similarity).alias("node")).distinct(), "paths")
-        sizes = staged(active.groupBy("node").count().where("count > 1"), "sizes")
-        here = staged(active.join(sizes, "node"), "shared-nodes")
-        leaf = here.where(F.col("count") <= small).select("node", "doc")
-        leaves = leaf if leaves is None else leaves.unionByName(leaf)
-        if sizes.where(F.col("count") > small).isEmpty():
-            break
-        large = here.where(F.col("count") > small).select("node", "doc")
-        if level == levels:
-            crowded = large
-            break
-        active = large.join(tokens, "doc")
-
+    shallow, all_trees = (trees_for(recall, similarity, depth) for depth in (SHALLOW, levels))
+    leaves, crowded, deep = _grow(tokens, similarity, range(shallow), small, levels)
+    if all_trees > shallow and not deep.isEmpty():
+        more = _grow(tokens.join(deep, "doc", "left_semi"), similarity, range(shallow, all_trees), small, levels)
+        leaves, crowded = leaves.unionByName(more[0]), crowded.unionByName(more[1])
     alike = _by_node(leaves.join(tokens, "doc")).mapInArrow(_alike(similarity), "node long, doc long")
     alike = staged(alike.distinct(), "alike")
+    # full sets take more room than tokens, so large groups are compared by way of a pivot
+    many = staged(alike.groupBy("node").count().where(F.col("count") > TOGETHER).select("node"), "many")
+    crowded = staged(crowded.unionByName(alike.join(many, "node", "left_semi")), "crowded")
+    alike = alike.join(many, "node", "left_anti")
+    crowded = None if crowded.isEmpty() else crowded
     wanted = alike.select("doc")
     if crowded is not None:
-        crowded = staged(crowded, "crowded")
         wanted = wanted.unionByName(crowded.select("doc"))
     # a merge join at every size: the wanted documents grow with the table, and none of its tasks hold them all
     wanted = staged(wanted.distinct(), "wanted").hint("merge")
@@ -284,7 +326,7 @@ def near_duplicates(documents: DataFrame, percent: int = 80, width: int = 5, tre
                   .mapInArrow(_sets(width), "doc long, shingles binary"), "sets")
     links = _by_node(alike.join(sets, "doc")).mapInArrow(_linked(percent), "a long, b long")
     if crowded is not None:
-        links = links.unionByName(_crowded_links(crowded, sets, percent, small))
+        links = links.unionByName(_crowded_links(crowded, sets, percent, min(small, TOGETHER)))
 
     components = connected_components(links).withColumnRenamed("id", "doc")
     groups = staged(classes.select("digest", "doc").join(components, "doc", "left")
