@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import partitions, read, sorted_groups
+from .common import partitions, read, sorted_groups, staged
 
 LENGTH, PIECE = 50, 24
 #: Documents that frequent anchors are learned from, at most.
@@ -365,7 +365,7 @@ def without_shared_passages(documents: DataFrame) -> DataFrame:
     hashes = dealt(named.select("doc_id", "text").mapInArrow(
         _hashes(shares, frequent), "share int, places binary, anchors binary, ids binary"))
     shared = dealt(hashes.mapInArrow(_shared(shares), "share int, ids binary, anchors binary"))
-    shared = shared.mapInArrow(_gathered, "doc_id long, anchors binary")
+    shared = staged(shared.mapInArrow(_gathered, "doc_id long, anchors binary"), "shared-anchors")
     around = dealt(named.join(shared, "doc_id", "left").mapInArrow(_around(shares, frequent), _AROUND))
     repeats = around.mapInArrow(_scan, "doc_id long, version int, start int, stop int")
     repeats = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("version", "start", "stop")).alias("repeats"))
