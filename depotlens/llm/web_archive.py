@@ -7,9 +7,11 @@ out by key range, and in each range a loser tree merges the runs.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
-import zlib
+import itertools
 from collections.abc import Iterator, Sequence
+from typing import BinaryIO
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -20,22 +22,24 @@ from .common import partitions, read, staged, work_path
 
 #: Shorter payloads are stored again rather than referred to.
 LEAST_SHARED = 1000
-#: Keeps an archive small enough to be read in one piece.
-PAGES_IN_ARCHIVE = 10_000
+#: Payload bytes that an archive holds at most, unless a single page is longer.
+ARCHIVE_BYTES = 2**28
+#: Pages are archived with others of their size: up to 64 KB, 512 KB, 4 MB, 32 MB, and longer ones.
+SIZES = [2**16, 2**19, 2**22, 2**25]
+#: Index entries that one task merges, on average.
+RANGE_ENTRIES = 200_000
 _ID = "urn:page:"
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _ENTRY = ("url_key string, captured_at string, page_id long, payload_bytes long, payload_digest string, "
           "record_type string, refers_to long, run string")
 
 
-def _refers_to(pages: DataFrame) -> DataFrame:
-    """``page_id`` and ``refers_to`` of the pages whose payload a page with a larger id repeats."""
-    payloads = staged(pages.where(F.octet_length("html") >= LEAST_SHARED)
-                      .select("page_id", F.sha1("html").alias("digest")), "payloads")
-    last = staged(payloads.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n"))
-                  .where("n > 1"), "repeated")
-    return staged(payloads.join(last, "digest").where("page_id <> refers_to").select("page_id", "refers_to").distinct(),
-                  "revisits")
+def _revisits(payloads: DataFrame) -> DataFrame:
+    """``page``, ``digest`` and ``refers_to`` of the pages whose payload a page with a larger id repeats."""
+    last = staged(payloads.groupBy("digest").agg(F.max("page").alias("refers_to"), F.count("*").alias("n"))
+                  .where("n > 1 AND refers_to IS NOT NULL"), "repeated")
+    return staged(payloads.join(last, "digest").where("NOT page <=> refers_to").select("page", "digest", "refers_to")
+                  .distinct(), "revisits")
 
 
 def _record(captured_at: Column) -> Column:
@@ -43,6 +47,9 @@ def _record(captured_at: Column) -> Column:
     def line(name: str, *value: Column | str) -> Column:
         return F.concat(F.lit(name + ": "), *[F.lit(v) if isinstance(v, str) else v for v in value], F.lit("\r\n"))
 
+    def record_id(page: str) -> list[Column | str]:
+        return ["<" + _ID, F.coalesce(F.col(page).cast("string"), F.lit("")), ":", F.col("digest"), ">"]
+
     payload = F.coalesce("html", F.lit(""))
     revisit = F.col("refers_to").isNotNull()
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"),
@@ -51,10 +58,10 @@ def _record(captured_at: Column) -> Column:
     url = F.regexp_replace(F.coalesce("url", F.lit("")), r"[\x00-\x20\x7f]", "%20")
     return F.concat(
         F.lit("WARC/1.1\r\n"), line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
-        line("WARC-Record-ID", "<" + _ID, F.col("page_id").cast("string"), ">"), line("WARC-Date", captured_at),
+        line("WARC-Record-ID", *record_id("page_id")), line("WARC-Date", captured_at),
         F.when(url != "", line("WARC-Target-URI", url)).otherwise(""),
-        line("WARC-Payload-Digest", "sha1:", F.sha1(payload)),
-        F.when(revisit, F.concat(line("WARC-Refers-To", "<" + _ID, F.col("refers_to").cast("string"), ">"),
+        line("WARC-Payload-Digest", "sha1:", F.col("digest")),
+        F.when(revisit, F.concat(line("WARC-Refers-To", *record_id("refers_to")),
                                  line("WARC-Profile", _REVISIT))).otherwise(""),
         F.lit("Content-Type: application/http; msgtype=response\r\n"),
         line("Content-Length", F.octet_length(block).cast("string")), F.lit("\r\n"), block)
@@ -67,10 +74,23 @@ def write_archives(pages: DataFrame, path: str, captured_at: Column) -> None:
     with the largest page_id holds the payload and the others refer to it.
     Null html is an empty payload, a null url leaves the address out, and
     ``captured_at`` is text in ISO format.  Repeated rows give a record each.
+    A record's id is made of page_id and payload digest, so a page_id may be
+    null or stand for several payloads.
     """
-    pages = pages.select("page_id", "url", "html").join(_refers_to(pages), "page_id", "left")
-    (pages.select(_record(captured_at).alias("value")).write.option("lineSep", "\r\n\r\n")
-     .option("compression", "gzip").option("maxRecordsPerFile", PAGES_IN_ARCHIVE).text(path))
+    length = F.coalesce(F.octet_length("html"), F.lit(0))
+    size = sum(((length > limit).cast("int") for limit in SIZES), F.lit(0))
+    pages = pages.select("page_id", "url", "html", F.sha1(F.coalesce("html", F.lit(""))).alias("digest"),
+                         (length >= LEAST_SHARED).alias("long"), size.alias("size"))
+    payloads = staged(pages.where("long").select(F.col("page_id").alias("page"), "digest", "size"), "payloads")
+    revisits = _revisits(payloads.select("page", "digest"))
+    found = pages.join(revisits.withColumnRenamed("digest", "repeated"), F.col("long") & (
+        F.col("digest") == F.col("repeated")) & F.col("page_id").eqNullSafe(F.col("page")), "left")
+    sizes = {0} | {r.size for r in payloads.select("size").distinct().collect()}
+    for n in sorted(sizes):
+        records = ARCHIVE_BYTES // SIZES[n] if n < len(SIZES) else 1
+        (found.where(F.col("size") == n).select(_record(captured_at).alias("value"))
+         .write.mode("append" if n else "error").option("lineSep", "\r\n\r\n").option("compression", "gzip")
+         .option("maxRecordsPerFile", records).text(path))
 
 
 def url_key(url: str) -> str:
@@ -83,22 +103,24 @@ def url_key(url: str) -> str:
     return ",".join(reversed(host.split("."))) + ")" + (parts.path or "/") + ("?" + parts.query if parts.query else "")
 
 
-def read_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Headers and block of each record of an archive."""
-    start = 0
-    while start < len(data):
-        end = data.index(b"\r\n\r\n", start)
-        version, *lines = data[start:end].decode("utf-8", "replace").split("\r\n")
-        if not version.startswith("WARC/"):
-            raise ValueError(f"no WARC record at byte {start}")
-        headers = dict(line.split(": ", 1) for line in lines)
-        stop = end + 4 + int(headers["Content-Length"])
-        yield headers, data[end + 4:stop]
-        start = stop + 4
+def read_records(archive: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Headers and block of each record of an unpacked archive, one at a time."""
+    while version := archive.readline():
+        if not version.startswith(b"WARC/"):
+            raise ValueError(f"no WARC record before byte {archive.tell()}")
+        headers = {}
+        while (line := archive.readline()) not in (b"\r\n", b""):
+            name, _, value = line.decode("utf-8", "replace").rstrip("\r\n").partition(": ")
+            headers[name] = value
+        block = archive.read(int(headers["Content-Length"]))
+        if archive.read(4) != b"\r\n\r\n":
+            raise ValueError(f"incomplete record {headers['WARC-Record-ID']}")
+        yield headers, block
 
 
-def _page(name: str) -> int:
-    return int(name.strip("<>").removeprefix(_ID))
+def _page(name: str) -> int | None:
+    page = name.strip("<>").removeprefix(_ID).partition(":")[0]
+    return int(page) if page else None
 
 
 def _entry(headers: dict[str, str], block: bytes) -> tuple:
@@ -111,6 +133,12 @@ def _entry(headers: dict[str, str], block: bytes) -> tuple:
             digest, headers["WARC-Type"], _page(headers["WARC-Refers-To"]) if revisit else None)
 
 
+def _order(entry: Sequence) -> tuple:
+    """Sort key of an index entry: address, time and page, null ids first."""
+    address, time, page = entry[:3]
+    return address, time, page is not None, page or 0
+
+
 def _batch(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
     columns = [*zip(*rows)] or [[]] * len(schema)
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
@@ -120,11 +148,11 @@ _SCHEMA = pa.schema([(c.split()[0], pa.int64() if c.endswith("long") else pa.str
 
 
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sorted index entries of each archive."""
+    """Sorted index entries of each archive, which is unpacked record by record."""
     for batch in batches:
         for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
-            data = zlib.decompress(content.as_buffer(), 16 + zlib.MAX_WBITS)
-            rows = sorted((_entry(*record) for record in read_records(data)), key=lambda r: r[:3])
+            with gzip.open(pa.BufferReader(content.as_buffer())) as archive:
+                rows = sorted((_entry(*record) for record in read_records(archive)), key=_order)
             yield _batch([(*row, path) for row in rows], _SCHEMA)
 
 
@@ -155,16 +183,16 @@ def merge_runs(runs: Sequence[Sequence[tuple]]) -> Iterator[tuple]:
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Entries of one key range: collect its part of each run, and merge."""
+    """Entries of one key range, which come run by run and sorted in each: merge the runs."""
     runs: dict[str, list[tuple]] = {}
+    n = 0
     for batch in batches:
-        for *key, size, digest, kind, refers_to, run in zip(*(c.to_pylist() for c in batch.columns)):
-            runs.setdefault(run, []).append((tuple(key), (size, digest, kind, refers_to or 0, run)))
-    for rows in runs.values():
-        rows.sort()  # already in order unless blocks of the run came in another one; then sorting is linear
-    merged = [(*key, *rest[:3], rest[3] if rest[2] == "revisit" else None, rest[4])
-              for key, rest in merge_runs([*runs.values()])]
-    yield _batch(merged, _SCHEMA)
+        for entry in zip(*(column.to_pylist() for column in batch.columns)):
+            runs.setdefault(entry[-1], []).append((_order(entry), n, entry))  # n settles ties
+            n += 1
+    merged = merge_runs([*runs.values()])
+    while rows := [entry for _, _, entry in itertools.islice(merged, 10_000)]:
+        yield _batch(rows, _SCHEMA)
 
 
 def capture_history(spark: SparkSession, path: str) -> DataFrame:
@@ -172,12 +200,14 @@ def capture_history(spark: SparkSession, path: str) -> DataFrame:
 
     Payload digests are checked.  Returns ``page_id``, ``payload_bytes``,
     ``payload_digest``, ``record_type`` (response or revisit), ``refers_to``,
-    ``url_key``, ``captured_at`` and the archive's path, ``run``.
+    ``url_key``, ``captured_at`` and the archive's path, ``run``.  There are
+    more key ranges the more entries there are, so each fits in one task.
     """
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     entries = staged(files.mapInArrow(_index, _ENTRY), "index")
-    ranges = entries.repartitionByRange(partitions(spark), "url_key", "captured_at", "page_id")
-    return ranges.mapInArrow(_merge, _ENTRY).select(
+    order = ["url_key", "captured_at", "page_id"]
+    ranges = entries.repartitionByRange(max(partitions(spark), entries.count() // RANGE_ENTRIES), *order, "run")
+    return ranges.sortWithinPartitions("run", *order).mapInArrow(_merge, _ENTRY).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at", "run")
 
 
