@@ -10,11 +10,10 @@ markup declares as something else than the article goes too; lines inside an
 
 from __future__ import annotations
 
-import bisect
 import html as markup
 import os.path
 import re
-from collections import defaultdict
+from collections import defaultdict, deque
 from collections.abc import Iterator
 from urllib.parse import urlsplit
 
@@ -27,6 +26,8 @@ from pyspark.sql import functions as F
 from .common import partitions, read, sorted_groups, staged
 
 ARTICLE, OTHER, FRAME = 0, 1, 2
+#: Bits kept at once when two pages are aligned (32 MB).
+STEP_BITS = 2**28
 
 #: Elements whose content is not text of the page.
 RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "object", "select"}
@@ -54,7 +55,9 @@ ENDS = ({"li": ({"li"}, _NOT_IN_LIST)} | dict.fromkeys(("dt", "dd"), ({"dt", "dd
 #: Each new block ends a paragraph, so only inline elements can stand open in one.
 _PARAGRAPH = ({"p"}, BLOCKS | {"td", "th", "button"})
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:"[^"]*"|'[^']*'|[^\s>"'][^\s>]*+)?)*+)>|<[!?][^>]*>""", re.S)
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*"|'[^']*'|[^\s>"'][^\s>]*+)?)*+)(?:>|(\Z))|<[!?][^>]*+(?:>|(\Z))""", re.S)
+#: From the first tag that the page never closes on, a tag ends before the next one starts.
+_SHORT_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/<>]*+)([^<>]*+)>|<[!?][^<>]*+>", re.S)
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 
 
@@ -73,15 +76,18 @@ def _declared_frame(name: str, attributes: str, in_article: bool) -> bool:
     return False
 
 
-def _first_ended(stack: list[tuple[str, int]], name: str) -> int:
-    """Place of the outermost open element that a new ``name`` ends, or the stack's length."""
-    first = len(stack)
-    for ended, limits in (ENDS.get(name, _PARAGRAPH), _PARAGRAPH) if name in ENDS or name in BLOCKS else ():
-        for i in range(first - 1, -1, -1):
-            if stack[i][0] in ended:
-                first = i
-            elif stack[i][0] in limits:
+def _first_ended(places: dict[str, list[int]], ended: set[str], limits: set[str]) -> int | None:
+    """Place of the outermost open element in ``ended`` that stands in no open element of ``limits`` further in."""
+    found = [own for name in ended if (own := places.get(name))]
+    if not found:
+        return None
+    limit = max((own[-1] for name in limits - ended if (own := places.get(name))), default=-1)
+    first = None
+    for own in found:
+        for place in reversed(own):
+            if place < limit:
                 break
+            first = place if first is None else min(first, place)
     return first
 
 
@@ -90,8 +96,9 @@ def text_lines(page: str | None) -> list[tuple[str, int]]:
     page = page or ""
     lines: list[tuple[str, int]] = []
     parts: list[str] = []
-    stack: list[tuple[str, int]] = []
-    region, at = OTHER, 0
+    stack: list[tuple[str, int]] = []  # open elements, and the region around each
+    places: dict[str, list[int]] = defaultdict(list)  # where in the stack elements of a name are
+    region, at, pattern = OTHER, 0, _TAG
 
     def close_block() -> None:
         text = " ".join(markup.unescape("".join(parts)).split())
@@ -99,15 +106,20 @@ def text_lines(page: str | None) -> list[tuple[str, int]]:
             lines.append((text, region))
         parts.clear()
 
-    def close_from(first: int) -> None:
+    def close_from(first: int | None) -> None:
         nonlocal region
-        if first < len(stack):
+        if first is not None:
             if stack[first][1] != region:
                 close_block()
             region = stack[first][1]
+            for name, _ in stack[first:]:
+                places[name].pop()
             del stack[first:]
 
-    while found := _TAG.search(page, at):
+    while found := pattern.search(page, at):
+        if pattern is _TAG and (found[4] is not None or found[5] is not None):
+            pattern = _SHORT_TAG
+            continue
         parts.append(page[at:found.start()])
         at = found.end()
         end, name = found[1], (found[2] or "").lower()
@@ -118,14 +130,17 @@ def text_lines(page: str | None) -> list[tuple[str, int]]:
         elif name in ("br", "td", "th"):
             parts.append(" ")
         if end:
-            close_from(next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), len(stack)))
+            close_from(places[name][-1] if places[name] else None)
         elif name in RAW:
             if name == "svg" and found[3].endswith("/"):
                 continue
             close = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
             at = close.end() if close else len(page)
         elif name not in ("html", "head", "body"):
-            close_from(_first_ended(stack, name))
+            if name in ENDS:
+                close_from(_first_ended(places, *ENDS[name]))
+            if name in ENDS or name in BLOCKS:
+                close_from(_first_ended(places, *_PARAGRAPH))
             if name in VOID or found[3].endswith("/") and name not in BLOCKS:
                 continue
             inside = region
@@ -135,6 +150,7 @@ def text_lines(page: str | None) -> list[tuple[str, int]]:
                 inside = ARTICLE
             if inside != region:
                 close_block()
+            places[name].append(len(stack))
             stack.append((name, region))
             region = inside
     parts.append(page[at:])
@@ -142,27 +158,54 @@ def text_lines(page: str | None) -> list[tuple[str, int]]:
     return lines
 
 
+def _steps(a: list[int], b: list[int]) -> Iterator[int]:
+    """After each line of ``a``, a bit for each line of ``b``: 0 where a longest common subsequence so far gets longer."""
+    places: dict[int, int] = defaultdict(int)
+    for j, line in enumerate(b):
+        places[line] |= 1 << j
+    row = every = (1 << len(b)) - 1
+    for line in a:
+        met = row & places[line]
+        row = (row + met | row - met) & every
+        yield row
+
+
+def _lengths(a: list[int], b: list[int]) -> np.ndarray:
+    """Length of a longest common subsequence of ``a`` and the first 0, 1, 2... lines of ``b``."""
+    last = deque(_steps(a, b), maxlen=1)[0].to_bytes(-(-len(b) // 8), "little")
+    same = np.unpackbits(np.frombuffer(last, np.uint8), count=len(b), bitorder="little")
+    return np.concatenate([[0], np.cumsum(same == 0)])
+
+
+def _aligned(a: list[int], b: list[int]) -> list[tuple[int, int]]:
+    if len(a) > 1 and len(a) * len(b) > STEP_BITS:
+        half = len(a) // 2
+        cut = int(np.argmax(_lengths(a[:half], b) + _lengths(a[half:][::-1], b[::-1])[::-1]))
+        return _aligned(a[:half], b[:cut]) + [(half + i, cut + j) for i, j in _aligned(a[half:], b[cut:])]
+    rows = [row.to_bytes(-(-len(b) // 8), "little") for row in _steps(a, b)]
+    i, j, found = len(a) - 1, len(b) - 1, []
+    while i >= 0 and j >= 0:
+        byte, bit = j >> 3, 1 << (j & 7)
+        if rows[i][byte] & bit:
+            j -= 1
+        elif i and not rows[i - 1][byte] & bit:
+            i -= 1
+        else:
+            found.append((i, j))
+            i, j = i - 1, j - 1
+    return found[::-1]
+
+
 def common_lines(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
-    """Positions in ``a`` and in ``b`` of a longest common subsequence."""
-    places = defaultdict(list)
-    for j in range(len(b) - 1, -1, -1):
-        places[b[j]].append(j)
-    lasts: list[int] = []  # the smallest end in b of a common subsequence of each length
-    ends: list[tuple] = []
-    for i, line in enumerate(a):
-        for j in places.get(line, ()):
-            n = bisect.bisect_left(lasts, j)
-            step = (i, j, ends[n - 1] if n else None)
-            if n == len(lasts):
-                lasts.append(j)
-                ends.append(step)
-            else:
-                lasts[n], ends[n] = j, step
-    found, step = [], ends[-1] if ends else None
-    while step:
-        found.append(step[:2])
-        step = step[2]
-    return [i for i, _ in reversed(found)], [j for _, j in reversed(found)]
+    """Positions in ``a`` and in ``b`` of a longest common subsequence.
+
+    A line of ``a`` is compared with all lines of ``b`` at once, as bits of one
+    number.  Long pages are halved where the two halves have most in common.
+    """
+    both = set(a) & set(b)
+    own_a, own_b = ([i for i, line in enumerate(lines) if line in both] for lines in (a, b))
+    pairs = _aligned([a[i] for i in own_a], [b[j] for j in own_b])
+    return [own_a[i] for i, _ in pairs], [own_b[j] for _, j in pairs]
 
 
 def _address(url: str | None) -> tuple[str, str]:
