@@ -117,8 +117,7 @@ def monthly_demand_forecast(delivery_notes: DataFrame, demand_forecasts: DataFra
     with deliveries in the twelve months before it, using all history before
     that month.
     """
-    # Both series are small (item x month) and feed four feature builds and
-    # two fits; a reliable checkpoint computes each once.
+    # Both series are small (item x month) and are read more than once.
     units = monthly_units(delivery_notes).checkpoint()
     plans = monthly_plans(demand_forecasts).checkpoint()
     s_pred = _index(first_forecast_month)
@@ -126,17 +125,16 @@ def monthly_demand_forecast(delivery_notes: DataFrame, demand_forecasts: DataFra
     validation = last_train
     first = units.agg(F.min("m")).first()[0]
     train_anchors = list(range(min(last_train, last_train if first is None else first + 1), last_train + 1))
-    fit_rows = feature_rows(units, plans, [a for a in train_anchors if a <= validation - 3])
-    val_rows = feature_rows(units, plans, [validation])
-    model = _model(max_iter).fit(fit_rows)
-    scored = model.transform(val_rows)
+    # built once for both fits, the validation and the prediction
+    rows = feature_rows(units, plans, [*train_anchors, s_pred]).checkpoint()
+    model = _model(max_iter).fit(rows.where(F.col("s") <= validation - 3))
+    scored = model.transform(rows.where(F.col("s") == validation))
     errors = scored.agg(*[F.sum(F.abs(_blend(w) - F.col("label"))).alias(f"w{i}")
                           for i, w in enumerate(BLENDS)]).first()
     # the lowest weight wins ties, so the plain mean is kept unless the model beats it
     weight = BLENDS[min(range(len(BLENDS)), key=lambda i: errors[f"w{i}"])]
-    final = _model(max_iter).fit(feature_rows(units, plans, train_anchors))
-    to_predict = feature_rows(units, plans, [s_pred])
-    out = final.transform(to_predict).select("item_code", "target_m", _blend(weight).alias("forecast"))
+    final = _model(max_iter).fit(rows.where(F.col("s") <= last_train))
+    out = final.transform(rows.where(F.col("s") == s_pred)).select("item_code", "target_m", _blend(weight).alias("forecast"))
     month = F.make_date((F.col("target_m") / 12).cast("int"), (F.col("target_m") % 12 + 1).cast("int"), F.lit(1))
     return out.select("item_code", month.alias("month"), F.col("forecast").cast("double").alias("forecast"))
 

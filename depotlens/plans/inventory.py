@@ -322,9 +322,10 @@ def run_warehouse_code_alternate_match(spark: SparkSession, source_dir: str) ->
 
 
 def stock_snapshot_by_region(ledger_entries: DataFrame, warehouse_configs: DataFrame,
-                             as_of: dt.date = dt.date(2024, 11, 15)) -> DataFrame:
+                             as_of: dt.date = dt.date(2024, 11, 15), transit_regions: bool = False) -> DataFrame:
     """Stock on hand per item split into north, centre and south main stock,
-    rework, e-commerce and transit.
+    rework, e-commerce and transit.  With ``transit_regions`` transit stock is
+    also split by the region it is bound for.
 
     Stock is first summed per item and warehouse value (map-side, so a hot
     item or warehouse costs one partial row per task); only the small result
@@ -342,14 +343,15 @@ def stock_snapshot_by_region(ledger_entries: DataFrame, warehouse_configs: DataF
     def part(cond):
         return F.coalesce(F.sum(F.when(cond, F.col("qty"))), zero).cast("decimal(38,4)")
 
-    main = F.col("warehouse_type") == "MAIN"
+    main, transit = F.col("warehouse_type") == "MAIN", F.col("warehouse_type") == "TRANSIT"
+    bound = [part(transit & (F.col("region") == region)).alias(f"transit_{region.lower()}") for region in ("MB", "MT", "MN")]
     out = lines.groupBy("item_code").agg(
         part(main & (F.col("region") == "MB")).alias("main_mb"),
         part(main & (F.col("region") == "MT")).alias("main_mt"),
         part(main & (F.col("region") == "MN")).alias("main_mn"),
         part(F.col("warehouse_type") == "REWORK").alias("rework"),
         part(F.col("warehouse_type") == "ECOM").alias("ecom"),
-        part(F.col("warehouse_type") == "TRANSIT").alias("transit"))
+        part(transit).alias("transit"), *(bound if transit_regions else []))
     return out.withColumn("on_hand", (F.col("main_mb") + F.col("main_mt") + F.col("main_mn")).cast("decimal(38,4)"))
 
 

@@ -298,25 +298,30 @@ def forward_plan(demand_forecasts: DataFrame, as_of: dt.date, months: int = 6,
     return rows.groupBy("item_code").agg(*cols)
 
 
-def open_order_supply(order_lines: DataFrame, as_of: dt.date, booked_months: int = 4) -> DataFrame:
-    """Per item: booked blanket-order units due M..M+booked_months-1 and the
-    approved, undelivered sales backlog."""
-    start = as_of.replace(day=1)
-    end = common.add_months(start, booked_months)
+def open_order_supply(order_lines: DataFrame, as_of: dt.date, booked_months: int = 4, road_months: int = 6) -> DataFrame:
+    """Per item, from one pass over the open order lines:
+
+    * purchases on the road (see :func:`on_road_lines`) due in M, M+1, ...: ``on_road_m0``, ``on_road_m1``, ...
+    * booked blanket-order units in the same way (``booked_m0``, ...) and their sum, ``booked_blanket``
+    * the approved, undelivered sales backlog
+    """
     delivered = F.coalesce("delivered", F.lit(0))
-    open_qty = F.col("ordered") - delivered
-    lines = order_lines.where(~F.col("closed") & (F.col("ordered") > delivered))
-    booked = ((F.col("order_kind") == "K") & (F.col("due_date") >= F.lit(start)) & (F.col("due_date") < F.lit(end)))
-    backlog = (F.col("order_kind") == "V") & F.col("approved")
+    open_qty = F.greatest(F.col("ordered") - delivered, F.lit(0))
+    due = month_offset(F.col("due_date"), F.lit(as_of.replace(day=1)).cast("date"))
+    kind = F.col("order_kind")
+    road = (kind == "B") & F.col("approved") & (delivered == 0)
+    cols = [sum_if(road & (due == k), F.col("ordered"), "decimal(38,4)").alias(f"on_road_m{k}") for k in range(road_months)]
+    cols += [sum_if((kind == "K") & (due == k), open_qty, "decimal(38,4)").alias(f"booked_m{k}") for k in range(booked_months)]
+    lines = order_lines.where(~F.col("closed"))
     return lines.groupBy(code("item_code").alias("item_code")).agg(
-        sum_if(booked, open_qty, "decimal(38,4)").alias("booked_blanket"),
-        sum_if(backlog, open_qty, "decimal(38,4)").alias("sales_backlog"))
+        *cols, sum_if((kind == "K") & due.between(0, booked_months - 1), open_qty, "decimal(38,4)").alias("booked_blanket"),
+        sum_if((kind == "V") & F.col("approved"), open_qty, "decimal(38,4)").alias("sales_backlog"))
 
 
 def stock_replenishment(item_master: DataFrame, demand_forecasts: DataFrame, delivery_notes: DataFrame,
                         order_lines: DataFrame, ledger_entries: DataFrame, warehouse_configs: DataFrame,
                         as_of: dt.date = DEFAULT_AS_OF, cost_history: DataFrame | None = None,
-                        service_levels: DataFrame | None = None) -> DataFrame:
+                        service_levels: DataFrame | None = None, max_item_group: int = 400) -> DataFrame:
     """Per item: demand history, forecast error, levels, stock position by
     region, open supply, latest purchase terms, need, order date, alerts and
     trend, in one sheet.
@@ -324,8 +329,8 @@ def stock_replenishment(item_master: DataFrame, demand_forecasts: DataFrame, del
     Position follows the replenishment convention: on hand is main stock of
     the three regions; the total adds e-commerce, rework and purchases on the
     road.  Every input is reduced to one row per item before the joins, so the
-    sheet is a chain of item-keyed lookups.  Discontinued items without any
-    stock are left out.  When a ``cost_history`` or
+    sheet is a chain of item-keyed lookups.  Items without any stock are left
+    out when they are discontinued or had no demand in fifteen months.  When a ``cost_history`` or
     ``service_levels`` history is given, the cost and the safety factor in
     force on the run date replace the item master's values.
     """
@@ -333,9 +338,9 @@ def stock_replenishment(item_master: DataFrame, demand_forecasts: DataFrame, del
     # once, feeds the demand error, the history columns, this month and the
     # trend, instead of four shuffles of the notes.
     actuals = monthly_actuals(delivery_notes, as_of, -12, 2).checkpoint()
-    demand = demand_history_error(delivery_notes, demand_forecasts, item_master, as_of, actuals=actuals)
-    attrs = common.items(item_master).select(
-        "item_code", "item_name", "industry_code", "class_1", "discontinued", "standard_cost",
+    demand = demand_history_error(delivery_notes, demand_forecasts, item_master, as_of, max_item_group, actuals=actuals)
+    attrs = common.items(item_master).where(F.col("item_group") < max_item_group).select(
+        "item_code", "item_name", "industry_code", "class_1", "discontinued", "standard_cost", "moq",
         F.coalesce("make_days", F.lit(0)).alias("make"), F.coalesce("transit_days", F.lit(0)).alias("transit_days"),
         F.coalesce("safety_factor", F.lit(0)).cast("decimal(18,4)").alias("factor"))
     run_end = moment(dt.datetime.combine(as_of + dt.timedelta(days=1), dt.time()))
@@ -350,8 +355,7 @@ def stock_replenishment(item_master: DataFrame, demand_forecasts: DataFrame, del
             "item_code", F.col("safety_factor").cast("decimal(18,4)").alias("_factor"))
         attrs = (attrs.join(levels, "item_code", "left")
                  .withColumn("factor", F.coalesce("_factor", "factor")).drop("_factor"))
-    stock = stock_snapshot_by_region(ledger_entries, warehouse_configs, as_of)
-    supply = on_road_purchases(order_lines, as_of)
+    stock = stock_snapshot_by_region(ledger_entries, warehouse_configs, as_of, transit_regions=True)
     purchase = latest_purchase_per_item(order_lines).select(
         "item_code", "supplier_no", "buyer", "currency", F.col("price").alias("last_price"))
     trend = demand_trend_flags(delivery_notes, item_master, as_of, actuals=actuals).select("item_code", "trend")
@@ -361,8 +365,9 @@ def stock_replenishment(item_master: DataFrame, demand_forecasts: DataFrame, del
                   .select("item_code", F.col("actual").cast("decimal(38,4)").alias("delivered_this_month")))
     plan = forward_plan(demand_forecasts, as_of)
     orders = open_order_supply(order_lines, as_of)
-    sheet = (demand.join(attrs, "item_code").join(stock, "item_code", "left")
-             .join(supply, "item_code", "left").join(purchase, "item_code", "left")
+    figures = [c for c in demand.columns if c != "item_code"]
+    sheet = (attrs.join(demand.withColumn("_demanded", F.lit(True)), "item_code", "left").fillna(0, figures)
+             .join(stock, "item_code", "left").join(purchase, "item_code", "left")
              .join(trend, "item_code", "left").join(history, "item_code", "left")
              .join(this_month, "item_code", "left").join(plan, "item_code", "left")
              .join(orders, "item_code", "left"))
@@ -374,7 +379,7 @@ def stock_replenishment(item_master: DataFrame, demand_forecasts: DataFrame, del
         (F.col("make") + F.col("transit_days")).alias("lead_days"),
         round_whole(F.col("mad").cast("decimal(18,0)") * F.col("factor")).alias("safety"),
         round_whole(F.coalesce("on_hand", zero)).alias("on_hand_units"),
-        round_whole(F.coalesce("_on_road", zero)).alias("on_road"))
+        round_whole(sum((F.coalesce(c, zero) for c in orders.columns if c.startswith("on_road_m")), zero)).alias("on_road"))
     sheet = sheet.select(
         "*",
         (d * F.col("transit_days")).alias("min_level"),
@@ -382,10 +387,14 @@ def stock_replenishment(item_master: DataFrame, demand_forecasts: DataFrame, del
         (d * F.col("lead_days")).alias("sum_min"), (2 * d * F.col("lead_days")).alias("sum_max"),
         (F.col("on_hand_units") + round_whole(F.coalesce("ecom", zero)) + round_whole(F.coalesce("rework", zero))
          + F.col("on_road")).alias("total"))
-    sheet = sheet.where((F.col("total") != 0) | ~F.coalesce("discontinued", F.lit(False)))
+    sheet = sheet.where((F.col("total") != 0) | F.col("_demanded") & ~F.coalesce("discontinued", F.lit(False)))
     sheet = sheet.withColumn("rop", F.col("sum_min") + F.col("safety"))
     ratio = F.try_divide(F.col("total") - F.col("rop"), d)
     days = F.when(d == 0, zero).otherwise(round_whole(ratio))
+
+    def value(units: F.Column) -> F.Column:
+        return (F.coalesce("standard_cost", zero) * units).cast("decimal(38,4)")
+
     return sheet.select(
         "item_code", "item_name", "industry_code", "class_1", "actual_6m", "actual_prev6m", "forecast_next3",
         "hist_daily", "daily", "mad", "lead_days", "safety", "min_level", "max_level", "sum_min", "sum_max",
@@ -395,12 +404,17 @@ def stock_replenishment(item_master: DataFrame, demand_forecasts: DataFrame, del
         (F.col("rop") - F.col("total")).alias("need"), days.alias("days"),
         F.when((d != 0) & (F.abs(ratio) <= 10_000), F.date_add(F.lit(as_of).cast("date"), days.cast("int")))
         .alias("order_date"),
-        (F.coalesce("standard_cost", zero) * F.col("on_hand_units")).cast("decimal(38,4)").alias("stock_value"),
+        value(F.col("on_hand_units")).alias("stock_value"),
+        value(F.greatest(F.col("rop") - F.col("total"), zero)).alias("need_value"),
+        value(F.col("min_level")).alias("min_value"), value(F.col("max_level")).alias("max_value"),
         F.greatest(F.col("min_level") - F.col("on_hand_units"), zero).alias("short_of_min"),
         F.greatest(F.col("on_hand_units") - F.col("max_level"), zero).alias("over_max"),
         F.greatest(F.col("sum_min") - F.col("total"), zero).alias("short_of_sum_min"),
         F.greatest(F.col("total") - F.col("sum_max"), zero).alias("over_sum_max"),
         _in_days("on_hand_units").alias("on_hand_days"), _in_days("total").alias("total_days"),
+        *[_in_days(level).alias(f"{level}_days") for level in ("safety", "min_level", "max_level", "sum_min", "sum_max")],
+        F.coalesce("actual_m12", zero).cast("decimal(38,4)").alias("delivered_same_month_last_year"),
+        *[F.coalesce(c, zero).cast("decimal(38,4)").alias(c) for c in ("transit_mb", "transit_mt", "transit_mn")], "moq",
         "supplier_no", "buyer", "currency", "last_price", "trend",
         *[F.coalesce(F.col(c), F.lit(0).cast("decimal(38,4)")).alias(c) for c in extra])
 

@@ -218,6 +218,49 @@ def test_sheet_takes_cost_and_safety_factor_in_force_on_the_run_date(spark):
     assert (row["mad"], row["safety"], plain["safety"]) == (10, 20, 10)
 
 
+def test_sheet_lists_stock_without_demand_and_supply_by_month(spark):
+    as_of = D(2024, 11, 15)
+    item = dict(item_name="Kettle", item_group=100, item_type="S", discontinued=False, make_days=20, transit_days=10,
+                safety_factor=Dec("1"), standard_cost=Dec("5"), stock_account="1561", modified_at=T(2024, 1, 1))
+    items = table(spark, "item_master", [dict(item, item_code="STOCK"), dict(item, item_code="NOTHING"),
+                                         dict(item, item_code="PART", item_group=500), dict(item, item_code="SOLD")])
+    forecasts = table(spark, "demand_forecasts", [
+        dict(item_code="SOLD", region="MB", month=D(2024, 11, 1), quantity=Dec("900"), created_at=T(2023, 1, 1))])
+    notes = table(spark, "delivery_notes", [dict(
+        note_line_id=1, note_no="N1", order_no="O", customer_no="C1", warehouse="W1", cost_center="CC1",
+        dispatched_at=T(2023, 11, 10), item_code="SOLD", delivered=Dec("7"), created_at=T(2023, 11, 10))])
+    posted = dict(company=1, entry_date=D(2024, 11, 1), account="1561", entry_type="N", subtype="A", amount=Dec("0"),
+                  created_at=T(2024, 11, 1))
+    ledger = table(spark, "ledger_entries", [
+        dict(posted, entry_id=1, item_code="STOCK", warehouse="W1", quantity=Dec("10")),
+        dict(posted, entry_id=2, item_code="STOCK", warehouse="W2", quantity=Dec("4")),
+        dict(posted, entry_id=3, item_code="PART", warehouse="W1", quantity=Dec("9"))])
+    place = dict(company=1, from_date=D(2020, 1, 1), active=True, modified_at=T(2020, 1, 1))
+    configs = table(spark, "warehouse_configs", [
+        dict(place, config_id=1, warehouse="W1", warehouse_name="Main", region="MB", warehouse_type="MAIN"),
+        dict(place, config_id=2, warehouse="W2", warehouse_name="Road", region="MN", warehouse_type="TRANSIT")])
+    line = dict(order_no="P", partner_no="S1", item_code="SOLD", warehouse="W1", cost_center="CC1", approved=True,
+                closed=False, order_date=D(2024, 10, 1), currency="VND", price=Dec("1"), created_at=T(2024, 10, 1),
+                modified_at=T(2024, 10, 1))
+    orders = table(spark, "order_lines", [
+        dict(line, line_id=1, order_kind="B", ordered=Dec("20"), due_date=D(2024, 11, 30)),
+        dict(line, line_id=2, order_kind="B", ordered=Dec("30"), delivered=Dec("0"), due_date=D(2025, 1, 1)),
+        dict(line, line_id=3, order_kind="B", ordered=Dec("40"), delivered=Dec("1"), due_date=D(2025, 1, 1)),
+        dict(line, line_id=4, order_kind="K", ordered=Dec("8"), delivered=Dec("3"), due_date=D(2024, 12, 1)),
+        dict(line, line_id=5, order_kind="V", ordered=Dec("8"), delivered=Dec("9"), due_date=D(2024, 12, 1))])
+    rows = {r["item_code"]: r for r in replenishment.stock_replenishment(
+        items, forecasts, notes, orders, ledger, configs, as_of).collect()}
+    assert set(rows) == {"STOCK", "SOLD"}
+    stock, sold = rows["STOCK"], rows["SOLD"]
+    assert (stock["on_hand"], stock["total"], stock["transit_mn"], stock["transit_mb"], stock["daily"]) == (10, 10, 4, 0, 0)
+    assert (sold["on_road_m0"], sold["on_road_m1"], sold["on_road_m2"], sold["on_road"], sold["total"]) == (20, 0, 30, 50, 50)
+    assert (sold["booked_m1"], sold["booked_blanket"], sold["sales_backlog"]) == (5, 5, 0)
+    # 900 units in 90 days are 10 a day; 7 units delivered that nobody planned are an error of 7 / 12, rounded to 1
+    assert (sold["daily"], sold["mad"], sold["sum_min"], sold["need"]) == (10, 1, 300, 251)
+    assert (sold["need_value"], sold["min_value"], sold["max_value"]) == (1255, 500, 2000)
+    assert sold["delivered_same_month_last_year"] == 7
+
+
 def test_listed_customers_move_to_another_cost_centre_until_a_cut_off(spark):
     tariffs = table(spark, "freight_tariffs", [dict(
         tariff_id=1, carrier="CAR1", province="P30", volume_from=Dec("0"), volume_to=Dec("10"),
