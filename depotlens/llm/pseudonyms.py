@@ -9,6 +9,7 @@ which have no such format, get keyed digests.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from .common import read
 
+KEY_SETTING = "depotlens.pseudonym.key"
 ROUNDS = 8
 #: Dates are permuted within the 17 * 4297 days from this one, which end with 2099-12-31.
 FIRST_DAY, SPANS, SPAN_DAYS = "1900-01-01", 17, 4297
@@ -130,7 +132,7 @@ def _date(value: Column, key: str) -> Column:
 
 
 def _address_name(value: Column, key: str) -> Column:
-    return F.concat(F.lit("user-"), F.left(_keyed(key, F.lower(value)), F.lit(12)), F.lit("@mail.invalid"))
+    return F.concat(F.lit("user-"), F.left(_keyed(key, F.lower(value)), F.lit(32)), F.lit("@mail.invalid"))
 
 
 def _number(value: Column, key: str) -> Column:
@@ -143,7 +145,7 @@ def _number(value: Column, key: str) -> Column:
         country = F.left(digits, F.greatest(F.length(digits) - 10, F.lit(0)))
         return F.concat(country, _let(number, lambda own: _digits_permuted(own, key)))
 
-    return (F.when(matches("access_key"), F.concat(F.lit("key-"), F.left(_keyed(key, value), F.lit(12))))
+    return (F.when(matches("access_key"), F.concat(F.lit("key-"), F.left(_keyed(key, value), F.lit(32))))
             .when(matches("ipv4"), _address(value, key))
             .when(matches("date"), _date(value, key))
             .when(matches("identity") | matches("phone") | matches("long_phone"),
@@ -174,7 +176,19 @@ def pseudonymise(documents: DataFrame, key: str) -> DataFrame:
     return _replaced(named, _NUMBER, text.rlike("[0-9]") | text.contains("AKIA"), _number, key)
 
 
+def session_key(spark: SparkSession) -> str:
+    """The secret in the setting ``depotlens.pseudonym.key``.
+
+    Where it is unset, a key is drawn and set for the rest of the session; equal
+    values then get equal pseudonyms in this session only.
+    """
+    key = spark.conf.get(KEY_SETTING, None)
+    if not key:
+        key = secrets.token_hex(32)
+        spark.conf.set(KEY_SETTING, key)
+    return key
+
+
 def run_pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents with pseudonyms; the key is the setting ``depotlens.pseudonym.key``."""
-    key = spark.conf.get("depotlens.pseudonym.key", "change this key")
-    return pseudonymise(read(spark, folder, "documents"), key)
+    """All documents with pseudonyms under the session's key."""
+    return pseudonymise(read(spark, folder, "documents"), session_key(spark))

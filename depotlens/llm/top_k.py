@@ -3,12 +3,14 @@
 The components of all vectors are split into slices; a slice's list holds the
 inner products of that part alone.
 
-1. Each list gives its best entries.  Their full scores are computed, and a
-   query's k-th best is its cutoff: no result can score less.
-2. The cutoff, spread evenly over the slices, is sent out.  A vector whose
-   slices all score less than their share can't reach the cutoff, so the
-   entries above it are sufficient.
-3. Only those entries are scored in full.
+1. Each query meets one group of vectors.  Each list gives its best entries,
+   their full scores are computed, and the k-th best is the query's cutoff: no
+   result can score less.
+2. The cutoff, spread evenly over the slices, is sent out to all groups.  A
+   vector whose slices all score less than their share can't reach the cutoff,
+   so the entries above it are sufficient.
+3. Only those entries get full scores.  The best so far raise the cutoff for the
+   blocks that follow.
 """
 
 from __future__ import annotations
@@ -17,11 +19,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .common import partitions, read, staged
-from .vectors import n_blocks, packed, unpack, usable
+from .vectors import dealt, n_blocks, n_groups, packed, unpack, usable
 
 QUERY_ROWS = 1024
 NO_CUTOFF = -2**63
@@ -45,34 +47,61 @@ def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     return near[np.lexsort((ids[near], -scores[near]))[:k]]
 
 
-def _search(k: int, slices: int, final: bool):
-    """Entries of a pair of blocks: the best of each list, or with ``final`` those above the cutoffs."""
+class _Queries:
+    """A block of queries with the best entries found so far."""
+
+    def __init__(self, ids: np.ndarray, matrix: np.ndarray, with_cutoffs: bool):
+        self.ids = ids
+        self.cutoffs = matrix[:, -1] if with_cutoffs else None
+        self.matrix = matrix[:, :-1] if with_cutoffs else matrix
+        self.best = [(np.empty(0, np.int64), np.empty(0, np.int64))] * len(ids)
+
+    def meet(self, ids: np.ndarray, x: np.ndarray, k: int, slices: int) -> None:
+        q = self.matrix
+        if np.abs(q).sum(axis=1).max() * np.abs(x).max() >= EXACT:
+            q, x = q.astype(np.int64), x.astype(np.int64)
+        parts = _slices(q.shape[1], slices)
+        lists = [q[:, s] @ x[:, s].T for s in parts]
+        for i, query in enumerate(self.ids):
+            known, scores = self.best[i]
+            if self.cutoffs is None:
+                entries = np.unique(np.concatenate([_best(own[i], ids, k + 1) for own in lists]))
+            else:
+                cutoff = max(self.cutoffs[i], scores[-1]) if len(scores) == k else self.cutoffs[i]
+                enough = np.zeros(len(ids), bool)
+                for own in lists:
+                    enough |= own[i] >= cutoff / len(parts)
+                entries = np.flatnonzero(enough)
+            entries = entries[ids[entries] != query]
+            if len(entries):
+                totals = sum(own[i][entries] for own in lists).astype(np.int64)
+                known, scores = np.concatenate([known, ids[entries]]), np.concatenate([scores, totals])
+                top = _best(scores, known, k)
+                self.best[i] = known[top], scores[top]
+
+    def found(self) -> pa.RecordBatch:
+        ids, scores = (np.concatenate(c) for c in zip(*self.best))
+        queries = np.repeat(self.ids, [len(known) for known, _ in self.best])
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in (queries, ids, scores)], ["query_id", "vec_id", "score"])
+
+
+def _search(k: int, slices: int, with_cutoffs: bool):
+    """The best entries of each query block that a task keeps, among the vectors that pass by."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[_Queries] = []
+        dim = None
         for batch in batches:
             for n in range(batch.num_rows):
-                queries, q = unpack(batch.column("query_ids")[n], batch.column("query_data")[n])
-                ids, x = unpack(batch.column("ids")[n], batch.column("data")[n])
-                if final:
-                    cutoffs, q = q[:, -1], q[:, :-1]
-                if np.abs(q).sum(axis=1).max() * np.abs(x).max() >= EXACT:
-                    q, x = q.astype(np.int64), x.astype(np.int64)
-                parts = _slices(q.shape[1], slices)
-                lists = [q[:, s] @ x[:, s].T for s in parts]
-                rows: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-                for i, query in enumerate(queries):
-                    if final:
-                        enough = np.zeros(len(ids), bool)
-                        for scores in lists:
-                            enough |= scores[i] >= cutoffs[i] / len(parts)
-                        entries = np.flatnonzero(enough)
-                    else:
-                        entries = np.unique(np.concatenate([_best(scores[i], ids, k + 1) for scores in lists]))
-                    entries = entries[ids[entries] != query]
-                    totals = x[entries] @ q[i]
-                    top = _best(totals, ids[entries], k)
-                    rows.append((np.full(len(top), query), ids[entries][top], totals[top].astype(np.int64)))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows)],
-                                                 ["query_id", "vec_id", "score"])
+                if (length := batch.column("dim")[n].as_py()) != dim:
+                    yield from (queries.found() for queries in held)
+                    held, dim = [], length
+                ids, matrix = unpack(batch.column("ids")[n], batch.column("data")[n])
+                if batch.column("held")[n].as_py():
+                    held.append(_Queries(ids, matrix, with_cutoffs))
+                else:
+                    for queries in held:
+                        queries.meet(ids, matrix, k, slices)
+        yield from (queries.found() for queries in held)
     return run
 
 
@@ -85,31 +114,36 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, slices: int = 2) -
     ``vec_id`` and ``score``, ties to the smaller vec_id; a query with fewer
     than k other vectors gets them all, one without any gets no row.
 
-    Queries and vectors meet in pairs of blocks, each in one task that returns
-    at most k entries a query.
+    A task keeps a group of queries, lets a group of vectors pass by, and
+    returns at most k entries a query.
     """
     spark = vectors.sparkSession
     vector_blocks, query_blocks = n_blocks(vectors.count(), least=6), n_blocks(queries.count(), QUERY_ROWS)
     tiles = staged(packed(vectors, vector_blocks), "vectors")
+    groups = n_groups(tiles, vector_blocks, 4 * partitions(spark))
+    tiles = tiles.withColumn("group", F.col("block") % groups)
 
-    def search(asked: DataFrame, extra: int, final: bool) -> DataFrame:
-        asked = packed(asked, query_blocks).select(
-            (F.col("dim") - extra).alias("dim"), F.col("block").alias("i"), F.col("ids").alias("query_ids"),
-            F.col("data").alias("query_data"), F.explode(F.sequence(F.lit(0), F.lit(vector_blocks - 1))).alias("j"))
-        there = tiles.select("dim", F.col("block").alias("j"), "ids", "data",
-                             F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("i"))
-        pairs = asked.join(there, ["dim", "i", "j"]).repartition(
-            min(vector_blocks * query_blocks, 4 * partitions(spark)), "dim", "i", "j")
-        found = pairs.mapInArrow(_search(k, slices, final), _FOUND)
+    def best(held: DataFrame, passing: DataFrame, tasks: int, with_cutoffs: bool) -> DataFrame:
+        found = dealt(held, passing, tasks).mapInArrow(_search(k, slices, with_cutoffs), _FOUND)
         order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
-    first = search(queries, 0, False)
+    first = best(packed(queries, query_blocks).withColumn("task", F.col("block") % groups),
+                 tiles.where(F.col("group") < query_blocks).withColumnRenamed("group", "task"), groups, False)
     cutoffs = first.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("cutoff"))
     cut = F.coalesce(F.col("cutoff"), F.lit(NO_CUTOFF)).cast("double")
-    with_cutoff = queries.join(staged(cutoffs, "cutoffs"), "id", "left").select(
-        "id", F.concat("vector", F.array(cut)).alias("vector"))
-    return search(with_cutoff, 1, True).select("query_id", "rank", "vec_id", "score")
+    asked = staged(packed(queries.join(staged(cutoffs, "cutoffs"), "id", "left").select(
+        "id", F.concat("vector", F.array(cut)).alias("vector")), query_blocks), "queries")
+    query_groups = n_groups(asked, query_blocks, 1)
+
+    def each(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    held = asked.withColumn("dim", F.col("dim") - 1).select("*", each(groups).alias("group")).withColumn(
+        "task", F.col("block") % query_groups * groups + F.col("group")).drop("group")
+    passing = tiles.select("*", each(query_groups).alias("i")).withColumn(
+        "task", F.col("i") * groups + F.col("group")).drop("i", "group")
+    return best(held, passing, groups * query_groups, True).select("query_id", "rank", "vec_id", "score")
 
 
 def fixed_point(vectors: DataFrame, one: int) -> DataFrame:

@@ -9,6 +9,7 @@ recomputed in double precision.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from .common import forest, partitions, read, staged
 from .components import connected_components
-from .vectors import n_blocks, packed, unpack, usable
+from .vectors import dealt, n_blocks, n_groups, packed, unpack, usable
 
 TILE = 2048
 #: 127 * 127 * EXACT_DIMS is below 2**24, so such sums are exact in single precision.
@@ -65,30 +66,44 @@ def _tile_links(x: _Quantised, y: _Quantised, rows: slice, columns: slice, least
     return i[near], j[near]
 
 
+def _links(ids: np.ndarray, x: _Quantised, other_ids: np.ndarray, y: _Quantised, least: float) -> pa.RecordBatch:
+    """Number of links and a linked vector for each vector of two blocks, or of one block with itself."""
+    same, n = x is y, len(ids)
+    if not same:
+        ids = np.concatenate([ids, other_ids])
+    links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
+    for r in range(0, n, TILE):
+        for c in range(r if same else 0, len(y.unit), TILE):
+            a, b = _tile_links(x, y, slice(r, min(r + TILE, n)), slice(c, min(c + TILE, len(y.unit))), least)
+            if same:
+                a, b = a[a < b], b[a < b]
+            else:
+                b = b + n
+            if len(a):
+                links += np.bincount(a, minlength=len(ids)) + np.bincount(b, minlength=len(ids))
+                root = forest(len(ids), np.concatenate([a, np.arange(len(ids))]), np.concatenate([b, root]))
+    found = np.flatnonzero(links)
+    return pa.RecordBatch.from_arrays([pa.array(ids[found]), pa.array(links[found]), pa.array(ids[root[found]])],
+                                      ["id", "links", "root"])
+
+
 def _compare(least: float):
+    """Compare passing blocks with the held ones; a task without passing blocks compares the held ones with each other."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, _Quantised]] = []
+        dim = None
         for batch in batches:
             for k in range(batch.num_rows):
+                if (length := batch.column("dim")[k].as_py()) != dim:
+                    held, dim = [], length
                 ids, matrix = unpack(batch.column("ids")[k], batch.column("data")[k])
-                x, same = _Quantised(matrix), batch.column("i")[k] == batch.column("j")[k]
-                y, n = x, len(ids)
-                if not same:
-                    more, matrix = unpack(batch.column("other_ids")[k], batch.column("other_data")[k])
-                    y, ids = _Quantised(matrix), np.concatenate([ids, more])
-                links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
-                for r in range(0, n, TILE):
-                    for c in range(r if same else 0, len(y.unit), TILE):
-                        a, b = _tile_links(x, y, slice(r, min(r + TILE, n)), slice(c, min(c + TILE, len(y.unit))), least)
-                        if same:
-                            a, b = a[a < b], b[a < b]
-                        else:
-                            b = b + n
-                        if len(a):
-                            links += np.bincount(a, minlength=len(ids)) + np.bincount(b, minlength=len(ids))
-                            root = forest(len(ids), np.concatenate([a, np.arange(len(ids))]), np.concatenate([b, root]))
-                found = np.flatnonzero(links)
-                yield pa.RecordBatch.from_arrays([pa.array(ids[found]), pa.array(links[found]),
-                                                  pa.array(ids[root[found]])], ["id", "links", "root"])
+                block = ids, _Quantised(matrix)
+                keep, alone = batch.column("held")[k].as_py(), batch.column("alone")[k].as_py()
+                if keep:
+                    held.append(block)
+                if alone or not keep:
+                    for other in held:
+                        yield _links(*other, *block, least)
     return run
 
 
@@ -101,21 +116,25 @@ def near_duplicate_vectors(vectors: DataFrame, id_column: str, vector_column: st
     ``kept`` (whether that is the vector itself).  Vectors that are null, empty
     or zero, or hold null or non-finite components, link with nothing.
 
-    Every vector is compared with every other one, in pairs of blocks.  A task
+    Every vector is compared with every other one.  Blocks are dealt into
+    groups, and each pair of groups meets in one task, which keeps one group and
+    lets the other pass by: a vector is sent out once for each group, and there
+    are no more groups than memory and the number of tasks ask for.  A task
     returns a count and one link for each vector, never the pairs.
     """
     spark = vectors.sparkSession
     good = usable(vectors, id_column, vector_column).where(F.exists("vector", lambda x: x != 0))
     blocks = n_blocks(good.count(), least=6)
     tiles = staged(packed(good, blocks), "tiles")
-    left = tiles.select("dim", F.col("block").alias("i"), "ids", "data",
-                        F.explode(F.sequence("block", F.lit(blocks - 1))).alias("j"))
-    right = tiles.select("dim", F.col("block").alias("j"), F.col("ids").alias("other_ids"),
-                         F.col("data").alias("other_data"),
-                         F.explode(F.sequence(F.lit(0), "block")).alias("i"))
-    pairs = left.join(right, ["dim", "i", "j"]).repartition(
-        min(blocks * (blocks + 1) // 2, 4 * partitions(spark)), "dim", "i", "j")
-    found = staged(pairs.mapInArrow(_compare(least_cosine), "id long, links long, root long"), "vector-links")
+    groups = n_groups(tiles, blocks, math.ceil(math.sqrt(2 * partitions(spark))))
+    i, j = F.col("i"), F.col("j")
+    task = F.expr(f"i * (2 * {groups} - i + 1) div 2 + j - i")  # pairs with i <= j, numbered row by row
+    own, all_groups = F.col("block") % groups, F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))
+    held = tiles.select("*", own.alias("i"), all_groups.alias("j")).where(i <= j)
+    passing = tiles.select("*", all_groups.alias("i"), own.alias("j")).where(i < j)
+    met = dealt(*[side.withColumn("task", task).withColumn("alone", i == j).drop("i", "j") for side in (held, passing)],
+                groups * (groups + 1) // 2)
+    found = staged(met.mapInArrow(_compare(least_cosine), "id long, links long, root long"), "vector-links")
     components = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     counts = found.groupBy("id").agg(F.sum("links").alias("links")).join(components, "id", "left")
     ids = vectors.select(F.col(id_column).cast("long").alias("vec_id")).distinct()
