@@ -16,7 +16,7 @@ from depotlens.llm.common import WORD, discard_scratch, read, staged, stored, wi
 from depotlens.llm.mixing import mixed_documents
 from depotlens.llm.near_duplicates import near_duplicates
 from depotlens.llm.packing import pack_documents
-from depotlens.llm.pseudonyms import pseudonymise
+from depotlens.llm.pseudonyms import pseudonymise, session_key
 from depotlens.llm.quality import good_documents
 
 
@@ -51,8 +51,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by pseudonyms."""
     discard_scratch(docs)
-    key = spark.conf.get("depotlens.pseudonym.key", "change this key")
-    return _measured(pseudonymise(docs, key), docs.columns)
+    return _measured(pseudonymise(docs, session_key(spark)), docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
