@@ -15,6 +15,9 @@ Equal strings have equal anchors wherever they stand.
    size are merged.
 3. Each document's repeats are put together, and its text is cut.
 
+A task holds one share at a time.  The number of shares follows from the size
+of all texts, so that a share stays small however few the tasks are.
+
 Anchors in a large part of all documents, such as those of a licence, would put
 the text of all those documents in one share.  They are known from a sample,
 and each string around them is dealt out by its own hash.
@@ -27,6 +30,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,13 +40,19 @@ LENGTH, PIECE = 50, 24
 #: Documents that frequent anchors are learned from, at most.
 SAMPLE = 4000
 #: An anchor is frequent when it would fill about a share alone: in this many documents of the sample, over the number of shares.
-FREQUENT = 10 * SAMPLE
+FREQUENT = 40 * SAMPLE
+#: Bytes of the documents' text for each share, about.
+SHARE = 4_000_000
 #: Stretches that a task remembers, at most, so as not to send them again.
 REMEMBERED = 300_000
-#: Bytes of text hashed together, except that a text is never split.
+#: Stretches that are packed together, about.
+PACKED = 200_000
+#: Bytes of text whose anchors are dealt out together, except that a text is never split.
 CHUNK = 4_000_000
 #: Strings around one anchor that are sent together.
 LONGEST = 8192
+#: Strings hashed together.
+BLOCK = 32 * LONGEST
 #: Strings in a batch, except that a document is never split.
 BATCH = 100_000
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -67,31 +77,49 @@ def _pieces(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.minimum(least[:len(least) - rest], least[rest:]) if rest else least
 
 
+def _blocks(texts: list[bytes]) -> Iterator[tuple[list[int], list[int], list[bytes]]]:
+    """All strings of the texts, about :data:`BLOCK` at a time: numbers of the texts, places in them, text from there."""
+    block: tuple[list, list, list] = [], [], []
+    size = 0
+    for number, text in enumerate(texts):
+        for at in range(0, len(text) - LENGTH + 1, BLOCK):
+            piece = text[at:at + BLOCK + LENGTH - 1]
+            for values, value in zip(block, (number, at, piece)):
+                values.append(value)
+            size += len(piece)
+            if size >= BLOCK:
+                yield block
+                block, size = ([], [], []), 0
+    if size:
+        yield block
+
+
 def anchors(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Stretches of strings with the same anchor: number of the text, first start in it, number of starts, anchor."""
     none = np.empty(0, np.int64)
-    lengths = np.array([len(text) for text in texts])
-    owners = np.flatnonzero(lengths >= LENGTH)
-    if not len(owners):
-        return none, none, none, none.astype(np.uint64)
-    least = _pieces(np.frombuffer(b"".join(texts[i] for i in owners), np.uint8))[1]
-    offsets = np.concatenate([[0], np.cumsum(lengths[owners])])[:-1]
-    starts = lengths[owners] - LENGTH + 1
-    text = np.repeat(np.arange(len(owners)), starts)
-    place = np.arange(len(text)) - np.repeat(np.cumsum(starts) - starts, starts)
-    least = least[place + offsets[text]]
-    first = np.flatnonzero(np.concatenate([[True], (least[1:] != least[:-1]) | (place[1:] % LONGEST == 0)]))
-    return owners[text[first]], place[first], np.diff(first, append=len(text)), least[first]
+    found = [(none, none, none, none.astype(np.uint64))]
+    for numbers, places, pieces in _blocks(texts):
+        least = _pieces(np.frombuffer(b"".join(pieces), np.uint8))[1]
+        lengths = np.array([len(piece) for piece in pieces])
+        starts = lengths - LENGTH + 1
+        piece = np.repeat(np.arange(len(pieces)), starts)
+        place = np.arange(len(piece)) - np.repeat(np.cumsum(starts) - starts, starts)
+        least = least[place + (np.cumsum(lengths) - lengths)[piece]]
+        first = np.flatnonzero(np.concatenate([[True], (least[1:] != least[:-1]) | (place[1:] % LONGEST == 0)]))
+        piece = piece[first]
+        found.append((np.array(numbers)[piece], place[first] + np.array(places)[piece], np.diff(first, append=len(place)), least[first]))
+    text, start, count, keys = map(np.concatenate, zip(*found))
+    return text, start, count, keys
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """Rows in pieces of about :data:`CHUNK` bytes of text, with the texts in UTF-8."""
+    """Rows in pieces of about :data:`CHUNK` bytes of text, with the texts."""
     for batch in batches:
-        texts = [(text or "").encode("utf-8", "surrogatepass") for text in batch.column("text").to_pylist()]
-        size = np.cumsum([len(text) for text in texts])
-        edges = np.unique(np.r_[0, np.flatnonzero(np.diff(size // CHUNK)) + 1, len(texts)])
+        size = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        edges = np.unique(np.r_[0, np.flatnonzero(np.diff(size // CHUNK)) + 1, len(size)])
         for a, b in zip(edges.tolist(), edges[1:].tolist()):
-            yield batch.slice(a, b - a), texts[a:b]
+            part = batch.slice(a, b - a)
+            yield part, [text or b"" for text in part.column("text").to_pylist()]
 
 
 def _distinct(ids: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -108,6 +136,12 @@ def _several(keys: np.ndarray) -> np.ndarray:
     return np.concatenate([same, [False]]) | np.concatenate([[False], same]) if len(keys) else np.empty(0, bool)
 
 
+def _number_of_shares(documents: DataFrame, tasks: int) -> int:
+    """Enough for shares of about :data:`SHARE` bytes of text, and equally many for each task."""
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return tasks * max(1, -(-size // (tasks * SHARE)))
+
+
 def _frequent(documents: DataFrame, shares: int) -> np.ndarray:
     """Anchors that are frequent in a random sample of documents; no more than the sample has."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,24 +173,26 @@ def _hashes(shares: int, frequent: np.ndarray):
     """The anchors of documents, packed by share; frequent ones are known to be in several documents."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in _chunks(batches):
-            ids, place = np.unique(batch.column("doc_id").to_numpy(), return_inverse=True)
             text, _, _, keys = anchors(texts)
             rare = ~_among(keys, frequent)
-            place, keys = _distinct(place[text[rare]].astype(np.uint32), keys[rare])
-            packed = _dealt((keys % np.uint64(shares)).astype(np.int32), shares, {"places": place, "anchors": _halves(keys)})
-            yield packed.append_column("ids", pa.array([ids.tobytes()] * shares, pa.binary()))
+            ids, keys = batch.column("doc_id").to_numpy()[text[rare]], keys[rare]
+            yield _dealt((keys % np.uint64(shares)).astype(np.int32), {"ids": ids, "anchors": _halves(keys)})
     return run
 
 
-def _dealt(to: np.ndarray, shares: int, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
-    """One row for each share, with the packed values that go to it."""
+def _dealt(to: np.ndarray, columns: dict[str, np.ndarray | list[bytes]]) -> pa.RecordBatch:
+    """One row for each share that gets any values, with these packed."""
     order = np.argsort(to, kind="stable")
-    edges = np.searchsorted(to[order], np.arange(shares + 1))
+    shares, first = np.unique(to[order], return_index=True)
+    edges = [*first.tolist(), len(to)]
     parts = [order[a:b] for a, b in zip(edges, edges[1:])]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(np.arange(shares, dtype=np.int32)),
-         *[pa.array([values[rows].tobytes() for rows in parts], pa.binary()) for values in columns.values()]],
-        ["share", *columns])
+
+    def packed(values: np.ndarray | list[bytes]) -> pa.Array:
+        if isinstance(values, list):
+            return pa.array([b"".join([values[i] for i in rows.tolist()]) for rows in parts], pa.binary())
+        return pa.array([values[rows].tobytes() for rows in parts], pa.binary())
+
+    return pa.RecordBatch.from_arrays([pa.array(shares.astype(np.int32)), *map(packed, columns.values())], ["share", *columns])
 
 
 def _unpacked(group: pa.Table, **types: type) -> list[np.ndarray]:
@@ -168,14 +204,10 @@ def _shared(shares: int):
     """Of each share, the anchors that several documents have, packed by the share that gathers a document's anchors."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, "share"):
-            places, keys = _unpacked(group, places=np.uint32, anchors=np.uint32)
-            counts = [len(x) // 4 for x in group.column("places").to_pylist()]
-            known = [np.frombuffer(x, np.int64) for x in group.column("ids").to_pylist()]
-            starts = np.cumsum([0, *map(len, known)])[:-1]
-            ids, keys = _distinct(np.concatenate(known)[places + np.repeat(starts, counts)], keys)
+            ids, keys = _distinct(*_unpacked(group, ids=np.int64, anchors=np.uint32))
             common = _several(keys)
             ids, keys = ids[common], keys[common]
-            yield _dealt((_mix(ids.view(np.uint64), ids.view(np.uint64)) % np.uint64(shares)).astype(np.int32), shares,
+            yield _dealt((_mix(ids.view(np.uint64), ids.view(np.uint64)) % np.uint64(shares)).astype(np.int32),
                          {"ids": ids, "anchors": keys})
     return run
 
@@ -207,12 +239,12 @@ def _around(shares: int, frequent: np.ndarray):
         def is_repeat(part: bytes, doc: int) -> bool:
             holder = sent.get(part)
             if holder is None or doc < holder:
+                if len(sent) >= REMEMBERED:
+                    sent.clear()
                 sent[part] = doc
             return holder is not None and holder < doc
 
         for batch, texts in _chunks(batches):
-            if len(sent) > REMEMBERED:
-                sent.clear()
             ids, versions = batch.column("doc_id").to_numpy(), batch.column("version").to_numpy()
             text, start, count, keys = anchors(texts)
             often = _among(keys, frequent)
@@ -230,6 +262,13 @@ def _around(shares: int, frequent: np.ndarray):
                 else:
                     rows.append([t % shares, t, at, at - stop, b""])
 
+            def packed() -> pa.RecordBatch:
+                share, t, at, size, parts = zip(*rows)
+                t = np.array(t, np.int64)
+                return _dealt(np.array(share, np.int32), {
+                    "ids": ids[t], "versions": versions[t], "starts": np.array(at, np.int32), "sizes": np.array(size, np.int32),
+                    "text": list(parts)})
+
             for t, s, n, key, split in zip(text[chosen].tolist(), start[chosen].tolist(), count[chosen].tolist(),
                                            keys[chosen].tolist(), often[chosen].tolist()):
                 part, doc = texts[t][s:s + n + LENGTH - 1], int(ids[t])
@@ -244,13 +283,11 @@ def _around(shares: int, frequent: np.ndarray):
                             repeat(t, s + at, s + at + LENGTH)
                         else:
                             rows.append([crc32(string) % shares, t, s + at, LENGTH, string])
-            rows.sort(key=lambda row: row[0])
-            share, t, at, size, parts = zip(*rows) if rows else [()] * 5
-            share, t = np.array(share, np.int32), np.array(t, np.int64)
-            packed = _dealt(share, shares, {"ids": ids[t], "versions": versions[t], "starts": np.array(at, np.int32),
-                                            "sizes": np.array(size, np.int32)})
-            edges = np.searchsorted(share, np.arange(shares + 1)).tolist()
-            yield packed.append_column("text", pa.array([b"".join(parts[a:b]) for a, b in zip(edges, edges[1:])], pa.binary()))
+                if len(rows) >= PACKED:
+                    yield packed()
+                    rows.clear()
+            if rows:
+                yield packed()
     return run
 
 
@@ -279,8 +316,9 @@ class SuffixFamily:
 
     def _add(self, suffixes: np.ndarray, holders: np.ndarray) -> None:
         while self.levels and len(self.levels[-1][0]) < 2 * len(suffixes):
-            level, owners = self.levels.pop()
-            suffixes, holders = np.concatenate([level, suffixes]), np.concatenate([owners, holders])
+            level = self.levels.pop()
+            suffixes, holders = (np.concatenate(pair) for pair in zip(level, (suffixes, holders)))
+            del level  # the sorted copy takes its place
             order = np.argsort(suffixes, kind="stable")  # the larger array's documents are the earlier ones
             suffixes, holders = suffixes[order], holders[order]
             new = np.concatenate([[True], suffixes[1:] != suffixes[:-1]])
@@ -355,15 +393,16 @@ def without_shared_passages(documents: DataFrame) -> DataFrame:
     from each other.  Rows without an id keep their text and remove nothing
     elsewhere.
     """
-    rows = documents.select("doc_id", "text", F.hash("text").alias("version"))
-    named, shares = rows.where(F.col("doc_id").isNotNull()), partitions(documents.sparkSession)
+    rows = documents.select("doc_id", F.col("text").cast("binary").alias("text"), F.hash("text").alias("version"))
+    named, tasks = rows.where(F.col("doc_id").isNotNull()), partitions(documents.sparkSession)
+    shares = _number_of_shares(named, tasks)
     frequent = _frequent(named, shares)
 
     def dealt(parts: DataFrame) -> DataFrame:
-        return parts.repartition(shares, "share").sortWithinPartitions("share")
+        return parts.repartitionById(tasks, "share").sortWithinPartitions("share")
 
     hashes = dealt(named.select("doc_id", "text").mapInArrow(
-        _hashes(shares, frequent), "share int, places binary, anchors binary, ids binary"))
+        _hashes(shares, frequent), "share int, ids binary, anchors binary"))
     shared = dealt(hashes.mapInArrow(_shared(shares), "share int, ids binary, anchors binary"))
     shared = staged(shared.mapInArrow(_gathered, "doc_id long, anchors binary"), "shared-anchors")
     around = dealt(named.join(shared, "doc_id", "left").mapInArrow(_around(shares, frequent), _AROUND))

@@ -59,6 +59,31 @@ def test_removed_bytes_match_a_dictionary_of_all_strings(spark, monkeypatch, fre
     assert got == slow_cut(rows)
 
 
+def test_shares_stay_small_when_tasks_are_few(spark, monkeypatch):
+    monkeypatch.setattr(shared_passages, "SHARE", 1000)
+    rows = made_up_rows()
+    table = spark.createDataFrame([(i, text, "", 0) for i, text in rows], ROWS)
+    size = sum(len((text or "").encode()) for _, text in rows)
+    shares = shared_passages._number_of_shares(table, 8)
+    assert shares % 8 == 0 and size / shares <= 1000
+    got = sorted((r.doc_id, r.n_bytes, [tuple(s) for s in r.spans], bytes(r.kept)) for r in without_shared_passages(table).collect())
+    assert got == slow_cut(rows)
+
+
+def test_texts_are_hashed_in_blocks(monkeypatch):
+    texts = [text.encode() for _, text in made_up_rows() if text] + [bytes(range(256)) * 40]
+    whole = shared_passages.anchors(texts)
+    monkeypatch.setattr(shared_passages, "LONGEST", 64)
+    monkeypatch.setattr(shared_passages, "BLOCK", 128)
+    text, start, count, keys = shared_passages.anchors(texts)
+
+    def each(text, start, count, keys):
+        place = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        return [x.tolist() for x in (np.repeat(text, count), np.repeat(start, count) + place, np.repeat(keys, count))]
+
+    assert count.max() <= 64 and each(text, start, count, keys) == each(*whole)
+
+
 def test_rows_without_an_id_stay_as_they_are(spark):
     text = "the same long passage " * 5
     table = spark.createDataFrame([(None, text, "", 0), (1, text, "", 0), (None, text, "", 0), (2, text, "", 0)], ROWS)
