@@ -5,7 +5,9 @@ frontier with the child links, minus the nodes already visited for the same
 seed, and is written with a reliable ``checkpoint`` (to the folder named by
 ``spark.checkpoint.dir``) so lineage stays one level deep and a lost executor
 recomputes one level only.  The Spark driver loops once per tree level, never per
-row; visited-set subtraction makes cycles end the walk.
+row; visited-set subtraction makes cycles end the walk.  The child links are
+written once, and levels are joined by merging: a broadcast would send the links
+through the Spark driver again at every level.
 """
 
 from __future__ import annotations
@@ -42,7 +44,7 @@ def descendants(edges: DataFrame, seeds: DataFrame, seed_key: str,
     win, so the result is deterministic.
     """
     links = (edges.where(F.col("_parent").isNotNull())
-             .select(F.col("_parent").alias("_from"), F.col("_id").alias("_to")))
+             .select(F.col("_parent").alias("_from"), F.col("_id").alias("_to")).checkpoint().hint("merge"))
     carry = list(carry)
 
     def one_per_node(df: DataFrame) -> DataFrame:
@@ -62,7 +64,7 @@ def descendants(edges: DataFrame, seeds: DataFrame, seed_key: str,
     while max_depth is None or depth < max_depth:
         step = (level.join(links, level["_id"] == links["_from"])
                 .select(seed_key, F.col("_to").alias("_id"), F.lit(depth + 1).alias("depth"), *carry))
-        step = one_per_node(step).join(visited, [seed_key, "_id"], "left_anti").checkpoint()
+        step = one_per_node(step).join(visited.hint("merge"), [seed_key, "_id"], "left_anti").checkpoint()
         if step.isEmpty():
             break
         levels.append(step)

@@ -5,7 +5,7 @@ import io
 
 from pyspark.sql import functions as F
 
-from depotlens.operators import joins, unions, windows
+from depotlens.operators import hierarchy, joins, unions, windows
 
 
 def _rows(df, *cols):
@@ -99,3 +99,18 @@ def test_tree_operators_match_brute_force(spark):
     below = {n: sum(n in line(m) for m in parent) for n in parent}
     assert {r["_id"]: (r["nodes"], int(r["total"])) for r in subtree_totals(nodes, "hours").collect()} == {
         n: (size, 2 * size) for n, size in below.items()}
+
+
+def test_descendants_read_the_links_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(name):
+        read.add(1)
+        return name
+
+    chain = spark.createDataFrame([("a", None), ("b", "a"), ("c", "b"), ("d", "c"), ("e", "d")], "name string, _parent string")
+    seeds = spark.createDataFrame([("r", "a")], "request string, _id string")
+    out = hierarchy.descendants(chain.select(counted("name").alias("_id"), "_parent"), seeds, "request")
+    assert _rows(out, "_id", "depth") == [("a", 0), ("b", 1), ("c", 2), ("d", 3), ("e", 4)]
+    assert read.value <= 5
